@@ -39,3 +39,26 @@ def run_dir(spark: SparkSession, name: str) -> str:
     gets new ones so committed batch ids of an old run are never reused.
     """
     return f"{shared_dir(spark)}/tillroll/{name}/{uuid.uuid4().hex}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library created earlier in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
