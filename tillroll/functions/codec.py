@@ -23,16 +23,22 @@ def decode_value(text: Column, id_type: str = "long", keep_corrupt: bool = False
     """Parse message text into the nested invoice struct.
 
     Permissive: a field that is missing, null or does not fit its type is
-    NULL while the others stay; text that is not a JSON object gives all
-    NULL.  With ``keep_corrupt`` the struct gains a ``_corrupt_record`` field
-    holding the text whenever some present field did not fit.
+    NULL while the others stay.  Text that is not one whole JSON object
+    (truncated, empty, an array) gives a NULL struct, so all fields are
+    NULL; Spark's parser would keep the fields it read before a
+    truncation, so text it flags is parsed a second time, as a plain map,
+    to tell a whole object with an ill-typed field from a broken document.
+    Only flagged rows pay for that second parse.  With ``keep_corrupt`` the
+    struct gains a ``_corrupt_record`` field holding the text whenever it
+    did not fit the schema.
     """
     schema = invoice_schema(id_type)
-    options = {"mode": "PERMISSIVE"}
-    if keep_corrupt:
-        schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-        options["columnNameOfCorruptRecord"] = CORRUPT
-    return F.from_json(text, schema, options)
+    full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(text, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    whole = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    broken = parsed.getField(CORRUPT).isNotNull() & whole.isNull()
+    decoded = F.when(broken, F.lit(None).cast(full)).otherwise(parsed)
+    return decoded if keep_corrupt else decoded.dropFields(CORRUPT)
 
 
 def encode_invoice(

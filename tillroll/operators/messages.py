@@ -34,8 +34,8 @@ def with_corrupt_flag(records: DataFrame, id_type: str = "long") -> DataFrame:
     """
     text = value_text("value")
     parsed = records.withColumn("raw", text).withColumn("_inv", decode_value(F.col("raw"), id_type, keep_corrupt=True))
-    blank = (F.length("raw") > 0) & (F.length(F.trim("raw")) == 0)
-    return parsed.withColumn("corrupt", F.col(f"_inv.{CORRUPT}").isNotNull() | blank)
+    unreadable = F.col("_inv").isNull() | F.col(f"_inv.{CORRUPT}").isNotNull()
+    return parsed.withColumn("corrupt", (F.length("raw") > 0) & unreadable)
 
 
 def quarantine_corrupt(records: DataFrame) -> DataFrame:
