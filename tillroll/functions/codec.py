@@ -19,25 +19,32 @@ def value_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def decode_value(text: Column, id_type: str = "long", keep_corrupt: bool = False) -> Column:
-    """Parse message text into the nested invoice struct.
+def decode_full(text: Column, id_type: str = "long") -> Column:
+    """Parse message text into the invoice struct plus ``_corrupt_record``.
 
     Permissive: a field that is missing, null or does not fit its type is
-    NULL while the others stay.  Text that is not one whole JSON object
-    (truncated, empty, an array) gives a NULL struct, so all fields are
-    NULL; Spark's parser would keep the fields it read before a
-    truncation, so text it flags is parsed a second time, as a plain map,
-    to tell a whole object with an ill-typed field from a broken document.
-    Only flagged rows pay for that second parse.  With ``keep_corrupt`` the
-    struct gains a ``_corrupt_record`` field holding the text whenever it
-    did not fit the schema.
+    NULL while the others stay, and ``_corrupt_record`` then holds the
+    text.  Text that is not one whole JSON object (truncated, empty, an
+    array) gives a NULL struct.  Spark's parser keeps the fields it read
+    before a truncation, so text it flags is parsed a second time, as a
+    plain map, to tell a whole object with an ill-typed field from a broken
+    document; only flagged rows pay for that second parse.
     """
     schema = invoice_schema(id_type)
     full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(text, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     whole = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
     broken = parsed.getField(CORRUPT).isNotNull() & whole.isNull()
-    decoded = F.when(broken, F.lit(None).cast(full)).otherwise(parsed)
+    return F.when(broken, F.lit(None).cast(full)).otherwise(parsed)
+
+
+def decode_value(text: Column, id_type: str = "long", keep_corrupt: bool = False) -> Column:
+    """:func:`decode_full` as a single column, optionally without ``_corrupt_record``.
+
+    For whole frames prefer :func:`tillroll.operators.messages.decode_invoices`,
+    which guarantees one parse per record however many fields are used.
+    """
+    decoded = decode_full(text, id_type)
     return decoded if keep_corrupt else decoded.dropFields(CORRUPT)
 
 

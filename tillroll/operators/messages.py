@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.codec import CORRUPT, decode_value, value_text
+from tillroll.functions.codec import CORRUPT, decode_full, value_text
 
 INVOICE_FIELDS = ["invoice_no", "country", "timestamp", "type", "items"]
 
 
+def decode_records(records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode every record once: kept columns, invoice fields and parse status.
+
+    The parse runs in one projection, where Spark computes the shared JSON
+    expression once per row; its fields are then unpacked by a generator.
+    Filters on decoded fields cannot be pushed below a generator, so they
+    never re-run the parse (or run it before a repartition).  Adds
+    ``raw`` (the value text), ``_corrupt_record`` and ``_unreadable``
+    (text that is not one whole JSON object).
+    """
+    names = [f"record_{c}" if c in INVOICE_FIELDS else c for c in keep]
+    carried = [F.col(c).alias(n) for c, n in zip(keep, names)]
+    parsed = records.select(*carried, value_text("value").alias("raw")).select(
+        *names, "raw", decode_full(F.col("raw"), id_type).alias("_inv")
+    )
+    fields = [F.col(f"_inv.{f}").alias(f) for f in INVOICE_FIELDS + [CORRUPT]]
+    row = F.struct(*fields, F.col("_inv").isNull().alias("_unreadable"))
+    return parsed.select(*names, "raw", F.inline(F.array(row)))
+
+
 def decode_invoices(records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each record's value into the typed nested invoice.
 
@@ -18,24 +38,20 @@ def decode_invoices(records: DataFrame, id_type: str = "long", keep: tuple[str,
     ``record_`` prefix when they clash with invoice fields (``timestamp``).
     """
     names = [f"record_{c}" if c in INVOICE_FIELDS else c for c in keep]
-    carried = [F.col(c).alias(n) for c, n in zip(keep, names)]
-    return records.select(*carried, decode_value(value_text("value"), id_type).alias("_inv")).select(
-        *names, *[F.col(f"_inv.{f}").alias(f) for f in INVOICE_FIELDS]
-    )
+    return decode_records(records, id_type, keep).select(*names, *INVOICE_FIELDS)
 
 
-def with_corrupt_flag(records: DataFrame, id_type: str = "long") -> DataFrame:
-    """Records with their decoded invoice, value text and a corrupt flag.
+def with_corrupt_flag(records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """Decoded records with their value text and a ``corrupt`` flag.
 
     A value is corrupt when its text is not empty and either is not a JSON
     object or holds a present, non-null field that does not fit its type.
     NULL, empty and ``{}`` values, missing or null fields and unknown keys
     are not corrupt.
     """
-    text = value_text("value")
-    parsed = records.withColumn("raw", text).withColumn("_inv", decode_value(F.col("raw"), id_type, keep_corrupt=True))
-    unreadable = F.col("_inv").isNull() | F.col(f"_inv.{CORRUPT}").isNotNull()
-    return parsed.withColumn("corrupt", (F.length("raw") > 0) & unreadable)
+    d = decode_records(records, id_type, keep)
+    unreadable = F.col("_unreadable") | F.col(CORRUPT).isNotNull()
+    return d.withColumn("corrupt", (F.length("raw") > 0) & unreadable)
 
 
 def quarantine_corrupt(records: DataFrame) -> DataFrame:
@@ -47,18 +63,14 @@ def quarantine_corrupt(records: DataFrame) -> DataFrame:
 def split_corrupt(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded good records, quarantined raw records) from one parse."""
     flagged = with_corrupt_flag(records)
-    good = flagged.where(~F.col("corrupt")).select(
-        "topic", "partition", "offset", *[F.col(f"_inv.{f}").alias(f) for f in INVOICE_FIELDS]
-    )
+    good = flagged.where(~F.col("corrupt")).select("topic", "partition", "offset", *INVOICE_FIELDS)
     bad = flagged.where("corrupt").select("topic", "partition", "offset", "raw")
     return good, bad
 
 
 def duplicate_invoices(records: DataFrame) -> DataFrame:
     """Invoice numbers held by two or more records, with copies and distinct values."""
-    ids = records.select(
-        decode_value(value_text("value")).getField("invoice_no").alias("invoice_no"), "value"
-    ).where(F.col("invoice_no").isNotNull())
+    ids = decode_invoices(records, keep=("value",)).where(F.col("invoice_no").isNotNull())
     return (
         ids.groupBy("invoice_no")
         .agg(F.count("*").alias("copies"), F.count_distinct("value").alias("distinct_values"))
@@ -74,13 +86,18 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     Spark combines map-side, so a much-resent invoice never gathers all its
     copies in one place.
     """
-    decoded = records.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        decode_value(value_text("value")).alias("inv"),
-    ).where(F.col("inv.invoice_no").isNotNull())
-    best = decoded.groupBy(F.col("inv.invoice_no").alias("invoice_no")).agg(
+    decoded = (
+        decode_invoices(records, keep=("partition", "offset", "timestamp"))
+        .where(F.col("invoice_no").isNotNull())
+        .select(
+            "partition",
+            "offset",
+            F.col("record_timestamp").alias("arrival"),
+            "invoice_no",
+            F.struct(*INVOICE_FIELDS).alias("inv"),
+        )
+    )
+    best = decoded.groupBy("invoice_no").agg(
         F.min(F.struct("arrival", "partition", "offset", "inv")).alias("m")
     )
     return best.select(
@@ -97,12 +114,9 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame, allowed: str = "1 minute") -> DataFrame:
     """Records that reached the log more than ``allowed`` after their event time."""
-    decoded = records.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        decode_value(value_text("value")).alias("inv"),
-    ).select("partition", "offset", "inv.invoice_no", F.col("inv.timestamp").alias("event_time"), "arrival")
+    decoded = decode_invoices(records, keep=("partition", "offset", "timestamp")).select(
+        "partition", "offset", "invoice_no", F.col("timestamp").alias("event_time"), F.col("record_timestamp").alias("arrival")
+    )
     delay = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return decoded.where(
         F.col("event_time").isNotNull() & (F.col("arrival") > F.col("event_time") + F.expr(f"INTERVAL {allowed}"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.codec import decode_value, value_text
+from tillroll.operators.messages import decode_invoices
 
 
 def distinct_customers_per_country(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -21,10 +21,8 @@ def distinct_customers_per_country(lines: DataFrame, rsd: float = 0.01) -> DataF
 
 def distinct_skus_per_minute(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct product codes per minute of event time in the message log."""
-    inv = records.select(decode_value(value_text("value")).alias("inv"))
-    skus = inv.select(
-        F.col("inv.timestamp").alias("ts"), F.explode_outer("inv.items.SKU").alias("sku")
-    ).where(F.col("ts").isNotNull())
+    inv = decode_invoices(records).where(F.col("timestamp").isNotNull())
+    skus = inv.select(F.col("timestamp").alias("ts"), F.explode_outer("items.SKU").alias("sku"))
     return skus.groupBy(F.window("ts", "1 minute").alias("w")).agg(
         F.approx_count_distinct("sku", rsd).alias("skus")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "skus")
@@ -65,10 +63,6 @@ def sample_records_by_country(records: DataFrame, fraction: float = 0.01, seed:
     """
     buckets = 1_000_000
     draw = F.pmod(F.xxhash64(F.lit(seed), "topic", "partition", "offset"), F.lit(buckets))
-    inv = records.where(draw < F.lit(int(round(fraction * buckets)))).select(
-        "topic", "partition", "offset", decode_value(value_text("value")).alias("inv")
-    )
-    kept = inv.select("topic", "partition", "offset", "inv.invoice_no", "inv.country").where(
-        F.col("country").isNotNull()
-    )
+    drawn = records.where(draw < F.lit(int(round(fraction * buckets))))
+    kept = decode_invoices(drawn, keep=("topic", "partition", "offset")).where(F.col("country").isNotNull())
     return kept.dropDuplicates(["topic", "partition", "offset"]).select("partition", "offset", "invoice_no", "country")

@@ -36,7 +36,9 @@ def log_stream(spark: SparkSession, root: str, files_per_trigger: int | None = N
     if is_folder(spark, path):
         return stream_log_files(spark, path, files_per_trigger=files_per_trigger)
     folder, name = os.path.split(path)
-    return stream_log_files(spark, folder, files_per_trigger=files_per_trigger, glob=name)
+    # One file per micro-batch: spread its records so decoding uses every core.
+    one_file = stream_log_files(spark, folder, files_per_trigger=files_per_trigger, glob=name)
+    return one_file.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _drain(query) -> None:

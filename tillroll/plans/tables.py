@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import use_utc
-from tillroll.sources.tables import read_archive, read_message_log, scan_sales_lines, table_path
+from tillroll.sources.tables import read_archive, read_message_log, scan_sales_lines, spread, table_path
 
 LINES = "invoice_lines"
 MESSAGES = "invoice_messages"
@@ -19,7 +19,7 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_message_log(spark, table_path(root, MESSAGES))
+    return spread(read_message_log(spark, table_path(root, MESSAGES)))
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
