@@ -270,3 +270,32 @@ def request_stop(query: StreamingQuery, timeout_s: float = 600.0, poll_s: float
     while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
         time.sleep(poll_s)
     query.stop()
+
+
+def run_in_stints(start: Callable[[], StreamingQuery], batches_per_stint: int = 2, max_stints: int = 10_000) -> int:
+    """Run a query in stints: stop it between micro-batches, restart it, until it drains.
+
+    ``start`` must start the query on the same checkpoint each time (with an
+    ``availableNow`` trigger, so a stint that reaches the end of the input
+    ends by itself).  Each stint runs at least ``batches_per_stint`` more
+    micro-batches before a graceful stop; offsets and open windows carry
+    over through the checkpoint.  Returns the number of stints run.
+    """
+    stints = 0
+    last_batch = -1
+    while stints < max_stints:
+        q = start()
+        stints += 1
+        target = last_batch + batches_per_stint
+        while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < target):
+            q.awaitTermination(0.2)
+        drained = not q.isActive
+        request_stop(q)
+        err = q.exception()
+        if err:
+            raise err
+        if q.lastProgress is not None:
+            last_batch = q.lastProgress["batchId"]
+        if drained:
+            break
+    return stints
