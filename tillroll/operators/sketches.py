@@ -12,20 +12,30 @@ from pyspark.sql import functions as F
 from tillroll.operators.messages import decode_invoices
 
 
-def distinct_customers_per_country(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct known customers per country text (0 when none)."""
+def distinct_customers_per_country(lines: DataFrame, rsd: float = 0.003) -> DataFrame:
+    """Approximate distinct known customers per country text (0 when none).
+
+    Countries are few and large, so one HyperLogLog++ sketch per country
+    is cheap even at high precision; ``rsd=0.003`` keeps register
+    collisions, the error source for small counts, negligible.
+    """
     return lines.groupBy(F.col("Country").alias("country")).agg(
         F.approx_count_distinct("CustomerID", rsd).alias("customers")
     )
 
 
-def distinct_skus_per_minute(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct product codes per minute of event time in the message log."""
+def distinct_skus_per_minute(records: DataFrame) -> DataFrame:
+    """Distinct product codes per minute of event time in the message log.
+
+    A minute holds tens of codes, so distinct (minute, code) pairs, deduplicated
+    map-side, are smaller than a fixed-size sketch per minute and give the
+    exact count; minutes with invoices but no codes count 0.
+    """
     inv = decode_invoices(records).where(F.col("timestamp").isNotNull())
-    skus = inv.select(F.col("timestamp").alias("ts"), F.explode_outer("items.SKU").alias("sku"))
-    return skus.groupBy(F.window("ts", "1 minute").alias("w")).agg(
-        F.approx_count_distinct("sku", rsd).alias("skus")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "skus")
+    skus = inv.select(F.window("timestamp", "1 minute").alias("w"), F.explode_outer("items.SKU").alias("sku"))
+    return skus.groupBy("w").agg(F.count_distinct("sku").alias("skus")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "skus"
+    )
 
 
 def value_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
