@@ -182,3 +182,29 @@ def test_whole_job_writes_three_outputs(spark, log):
     assert got["invoice_summary"] == mplans.messages(spark, log).count()
     assert got["time_kpis"] == streams.stream_time_kpis(spark, log).count()
     assert got["country_kpis"] == streams.stream_country_kpis(spark, log).count()
+
+
+def test_late_replay_matches_a_real_stream(spark, scratch):
+    # Made-up log: two arrival batches, the second holding a record for a window
+    # the first batch's watermark already closed.
+    from tillroll.operators import lateness
+
+    rows = [
+        _record("2024-01-01 10:00:10", 1, dt.datetime(2024, 1, 1, 12, 0, 0)),
+        _record("2024-01-01 10:05:00", 2, dt.datetime(2024, 1, 1, 12, 1, 0)),
+        _record("2024-01-01 10:00:40", 3, dt.datetime(2024, 1, 1, 12, 11, 0)),
+        _record("2024-01-01 10:04:30", 4, dt.datetime(2024, 1, 1, 12, 12, 0)),
+    ]
+    recs = spark.createDataFrame(rows, RECORD)
+    dropped = lateness.dropped_late_records(recs, trigger_minutes=10).collect()
+    assert [r.invoice_no for r in dropped] == [3]
+    assert dropped[0].watermark == dt.datetime(2024, 1, 1, 10, 4, 0)
+    losses = lateness.windows_missing_late_records(lateness.dropped_late_records(recs, trigger_minutes=10)).collect()
+    assert [(r.window_start.strftime("%H:%M"), r.dropped_orders) for r in losses] == [("10:00", 1)]
+    # the same two batches through the stream drop the same record
+    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
+    _add_file(spark, src, rows[:2])
+    jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
+    _add_file(spark, src, rows[2:])
+    jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
+    assert _kpis(spark, out)["10:00"] == 1

@@ -69,11 +69,16 @@ def split_corrupt(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def duplicate_invoices(records: DataFrame) -> DataFrame:
-    """Invoice numbers held by two or more records, with copies and distinct values."""
+    """Invoice numbers held by two or more records, with copies and distinct values.
+
+    Values are compared by their SHA-256 digest, so the distinct count
+    shuffles 32 bytes per record instead of whole message bodies.
+    """
     ids = decode_invoices(records, keep=("value",)).where(F.col("invoice_no").isNotNull())
+    digests = ids.select("invoice_no", F.sha2(F.col("value"), 256).alias("digest"))
     return (
-        ids.groupBy("invoice_no")
-        .agg(F.count("*").alias("copies"), F.count_distinct("value").alias("distinct_values"))
+        digests.groupBy("invoice_no")
+        .agg(F.count("*").alias("copies"), F.count_distinct("digest").alias("distinct_values"))
         .where(F.col("copies") >= 2)
     )
 

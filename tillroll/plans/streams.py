@@ -153,6 +153,11 @@ def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
     return lateness.dropped_late_records(messages(spark, root))
 
 
+def late_window_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per window: records, orders, returns and money the ten-minute KPI stream drops as late."""
+    return lateness.windows_missing_late_records(lateness.dropped_late_records(messages(spark, root)))
+
+
 def publish_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Build invoices from the sales lines, publish them to a folder, read the records back."""
     run = run_dir(spark, "publish_invoices")

@@ -12,23 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schema import RECORD
 
 
-def kafka_options(servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
+def kafka_options(
+    servers: str, topic: str, starting_offsets: str = "latest", min_partitions: int | None = None
+) -> dict[str, str]:
     """Options of a Kafka source subscribed to one topic.
 
     A fresh live run starts at the latest offset; a backfill passes
     ``"earliest"``.  A restarted query ignores this and resumes from its
-    checkpoint.
+    checkpoint.  ``min_partitions`` lets Spark split a heavy topic partition
+    (such as one that receives every record sent under a constant key)
+    over several tasks.
     """
-    return {
+    opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
+def stream_kafka(
+    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", min_partitions: int | None = None
+) -> DataFrame:
     """Raw records of a Kafka topic: key, value, topic, partition, offset, timestamp, timestampType."""
-    return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets)).load()
+    opts = kafka_options(servers, topic, starting_offsets, min_partitions)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def stream_log_files(
