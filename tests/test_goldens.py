@@ -17,6 +17,8 @@ def t(hms: str) -> dt.datetime:
     return dt.datetime(2024, 1, 1, int(h), int(m), int(sec), round((sec % 1) * 1e6))
 
 
+# Made-up invoices: orders, returns, an exchange and an empty order around
+# minute edges.
 INVOICES = [
     (1, "UK", t("10:00:05"), "ORDER", [("21485", "BOTTLE", D("4.95"), 6), ("23499", "DOILY", D("0.42"), 2)]),
     (2, "UK", t("10:00:30"), "RETURN", [("21485", "BOTTLE", D("4.95"), 1)]),

@@ -81,7 +81,7 @@ def build_invoices(lines: DataFrame) -> DataFrame:
 
 
 def build_invoices_literal(lines: DataFrame) -> DataFrame:
-    """Invoices as the original feed assembles them.
+    """Invoices as a line-by-line message feed assembles them.
 
     Each distinct header gets every line sharing its invoice number, signs
     kept, so a number with two headers carries its items twice.  One

@@ -217,7 +217,7 @@ def build_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_invoices_literal(spark: SparkSession, root: str) -> DataFrame:
-    """Nested invoices as the original feed assembles them."""
+    """Nested invoices as a line-by-line feed assembles them: every header of a number gets all its lines."""
     return inv.build_invoices_literal(lines(spark, root))
 
 
