@@ -180,3 +180,30 @@ def test_sliding_windows(invoices):
     # every minute from 09:51 to 10:03 starts a window holding some invoice
     assert len(got) == 13
     assert got["09:54"] == 3 and got["09:51"] == 2 and got["10:03"] == 1
+
+
+def test_sessions_across_midnight_and_at_the_gap(spark):
+    from tillroll.operators.sales import customer_sessions
+
+    def at(day, hms):
+        h, m, s = map(int, hms.split(":"))
+        return dt.datetime(2024, 1, day, h, m, s)
+
+    # Made-up lines of one customer: a session spanning midnight, then a gap
+    # of exactly 30 minutes (a new session) and one just under (same session).
+    rows = [
+        ("1", "A", "x", 1, at(1, "23:50:00"), D("1"), 7, "UK"),
+        ("2", "A", "x", 1, at(2, "00:10:00"), D("1"), 7, "UK"),
+        ("2", "B", "x", 1, at(2, "00:10:00"), D("1"), 7, "UK"),
+        ("3", "A", "x", 1, at(2, "00:40:00"), D("1"), 7, "UK"),
+        ("3", "A", "x", 1, at(2, "01:09:59"), D("1"), 7, "UK"),
+        ("4", "A", "x", 1, at(2, "05:00:00"), D("1"), None, "UK"),
+    ]
+    got = sorted(
+        (r.session_start, r.session_end, r.invoices, r.lines)
+        for r in customer_sessions(spark.createDataFrame(rows, SALES_LINE)).collect()
+    )
+    assert got == [
+        (at(1, "23:50:00"), at(2, "00:40:00"), 2, 3),
+        (at(2, "00:40:00"), at(2, "01:39:59"), 1, 2),
+    ]

@@ -100,28 +100,46 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
 def customer_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Shopping sessions per customer, split by at least ``gap_minutes`` of inactivity.
 
-    Lines are first reduced to one row per customer, invoice and time; the
-    session window then merges a customer's sorted times.  Spark merges a
-    time that falls exactly ``gap`` after the previous one, while a session
-    here needs each time strictly less than ``gap`` after the last, so the
-    window uses a gap one microsecond shorter (times are in microseconds)
-    and the end is moved back out to last time + ``gap``.
+    A session is a maximal run of a customer's distinct invoice times, each
+    less than the gap after the previous one; it ends ``gap`` after its last
+    time.  To keep a customer with a large share of all invoices from landing
+    in one task, the timeline is cut into UTC days:
+
+    1. lines are reduced to distinct (customer, invoice, time) rows, and
+       partial sessions are found within each (customer, day);
+    2. partial sessions, one row each, are merged across day edges when the
+       next starts less than the gap after the previous ends;
+    3. rows are mapped to their merged session and counted per session, a
+       key that spreads a heavy customer's rows over many tasks.
     """
-    gap_micros = gap_minutes * 60_000_000
+    gap = F.make_interval(mins=F.lit(gap_minutes))
     acts = (
         lines.where(F.col("CustomerID").isNotNull())
         .groupBy("CustomerID", "InvoiceNo", "InvoiceDate")
         .agg(F.count("*").alias("n"))
-    )
-    win = F.session_window("InvoiceDate", f"{gap_micros - 1} microseconds").alias("s")
-    s = acts.groupBy("CustomerID", win).agg(F.count_distinct("InvoiceNo").alias("invoices"), F.sum("n").alias("lines"))
-    return s.select(
-        "CustomerID",
-        F.col("s.start").alias("session_start"),
-        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-        "invoices",
-        "lines",
-    )
+        .withColumn("day", F.to_date("InvoiceDate"))
+    )
+    times = acts.select("CustomerID", "day", "InvoiceDate").distinct()
+    in_day = Window.partitionBy("CustomerID", "day").orderBy("InvoiceDate")
+    starts = F.lag("InvoiceDate").over(in_day).isNull() | (
+        F.col("InvoiceDate") >= F.lag("InvoiceDate").over(in_day) + gap
+    )
+    times = times.withColumn("part", F.sum(starts.cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = times.groupBy("CustomerID", "day", "part").agg(
+        F.min("InvoiceDate").alias("first"), F.max("InvoiceDate").alias("last")
+    )
+    by_customer = Window.partitionBy("CustomerID").orderBy("first")
+    opens = F.lag("last").over(by_customer).isNull() | (F.col("first") >= F.lag("last").over(by_customer) + gap)
+    parts = parts.withColumn(
+        "session", F.sum(opens.cast("int")).over(by_customer.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    rows = acts.join(times, ["CustomerID", "day", "InvoiceDate"]).join(parts, ["CustomerID", "day", "part"])
+    return rows.groupBy("CustomerID", "session").agg(
+        F.min("first").alias("session_start"),
+        (F.max("last") + gap).alias("session_end"),
+        F.count_distinct("InvoiceNo").alias("invoices"),
+        F.sum("n").alias("lines"),
+    ).select("CustomerID", "session_start", "session_end", "invoices", "lines")
 
 
 def sku_catalog(lines: DataFrame) -> DataFrame:
