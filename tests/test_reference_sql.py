@@ -39,6 +39,7 @@ CASES = {
     "basket_size_by_country": (L.basket_size_by_country, L.BASKET_SIZE_BY_COUNTRY_SQL),
     "return_rate_by_sku": (L.return_rate_by_sku, L.RETURN_RATE_BY_SKU_SQL),
     "top_skus_per_hour": (L.top_skus_per_hour, L.TOP_SKUS_PER_HOUR_SQL),
+    "country_name_variants": (L.country_name_variants, L.COUNTRY_NAME_VARIANTS_SQL),
 }
 
 

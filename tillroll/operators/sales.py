@@ -251,3 +251,26 @@ __all__ = [
     "sku_price_range",
     "top_skus_per_hour",
 ]
+
+
+def country_key(country: str | F.Column = "Country") -> F.Column:
+    """Country text with outer blanks trimmed, inner blanks collapsed and case folded."""
+    c = F.col(country) if isinstance(country, str) else country
+    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+
+
+def country_name_variants(lines: DataFrame) -> DataFrame:
+    """Every country text with the canonical spelling of its group.
+
+    Texts that differ only in case or blanks form one group; the group's
+    canonical spelling is the text with most lines (ties to the smallest
+    text).  One row per distinct text: canonical, variant, its lines and the
+    number of variants in the group.  Both sides of the join are per-text
+    aggregates, as small as the set of distinct country texts.
+    """
+    counts = lines.groupBy("Country").agg(F.count("*").alias("lines")).withColumn("key", country_key())
+    best = counts.groupBy("key").agg(
+        F.min(F.struct((-F.col("lines")).alias("neg"), "Country")).getField("Country").alias("canonical"),
+        F.count("*").alias("variants"),
+    )
+    return counts.join(best, "key").select("canonical", F.col("Country").alias("variant"), "lines", "variants")

@@ -181,6 +181,17 @@ SELECT hour_start, CAST(rk AS INTEGER) AS rank, StockCode, units FROM (
 WHERE rk <= 10
 """
 
+COUNTRY_NAME_VARIANTS_SQL = r"""
+WITH c AS (SELECT Country, count(*) AS lines, lower(regexp_replace(trim(Country), '\s+', ' ', 'g')) AS key
+           FROM invoice_lines GROUP BY Country),
+b AS (SELECT key, Country AS canonical,
+             row_number() OVER (PARTITION BY key ORDER BY lines DESC, Country COLLATE "binary") AS rk,
+             count(*) OVER (PARTITION BY key) AS variants
+      FROM c)
+SELECT b.canonical, c.Country AS variant, c.lines, b.variants FROM c JOIN b ON c.key = b.key AND b.rk = 1
+"""
+
+
 def scan(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line as stored, with the declared column types."""
     return lines(spark, root)
@@ -279,6 +290,11 @@ def top_skus_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return sales.top_skus_per_hour(lines(spark, root))
 
 
+def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Country texts grouped with the case and blank variants of the same name."""
+    return sales.country_name_variants(lines(spark, root))
+
+
 def approx_distinct_customers_per_country(spark: SparkSession, root: str) -> DataFrame:
     return sketches.distinct_customers_per_country(lines(spark, root))
 
