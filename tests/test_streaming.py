@@ -208,3 +208,19 @@ def test_late_replay_matches_a_real_stream(spark, scratch):
     _add_file(spark, src, rows[2:])
     jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
     assert _kpis(spark, out)["10:00"] == 1
+
+
+def test_console_summary_sink_runs(spark, scratch):
+    src = f"{scratch}/log"
+    _add_file(spark, src, [_record("2024-01-01 10:00:00", 1, dt.datetime(2024, 1, 1, 10, 0, 5))])
+    q = jobs.start_invoice_summary(stream_log_files(spark, src), trigger=DRAIN)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 1
+
+
+def test_kafka_backfill_options():
+    from tillroll.sources.records import kafka_options
+
+    opts = kafka_options("b:9092", "invoices", "earliest", min_partitions=64, max_offsets_per_trigger=100000)
+    assert opts["minPartitions"] == "64" and opts["maxOffsetsPerTrigger"] == "100000"

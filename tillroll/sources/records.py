@@ -13,7 +13,11 @@ from tillroll.schema import RECORD
 
 
 def kafka_options(
-    servers: str, topic: str, starting_offsets: str = "latest", min_partitions: int | None = None
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options of a Kafka source subscribed to one topic.
 
@@ -21,7 +25,8 @@ def kafka_options(
     ``"earliest"``.  A restarted query ignores this and resumes from its
     checkpoint.  ``min_partitions`` lets Spark split a heavy topic partition
     (such as one that receives every record sent under a constant key)
-    over several tasks.
+    over several tasks; ``max_offsets_per_trigger`` bounds each micro-batch,
+    so a backfill from ``"earliest"`` proceeds in steps of known size.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -30,14 +35,21 @@ def kafka_options(
     }
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts
 
 
 def stream_kafka(
-    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", min_partitions: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Raw records of a Kafka topic: key, value, topic, partition, offset, timestamp, timestampType."""
-    opts = kafka_options(servers, topic, starting_offsets, min_partitions)
+    opts = kafka_options(servers, topic, starting_offsets, min_partitions, max_offsets_per_trigger)
     return spark.readStream.format("kafka").options(**opts).load()
 
 
