@@ -243,50 +243,62 @@ def lines_to_country_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, invoices, units and exact net sales per UTC day and country text."""
     return sales.country_daily_sales(lines(spark, root))
 
 
 def country_cumulative_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's running net sales, day by day."""
     return sales.country_cumulative_sales(sales.country_daily_sales(lines(spark, root)))
 
 
 def cancelled_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units, value and first time of every cancellation invoice."""
     return sales.cancelled_invoices(lines(spark, root))
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value of every known customer."""
     return sales.customer_rfm(lines(spark, root))
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily activity of customers grouped by the day of their first purchase."""
     return sales.customer_cohorts(lines(spark, root))
 
 
 def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's shopping sessions, split by 30 minutes without an invoice."""
     return sales.customer_sessions(lines(spark, root))
 
 
 def sku_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One title per product code: the description most of its lines carry."""
     return sales.sku_catalog(lines(spark, root))
 
 
 def invoice_line_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice numbers whose lines disagree on time, country or customer, or mix signs."""
     return sales.invoice_line_conflicts(lines(spark, root))
 
 
 def sku_price_range(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest, highest and number of distinct positive prices per product."""
     return sales.sku_price_range(lines(spark, root))
 
 
 def basket_size_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices, lines per invoice and money per invoice by country, cancellations excluded."""
     return sales.basket_size_by_country(lines(spark, root))
 
 
 def return_rate_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold, units returned and their ratio per product."""
     return sales.return_rate_by_sku(lines(spark, root))
 
 
 def top_skus_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with most units sold in each UTC hour."""
     return sales.top_skus_per_hour(lines(spark, root))
 
 
@@ -296,10 +308,12 @@ def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct known customers per country text."""
     return sketches.distinct_customers_per_country(lines(spark, root))
 
 
 def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Products that make up at least one percent of all sales lines, with their line counts."""
     return sketches.heavy_hitters(lines(spark, root), 0.01)
 
 
