@@ -45,22 +45,26 @@ def replace_rows(rows: DataFrame, table: str, keys: Sequence[str], batch_id: int
     """Replace the table rows whose ``keys`` appear in ``rows`` (NULL keys match NULL).
 
     Rows of the touched days that ``rows`` does not mention are kept; other
-    days are not read or written.  Re-running with the same rows leaves the
-    table as it was.
+    days are not read or written.  ``rows`` is evaluated once: it is written
+    to a staging folder below the table and read back from there, so a
+    micro-batch's stateful plan never runs twice and a lost executor only
+    costs re-reading files.  Re-running with the same rows leaves the table
+    as it was.
     """
     spark = rows.sparkSession
-    rows = _with_day(rows)
-    if not path_exists(spark, table):
-        rows.write.partitionBy(DAY).parquet(table)
-        return
-    current = spark.read.parquet(table)
-    touched = rows.select(DAY).distinct()
-    old = current.join(touched, DAY, "left_semi")
-    kept = old.join(rows, _same_keys(old, rows, keys), "left_anti")
-    staged_path = f"{table}/_staging/batch={batch_id}"
-    kept.unionByName(rows).write.mode("overwrite").parquet(staged_path)
-    _swap_in(spark.read.parquet(staged_path), table)
-    remove_own(spark, staged_path)
+    staging = f"{table}/_staging/batch={batch_id}"
+    _with_day(rows).write.mode("overwrite").parquet(f"{staging}/rows")
+    new = spark.read.parquet(f"{staging}/rows")
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        _swap_in(new, table)
+    else:
+        current = spark.read.parquet(table)
+        touched = new.select(DAY).distinct()
+        old = current.join(touched, DAY, "left_semi")
+        kept = old.join(new, _same_keys(old, new, keys), "left_anti")
+        kept.unionByName(new).write.mode("overwrite").parquet(f"{staging}/merged")
+        _swap_in(spark.read.parquet(f"{staging}/merged"), table)
+    remove_own(spark, staging)
 
 
 SUM_COLUMNS = ["orders", "returns", "net"]
