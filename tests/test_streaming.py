@@ -224,3 +224,21 @@ def test_kafka_backfill_options():
 
     opts = kafka_options("b:9092", "invoices", "earliest", min_partitions=64, max_offsets_per_trigger=100000)
     assert opts["minPartitions"] == "64" and opts["maxOffsetsPerTrigger"] == "100000"
+
+
+def test_upsert_stream_updates_open_windows_across_batches(spark, scratch):
+    src, table, ck = f"{scratch}/log", f"{scratch}/table", f"{scratch}/ck"
+
+    def rec(event, n, country, arrival_min):
+        doc = {"invoice_no": n, "country": country, "timestamp": f"2024-01-01 {event}", "type": "ORDER",
+               "items": [{"SKU": "A", "title": "mug", "unit_price": 1.0, "quantity": 1}]}
+        return _record("", n, dt.datetime(2024, 1, 1, 12, arrival_min), json.dumps(doc).encode())
+
+    # Made-up records in two arrival batches; the second adds to an open window.
+    batches = [[rec("10:00:10", 1, "UK", 0), rec("10:00:20", 2, "FR", 0)],
+               [rec("10:00:30", 3, "UK", 1), rec("10:01:00", 4, "UK", 1)]]
+    for rows in batches:
+        _add_file(spark, src, rows)
+        jobs.start_country_kpis_upsert(stream_log_files(spark, src), table, ck, DRAIN).awaitTermination()
+    got = {(r.window_start.strftime("%H:%M"), r.country): r.OPM for r in spark.read.parquet(table).collect()}
+    assert got == {("10:00", "UK"): 2, ("10:00", "FR"): 1, ("10:01", "UK"): 1}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis
-from tillroll.session import path_exists, remove_own
+from tillroll.session import has_match, path_exists, remove_own
 
 DAY = "day"
 
@@ -24,12 +24,17 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DAY, F.to_date("window_start"))
 
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+def _without_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``old`` whose keys do not appear in ``new``; NULL keys match NULL.
+
+    Both sides are aliased so the key columns resolve unambiguously even
+    though ``new`` also feeds the day filter applied to ``old``.
+    """
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}"))
         cond = c if cond is None else cond & c
-    return cond
+    return old.alias("o").join(new.alias("n"), cond, "left_anti")
 
 
 def _swap_in(staged: DataFrame, table: str) -> None:
@@ -55,13 +60,13 @@ def replace_rows(rows: DataFrame, table: str, keys: Sequence[str], batch_id: int
     staging = f"{table}/_staging/batch={batch_id}"
     _with_day(rows).write.mode("overwrite").parquet(f"{staging}/rows")
     new = spark.read.parquet(f"{staging}/rows")
-    if not path_exists(spark, f"{table}/_SUCCESS"):
+    if not has_match(spark, f"{table}/{DAY}=*"):
         _swap_in(new, table)
     else:
         current = spark.read.parquet(table)
         touched = new.select(DAY).distinct()
         old = current.join(touched, DAY, "left_semi")
-        kept = old.join(new, _same_keys(old, new, keys), "left_anti")
+        kept = _without_keys(old, new, keys)
         kept.unionByName(new).write.mode("overwrite").parquet(f"{staging}/merged")
         _swap_in(spark.read.parquet(f"{staging}/merged"), table)
     remove_own(spark, staging)

@@ -62,3 +62,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern, on any Hadoop-compatible file system."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
