@@ -67,10 +67,3 @@ def costs(invoices: DataFrame) -> DataFrame:
 def unit_counts(invoices: DataFrame) -> DataFrame:
     """Invoice number and total units."""
     return invoices.select("invoice_no", fn.total_items("items").alias("total_items"))
-
-
-def drop_items(invoices: DataFrame) -> DataFrame:
-    """Keep the header columns only; used when items are not needed downstream."""
-    return invoices.select([c for c in invoices.columns if c != "items"])
-
-
