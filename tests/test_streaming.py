@@ -242,3 +242,12 @@ def test_upsert_stream_updates_open_windows_across_batches(spark, scratch):
         jobs.start_country_kpis_upsert(stream_log_files(spark, src), table, ck, DRAIN).awaitTermination()
     got = {(r.window_start.strftime("%H:%M"), r.country): r.OPM for r in spark.read.parquet(table).collect()}
     assert got == {("10:00", "UK"): 2, ("10:00", "FR"): 1, ("10:01", "UK"): 1}
+
+
+def test_kpi_streams_choose_their_state_partitions(spark, scratch):
+    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
+    _add_file(spark, src, [_record("2024-01-01 10:00:00", 1, dt.datetime(2024, 1, 1, 10, 0, 5))])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert f'"spark.sql.shuffle.partitions":"{jobs.KPI_STATE_PARTITIONS}"' in open(f"{ck}/offsets/0").read()

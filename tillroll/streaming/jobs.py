@@ -11,7 +11,8 @@ window and bound that state with an event-time watermark.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,43 @@ SUMMARY_TRIGGER = {"processingTime": "1 minute"}
 
 WATERMARK = "1 minute"
 
+KPI_STATE_PARTITIONS = 16
+"""State partitions of KPI streams.
 
-def _start(writer, trigger: dict | None, name: str | None) -> StreamingQuery:
+KPI state is a few sums per open window (and country), fed by partial
+aggregates, so it stays small however large the input; a fixed, small
+count avoids hundreds of near-empty state stores per micro-batch.
+"""
+
+
+@contextmanager
+def _shuffle_partitions(spark, n: int | None) -> Iterator[None]:
+    """Set the shuffle partition count while a query starts.
+
+    A query copies the session settings when it starts, and a stateful one
+    records the count in its checkpoint, so the session is restored right
+    after without affecting the query.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(
+    writer, trigger: dict | None, name: str | None, state_partitions: int | None = None, spark=None
+) -> StreamingQuery:
     writer = writer.trigger(**(trigger or KPI_TRIGGER))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with _shuffle_partitions(spark, state_partitions if spark is not None else None):
+        return writer.start()
 
 
 def enriched_stream(records: DataFrame, watermark: str | None = WATERMARK) -> DataFrame:
@@ -54,7 +86,14 @@ def country_kpi_stream(records: DataFrame, watermark: str = WATERMARK) -> DataFr
     return kpis.country_kpis(enriched_stream(records, watermark))
 
 
-def start_json_sink(frame: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+def start_json_sink(
+    frame: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    state_partitions: int | None = KPI_STATE_PARTITIONS,
+) -> StreamingQuery:
     """Append rows as JSON files; the sink's commit log lists only committed files."""
     w = (
         frame.writeStream.format("json")
@@ -62,7 +101,7 @@ def start_json_sink(frame: DataFrame, output: str, checkpoint: str, trigger: dic
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(w, trigger, name)
+    return _start(w, trigger, name, state_partitions, frame.sparkSession)
 
 
 def start_time_kpis(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, name: str | None = "time_kpis") -> StreamingQuery:
@@ -197,12 +236,20 @@ def _idempotent_batches(output: str, fn: Callable[[DataFrame], DataFrame]):
     return write
 
 
-def start_top_skus(records: DataFrame, output: str, checkpoint: str, k: int = 10, trigger: dict | None = None) -> StreamingQuery:
+def start_top_skus(
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    k: int = 10,
+    trigger: dict | None = None,
+    state_partitions: int | None = KPI_STATE_PARTITIONS,
+) -> StreamingQuery:
     """Rank the ``k`` products with most units in each closed hour.
 
     All products of an hour leave the aggregation state in the same
     micro-batch (when the watermark passes the hour's end), so ranking
-    within each batch ranks whole hours.
+    within each batch ranks whole hours.  The state holds one sum per open
+    hour and product, bounded by the catalogue, hence a fixed partition count.
     """
     w = (
         hourly_units_stream(records)
@@ -210,7 +257,7 @@ def start_top_skus(records: DataFrame, output: str, checkpoint: str, k: int = 10
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_idempotent_batches(output, lambda b: rank_top(b, k)))
     )
-    return _start(w, trigger, "top_skus")
+    return _start(w, trigger, "top_skus", state_partitions, records.sparkSession)
 
 
 def start_country_kpis_upsert(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -227,7 +274,7 @@ def start_country_kpis_upsert(records: DataFrame, table: str, checkpoint: str, t
         replace_rows(batch, table, ["window_start", "country"], batch_id)
 
     w = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _start(w, trigger, "country_kpis_upsert")
+    return _start(w, trigger, "country_kpis_upsert", KPI_STATE_PARTITIONS, records.sparkSession)
 
 
 def start_invoice_stream_job(
