@@ -69,3 +69,19 @@ def test_anomaly_detects_a_spike(spark):
 def test_command_line_runs_a_job(spark, sf001, scratch):
     main(["lines.country_daily_sales", sf001, f"{scratch}/daily"])
     assert spark.read.parquet(f"{scratch}/daily").count() == L.country_daily_sales(spark, sf001).count()
+
+
+def test_demand_forecast_beats_previous_day_on_held_out_day(spark, sf001):
+    lines = L.scan(spark, sf001)
+    day = F.to_date("InvoiceDate")
+    last = lines.select(F.max(day)).collect()[0][0]
+    history = lines.where(day < F.lit(last))
+    sold = F.col("Quantity") > 0
+    actual = lines.where((day == F.lit(last)) & sold).groupBy("StockCode").agg(F.sum("Quantity").alias("a"))
+    previous = history.where((day == F.date_sub(F.lit(last), 1)) & sold).groupBy("StockCode").agg(F.sum("Quantity").alias("p"))
+    forecast = models.sku_demand_forecast(history)
+    j = actual.join(forecast, "StockCode", "full").join(previous, "StockCode", "full").fillna(0)
+    err = j.agg(
+        F.avg(F.abs(F.col("a") - F.col("units_forecast"))).alias("model"), F.avg(F.abs(F.col("a") - F.col("p"))).alias("naive")
+    ).collect()[0]
+    assert err.model < err.naive
