@@ -85,3 +85,24 @@ def test_demand_forecast_beats_previous_day_on_held_out_day(spark, sf001):
         F.avg(F.abs(F.col("a") - F.col("units_forecast"))).alias("model"), F.avg(F.abs(F.col("a") - F.col("p"))).alias("naive")
     ).collect()[0]
     assert err.model < err.naive
+
+
+def test_kpi_forecast_beats_previous_hour_on_held_out_hour(spark, sf001):
+    k = M.messages_time_kpis(spark, sf001)
+    end = k.select(F.max("window_end")).collect()[0][0]
+    cut = end - dt.timedelta(hours=1)
+    history = k.where(F.col("window_end") <= F.lit(cut))
+    actual = k.where(F.col("window_start") >= F.lit(cut)).select("window_start", "OPM", "total_sale_volume")
+    previous = history.where(F.col("window_start") >= F.lit(cut - dt.timedelta(hours=1))).select(
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start"),
+        F.col("OPM").alias("p_opm"),
+        F.col("total_sale_volume").alias("p_vol"),
+    )
+    j = models.kpi_forecast(history).join(actual, "window_start", "left").join(previous, "window_start", "left").fillna(0)
+    e = j.agg(
+        F.avg(F.abs(F.col("OPM") - F.col("OPM_forecast"))).alias("m_opm"),
+        F.avg(F.abs(F.col("OPM") - F.col("p_opm"))).alias("n_opm"),
+        F.avg(F.abs(F.col("total_sale_volume") - F.col("total_sale_volume_forecast"))).alias("m_vol"),
+        F.avg(F.abs(F.col("total_sale_volume") - F.col("p_vol"))).alias("n_vol"),
+    ).collect()[0]
+    assert e.m_opm < e.n_opm and e.m_vol < e.n_vol
