@@ -106,3 +106,20 @@ def test_kpi_forecast_beats_previous_hour_on_held_out_hour(spark, sf001):
         F.avg(F.abs(F.col("total_sale_volume") - F.col("p_vol"))).alias("n_vol"),
     ).collect()[0]
     assert e.m_opm < e.n_opm and e.m_vol < e.n_vol
+
+
+def test_propensity_beats_raw_rates_on_held_out_invoices(spark, sf001):
+    lines = L.scan(spark, sf001)
+    cut = lines.select(F.max("InvoiceDate")).collect()[0][0] - dt.timedelta(days=2)
+    scored = models.return_propensity(lines.where(F.col("InvoiceDate") < F.lit(cut)))
+    later = models.return_propensity(lines.where(F.col("InvoiceDate") >= F.lit(cut)), prior_strength=0.0).select(
+        "CustomerID", F.col("invoices").alias("n2"), F.col("returns").alias("r2")
+    )
+
+    def log_loss(p):
+        p = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+        return F.sum(-(F.col("r2") * F.log(p) + (F.col("n2") - F.col("r2")) * F.log(1 - p)))
+
+    j = scored.join(later, "CustomerID")
+    e = j.agg(log_loss(F.col("propensity")).alias("model"), log_loss(F.col("returns") / F.col("invoices")).alias("raw")).collect()[0]
+    assert e.model < e.raw
