@@ -251,3 +251,20 @@ def test_kpi_streams_choose_their_state_partitions(spark, scratch):
     jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert f'"spark.sql.shuffle.partitions":"{jobs.KPI_STATE_PARTITIONS}"' in open(f"{ck}/offsets/0").read()
+
+
+def test_one_run_over_all_steps_filters_against_the_previous_watermark(spark, scratch):
+    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
+    n = 0
+    for step, events in enumerate(STEPS):
+        rows = []
+        for e in events:
+            n += 1
+            rows.append(_record(f"2024-01-01 {e}", n, dt.datetime(2024, 1, 1, 12, step)))
+        _add_file(spark, src, rows)
+    q = jobs.start_time_kpis(stream_log_files(spark, src, files_per_trigger=1), out, ck, DRAIN)
+    q.awaitTermination()
+    # within one run the watermark reaches a batch one batch later than across
+    # runs, so step 3's 10:00:30 still counts while step 4's 10:00:40 is dropped:
+    # which late rows count depends on micro-batch boundaries
+    assert _kpis(spark, out)["10:00"] == 4
