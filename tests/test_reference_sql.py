@@ -40,6 +40,7 @@ CASES = {
     "return_rate_by_sku": (L.return_rate_by_sku, L.RETURN_RATE_BY_SKU_SQL),
     "top_skus_per_hour": (L.top_skus_per_hour, L.TOP_SKUS_PER_HOUR_SQL),
     "country_name_variants": (L.country_name_variants, L.COUNTRY_NAME_VARIANTS_SQL),
+    "heavy_hitter_skus": (L.heavy_hitter_skus, L.HEAVY_HITTER_SKUS_SQL),
 }
 
 

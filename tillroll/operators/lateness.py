@@ -15,10 +15,11 @@ def dropped_late_records(
     """Replay the log's arrival order against a watermarked window aggregation.
 
     Records are grouped into the micro-batches a ``trigger_minutes``
-    processing-time trigger would form on arrival time.  A batch's
-    watermark is the latest event time of all earlier batches minus the
-    delay; a record whose window has ended by then is dropped by the
-    stream.  One row per dropped record, with the watermark it missed and
+    processing-time trigger would form on arrival time.  A live stream runs
+    a no-data batch after each batch that moves the watermark (Spark's
+    default), so a batch's late rows are judged against the latest event
+    time of all earlier batches minus the delay; a record whose window has
+    ended by then is dropped by the stream.  One row per dropped record, with the watermark it missed and
     the window it would have changed, plus that record's cost.
 
     The running maximum is taken over one row per batch, so its single

@@ -192,6 +192,12 @@ SELECT b.canonical, c.Country AS variant, c.lines, b.variants FROM c JOIN b ON c
 """
 
 
+HEAVY_HITTER_SKUS_SQL = """
+SELECT StockCode, count(*) AS lines FROM invoice_lines GROUP BY StockCode
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM invoice_lines)
+"""
+
+
 def scan(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line as stored, with the declared column types."""
     return lines(spark, root)
