@@ -308,7 +308,9 @@ def request_stop(query: StreamingQuery, timeout_s: float = 600.0, poll_s: float
     """Stop a query between micro-batches.
 
     Waits until no trigger is running, then stops, so the last batch is
-    committed whole and a restart resumes from its offsets and state.
+    committed whole and a restart resumes from its offsets and state.  If
+    a trigger starts in between, Spark interrupts it and a restart re-runs
+    that batch from its logged offsets, so results stay exactly-once.
     """
     deadline = time.monotonic() + timeout_s
     while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
