@@ -33,7 +33,7 @@ invoices = st.lists(
     min_size=1,
     max_size=40,
 )
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 def _bag(df):

@@ -1,7 +1,9 @@
-"""Approximate and sampled summaries.
+"""Approximate, exact-where-cheap and sampled summaries.
 
-Sketch aggregates (HyperLogLog++ and quantile summaries) merge partial
-states, so they combine map-side like sums and never gather a group.
+Quantile summaries merge partial states, so they combine map-side like
+sums and never gather a group.  Distinct counts over small groups are
+computed exactly from map-side deduplicated pairs, which there is cheaper
+than a sketch per group and never misjudges small groups.
 """
 
 from __future__ import annotations
@@ -12,16 +14,17 @@ from pyspark.sql import functions as F
 from tillroll.operators.messages import decode_invoices
 
 
-def distinct_customers_per_country(lines: DataFrame, rsd: float = 0.003) -> DataFrame:
-    """Approximate distinct known customers per country text (0 when none).
+def distinct_customers_per_country(lines: DataFrame) -> DataFrame:
+    """Distinct known customers per country text (0 when none).
 
-    Countries are few and large, so one HyperLogLog++ sketch per country
-    is cheap even at high precision; ``rsd=0.003`` keeps register
-    collisions, the error source for small counts, negligible.
+    Countries are few and a customer buys from few of them, so distinct
+    (country, customer) pairs, deduplicated map-side, number about the
+    customer base: no larger to shuffle than a high-precision sketch per
+    country and task, and the count is exact.  (A low-precision sketch
+    would misjudge small countries, where one register collision is more
+    than a tenth of the count.)
     """
-    return lines.groupBy(F.col("Country").alias("country")).agg(
-        F.approx_count_distinct("CustomerID", rsd).alias("customers")
-    )
+    return lines.groupBy(F.col("Country").alias("country")).agg(F.count_distinct("CustomerID").alias("customers"))
 
 
 def distinct_skus_per_minute(records: DataFrame) -> DataFrame:
