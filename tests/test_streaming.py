@@ -250,7 +250,8 @@ def test_kpi_streams_choose_their_state_partitions(spark, scratch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert f'"spark.sql.shuffle.partitions":"{jobs.KPI_STATE_PARTITIONS}"' in open(f"{ck}/offsets/0").read()
+    n = min(jobs.KPI_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    assert f'"spark.sql.shuffle.partitions":"{n}"' in open(f"{ck}/offsets/0").read()
 
 
 def test_one_run_over_all_steps_filters_against_the_previous_watermark(spark, scratch):

@@ -119,13 +119,11 @@ def customer_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("day", F.to_date("InvoiceDate"))
     )
-    times = acts.select("CustomerID", "day", "InvoiceDate").distinct()
     in_day = Window.partitionBy("CustomerID", "day").orderBy("InvoiceDate")
-    starts = F.lag("InvoiceDate").over(in_day).isNull() | (
-        F.col("InvoiceDate") >= F.lag("InvoiceDate").over(in_day) + gap
-    )
-    times = times.withColumn("part", F.sum(starts.cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    parts = times.groupBy("CustomerID", "day", "part").agg(
+    previous = F.lag("InvoiceDate").over(in_day)
+    starts = previous.isNull() | (F.col("InvoiceDate") >= previous + gap)
+    acts = acts.withColumn("part", F.sum(starts.cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = acts.groupBy("CustomerID", "day", "part").agg(
         F.min("InvoiceDate").alias("first"), F.max("InvoiceDate").alias("last")
     )
     by_customer = Window.partitionBy("CustomerID").orderBy("first")
@@ -133,7 +131,7 @@ def customer_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     parts = parts.withColumn(
         "session", F.sum(opens.cast("int")).over(by_customer.rowsBetween(Window.unboundedPreceding, 0))
     )
-    rows = acts.join(times, ["CustomerID", "day", "InvoiceDate"]).join(parts, ["CustomerID", "day", "part"])
+    rows = acts.join(parts.select("CustomerID", "day", "part", "session", "first", "last"), ["CustomerID", "day", "part"])
     return rows.groupBy("CustomerID", "session").agg(
         F.min("first").alias("session_start"),
         (F.max("last") + gap).alias("session_end"),

@@ -32,7 +32,7 @@ SUMMARY_TRIGGER = {"processingTime": "1 minute"}
 WATERMARK = "1 minute"
 
 KPI_STATE_PARTITIONS = 16
-"""State partitions of KPI streams.
+"""State partitions of KPI streams (at most the default parallelism).
 
 KPI state is a few sums per open window (and country), fed by partial
 aggregates, so it stays small however large the input; a fixed, small
@@ -51,6 +51,7 @@ def _shuffle_partitions(spark, n: int | None) -> Iterator[None]:
     if n is None:
         yield
         return
+    n = min(n, spark.sparkContext.defaultParallelism)
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(n))
