@@ -108,7 +108,9 @@ def customer_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     1. lines are reduced to distinct (customer, invoice, time) rows, and
        partial sessions are found within each (customer, day);
     2. partial sessions, one row each, are merged across day edges when the
-       next starts less than the gap after the previous ends;
+       next starts less than the gap after the previous ends; partials of a
+       day are at least the gap apart, so a customer has at most
+       ``1440 / gap_minutes`` of them per day, a bound set by the calendar;
     3. rows are mapped to their merged session and counted per session, a
        key that spreads a heavy customer's rows over many tasks.
     """
