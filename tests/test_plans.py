@@ -42,6 +42,6 @@ def test_message_json_parsed_once(spark, tiny):
         plan = _plan(job(spark, tiny))
         # a single operator parses, once per row (its condition and result
         # share the parse as one common subexpression)
-        parsing = [line for line in plan.split("\n") if "from_json(StructField(invoice_no" in line]
+        parsing = [line for line in plan.split("\n") if "from_json(StructField(" in line]
         assert len(parsing) == 1, job.__name__
         assert parsing[0].lstrip(" +-:").startswith("Project"), job.__name__

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ def value_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def decode_full(text: Column, id_type: str = "long") -> Column:
+def decode_full(text: Column, id_type: str = "long", fields: Sequence[str] | None = None) -> Column:
     """Parse message text into the invoice struct plus ``_corrupt_record``.
 
     Permissive: a field that is missing, null or does not fit its type is
@@ -29,9 +31,15 @@ def decode_full(text: Column, id_type: str = "long") -> Column:
     before a truncation, so text it flags is parsed a second time, as a
     plain map, to tell a whole object with an ill-typed field from a broken
     document; only flagged rows pay for that second parse.
+
+    ``fields`` restricts the struct to the invoice fields a job reads, so
+    the parser skips the rest (item arrays are the bulk of a message).
+    Each kept field has the same value as in a full decode; the corrupt
+    text then reflects only the kept fields.
     """
     schema = invoice_schema(id_type)
-    full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    kept = [f for f in schema.fields if fields is None or f.name in fields]
+    full = T.StructType(kept + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(text, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     whole = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
     broken = parsed.getField(CORRUPT).isNotNull() & whole.isNull()

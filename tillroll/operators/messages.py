@@ -10,7 +10,9 @@ from tillroll.functions.codec import CORRUPT, decode_full, value_text
 INVOICE_FIELDS = ["invoice_no", "country", "timestamp", "type", "items"]
 
 
-def decode_records(records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_records(
+    records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None
+) -> DataFrame:
     """Decode every record once: kept columns, invoice fields and parse status.
 
     The parse runs in one projection, where Spark computes the shared JSON
@@ -18,27 +20,33 @@ def decode_records(records: DataFrame, id_type: str = "long", keep: tuple[str, .
     Filters on decoded fields cannot be pushed below a generator, so they
     never re-run the parse (or run it before a repartition).  Adds
     ``raw`` (the value text), ``_corrupt_record`` and ``_unreadable``
-    (text that is not one whole JSON object).
+    (text that is not one whole JSON object).  ``fields`` limits the
+    invoice fields decoded to those a job reads.
     """
     names = [f"record_{c}" if c in INVOICE_FIELDS else c for c in keep]
     carried = [F.col(c).alias(n) for c, n in zip(keep, names)]
+    wanted = [f for f in INVOICE_FIELDS if fields is None or f in fields]
     parsed = records.select(*carried, value_text("value").alias("raw")).select(
-        *names, "raw", decode_full(F.col("raw"), id_type).alias("_inv")
+        *names, "raw", decode_full(F.col("raw"), id_type, wanted).alias("_inv")
     )
-    fields = [F.col(f"_inv.{f}").alias(f) for f in INVOICE_FIELDS + [CORRUPT]]
-    row = F.struct(*fields, F.col("_inv").isNull().alias("_unreadable"))
+    cols = [F.col(f"_inv.{f}").alias(f) for f in wanted + [CORRUPT]]
+    row = F.struct(*cols, F.col("_inv").isNull().alias("_unreadable"))
     return parsed.select(*names, "raw", F.inline(F.array(row)))
 
 
-def decode_invoices(records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_invoices(
+    records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None
+) -> DataFrame:
     """Parse each record's value into the typed nested invoice.
 
     One row per record.  ``keep`` names record columns (such as
     ``partition`` and ``offset``) to carry along; they are renamed with a
     ``record_`` prefix when they clash with invoice fields (``timestamp``).
+    ``fields`` limits the decoded invoice fields to those a job reads.
     """
     names = [f"record_{c}" if c in INVOICE_FIELDS else c for c in keep]
-    return decode_records(records, id_type, keep).select(*names, *INVOICE_FIELDS)
+    wanted = [f for f in INVOICE_FIELDS if fields is None or f in fields]
+    return decode_records(records, id_type, keep, fields).select(*names, *wanted)
 
 
 def with_corrupt_flag(records: DataFrame, id_type: str = "long", keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
@@ -74,7 +82,7 @@ def duplicate_invoices(records: DataFrame) -> DataFrame:
     Values are compared by their SHA-256 digest, so the distinct count
     shuffles 32 bytes per record instead of whole message bodies.
     """
-    ids = decode_invoices(records, keep=("value",)).where(F.col("invoice_no").isNotNull())
+    ids = decode_invoices(records, keep=("value",), fields=("invoice_no",)).where(F.col("invoice_no").isNotNull())
     digests = ids.select("invoice_no", F.sha2(F.col("value"), 256).alias("digest"))
     return (
         digests.groupBy("invoice_no")
@@ -119,9 +127,9 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame, allowed: str = "1 minute") -> DataFrame:
     """Records that reached the log more than ``allowed`` after their event time."""
-    decoded = decode_invoices(records, keep=("partition", "offset", "timestamp")).select(
-        "partition", "offset", "invoice_no", F.col("timestamp").alias("event_time"), F.col("record_timestamp").alias("arrival")
-    )
+    decoded = decode_invoices(
+        records, keep=("partition", "offset", "timestamp"), fields=("invoice_no", "timestamp")
+    ).select("partition", "offset", "invoice_no", F.col("timestamp").alias("event_time"), F.col("record_timestamp").alias("arrival"))
     delay = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return decoded.where(
         F.col("event_time").isNotNull() & (F.col("arrival") > F.col("event_time") + F.expr(f"INTERVAL {allowed}"))

@@ -34,7 +34,7 @@ def distinct_skus_per_minute(records: DataFrame) -> DataFrame:
     map-side, are smaller than a fixed-size sketch per minute and give the
     exact count; minutes with invoices but no codes count 0.
     """
-    inv = decode_invoices(records).where(F.col("timestamp").isNotNull())
+    inv = decode_invoices(records, fields=("timestamp", "items")).where(F.col("timestamp").isNotNull())
     skus = inv.select(F.window("timestamp", "1 minute").alias("w"), F.explode_outer("items.SKU").alias("sku"))
     return skus.groupBy("w").agg(F.count_distinct("sku").alias("skus")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "skus"
@@ -77,5 +77,7 @@ def sample_records_by_country(records: DataFrame, fraction: float = 0.01, seed:
     buckets = 1_000_000
     draw = F.pmod(F.xxhash64(F.lit(seed), "topic", "partition", "offset"), F.lit(buckets))
     drawn = records.where(draw < F.lit(int(round(fraction * buckets))))
-    kept = decode_invoices(drawn, keep=("topic", "partition", "offset")).where(F.col("country").isNotNull())
+    kept = decode_invoices(drawn, keep=("topic", "partition", "offset"), fields=("invoice_no", "country")).where(
+        F.col("country").isNotNull()
+    )
     return kept.dropDuplicates(["topic", "partition", "offset"]).select("partition", "offset", "invoice_no", "country")

@@ -17,7 +17,9 @@ from tillroll.plans.tables import messages
 
 
 def enriched_messages(spark: SparkSession, root: str) -> DataFrame:
-    return en.enrich(msg.decode_invoices(messages(spark, root)))
+    """Decoded, enriched records, without the invoice numbers KPIs do not read."""
+    fields = ("country", "timestamp", "type", "items")
+    return en.enrich(msg.decode_invoices(messages(spark, root), fields=fields))
 
 
 def messages_time_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -71,20 +71,26 @@ def _start(
         return writer.start()
 
 
-def enriched_stream(records: DataFrame, watermark: str | None = WATERMARK) -> DataFrame:
+KPI_FIELDS = ("country", "timestamp", "type", "items")
+"""Invoice fields the KPIs read; the invoice number is not decoded for them."""
+
+
+def enriched_stream(
+    records: DataFrame, watermark: str | None = WATERMARK, fields: tuple[str, ...] | None = None
+) -> DataFrame:
     """Decoded, enriched invoices, watermarked on event time when asked."""
-    e = en.enrich(decode_invoices(records))
+    e = en.enrich(decode_invoices(records, fields=fields))
     return e.withWatermark("timestamp", watermark) if watermark else e
 
 
 def time_kpi_stream(records: DataFrame, duration: str = "1 minute", slide: str | None = None, watermark: str = WATERMARK) -> DataFrame:
     """Global KPIs per closed window (append mode emits each window once)."""
-    return kpis.time_kpis(enriched_stream(records, watermark), duration, slide)
+    return kpis.time_kpis(enriched_stream(records, watermark, KPI_FIELDS), duration, slide)
 
 
 def country_kpi_stream(records: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Per-country KPIs per closed one-minute window."""
-    return kpis.country_kpis(enriched_stream(records, watermark))
+    return kpis.country_kpis(enriched_stream(records, watermark, KPI_FIELDS))
 
 
 def start_json_sink(
@@ -207,7 +213,7 @@ def start_dedupe(records: DataFrame, output: str, checkpoint: str, trigger: dict
 
 def hourly_units_stream(records: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Units ordered per event-time hour and product, emitted once the hour closes."""
-    d = decode_invoices(records).withWatermark("timestamp", watermark)
+    d = decode_invoices(records, fields=("timestamp", "items")).withWatermark("timestamp", watermark)
     items = d.select("timestamp", F.explode("items").alias("it")).where(
         F.col("it.SKU").isNotNull() & (F.col("it.quantity") > 0)
     )
