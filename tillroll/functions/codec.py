@@ -65,7 +65,8 @@ def encode_invoice(
 ) -> Column:
     """One UTF-8 JSON document per invoice, as message bytes.
 
-    Event time is written as zoneless UTC text with full microseconds, and
+    Event time is written as zoneless UTC text (six fraction digits when
+    the microseconds are not zero, so nothing is cut to milliseconds), and
     NULL fields or items as JSON ``null`` rather than being left out.
     """
 
