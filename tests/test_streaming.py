@@ -269,3 +269,33 @@ def test_one_run_over_all_steps_filters_against_the_previous_watermark(spark, sc
     # runs, so step 3's 10:00:30 still counts while step 4's 10:00:40 is dropped:
     # which late rows count depends on micro-batch boundaries
     assert _kpis(spark, out)["10:00"] == 4
+
+
+def test_landing_and_quarantine_exactly_once_across_restarts(spark, scratch):
+    src = f"{scratch}/log"
+    n = 0
+    for minute in range(6):
+        rows = []
+        for s in (5, 35):
+            n += 1
+            rows.append(_record(f"2024-01-01 10:{minute:02d}:{s:02d}", n, dt.datetime(2024, 1, 1, 12, minute)))
+        # made-up broken message in every file, and a repeated record
+        rows.append(_record("", 1000 + minute, dt.datetime(2024, 1, 1, 12, minute), b'{"invoice_no": 7, "items": ['))
+        rows.append(rows[0])
+        _add_file(spark, src, rows)
+
+    def land():
+        return jobs.start_land_invoices(stream_log_files(spark, src, files_per_trigger=1), f"{scratch}/landed", f"{scratch}/ck1", DRAIN)
+
+    def quarantine():
+        return jobs.start_quarantine(stream_log_files(spark, src, files_per_trigger=1), f"{scratch}/bad", f"{scratch}/ck2", trigger=DRAIN)[0]
+
+    assert jobs.run_in_stints(land, batches_per_stint=2) > 1
+    assert jobs.run_in_stints(quarantine, batches_per_stint=2) > 1
+    records = spark.read.schema(RECORD).parquet(src)
+    want = Counter(norm(tuple(r)) for r in msg.decode_invoices(records, keep=("topic", "partition", "offset")).collect())
+    got = Counter(norm(tuple(r)) for r in spark.read.parquet(f"{scratch}/landed").collect())
+    assert got == want and sum(got.values()) == 24
+    bad = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect())
+    assert bad == Counter(tuple(r) for r in msg.quarantine_corrupt(records).collect())
+    assert sum(bad.values()) == 6
