@@ -299,3 +299,21 @@ def test_landing_and_quarantine_exactly_once_across_restarts(spark, scratch):
     bad = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect())
     assert bad == Counter(tuple(r) for r in msg.quarantine_corrupt(records).collect())
     assert sum(bad.values()) == 6
+
+
+def test_dedupe_state_survives_restarts(spark, scratch):
+    src = f"{scratch}/log"
+    # Made-up records: each invoice is sent again a few seconds later, in the
+    # next file, so copies meet only across micro-batches and restarts.
+    for minute in range(6):
+        rows = [_record(f"2024-01-01 10:{minute:02d}:10", 100 + minute, dt.datetime(2024, 1, 1, 12, minute))]
+        if minute:
+            rows.append(_record(f"2024-01-01 10:{minute - 1:02d}:10", 100 + minute - 1, dt.datetime(2024, 1, 1, 12, minute, 5)))
+        _add_file(spark, src, rows)
+
+    def start():
+        return jobs.start_dedupe(stream_log_files(spark, src, files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck", DRAIN)
+
+    assert jobs.run_in_stints(start, batches_per_stint=2) > 1
+    ids = [r.invoice_no for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(ids) == list(range(100, 106))
