@@ -101,3 +101,56 @@ def test_every_line_lands_in_exactly_one_built_invoice(spark, rows):
     literal = inv.build_invoices_literal(df)
     headers = inv.invoice_headers(df)
     assert literal.count() == headers.count()
+
+
+def _python_sessions(rows, gap=dt.timedelta(minutes=30)):
+    by_customer = {}
+    for inv_no, t, cust in rows:
+        by_customer.setdefault(cust, []).append((t, inv_no))
+    out = Counter()
+    for cust, acts in by_customer.items():
+        acts.sort()
+        start = last = None
+        invoices, lines_n = set(), 0
+        for t, inv_no in acts:
+            if last is not None and t - last >= gap:
+                out[(cust, start, last + gap, len(invoices), lines_n)] += 1
+                start, invoices, lines_n = None, set(), 0
+            start = t if start is None else start
+            last = t
+            invoices.add(inv_no)
+            lines_n += 1
+        out[(cust, start, last + gap, len(invoices), lines_n)] += 1
+    return out
+
+
+MIDNIGHT = dt.datetime(2024, 1, 1, 23, 0)
+# Generated customer timelines, made up for the test: gaps near the 30-minute
+# edge, many crossing midnight.
+timelines = st.lists(
+    st.tuples(
+        st.sampled_from(["1", "2", "3"]),
+        st.integers(min_value=0, max_value=3),
+        st.lists(st.sampled_from([0, 60, 29 * 60 + 59, 30 * 60, 30 * 60 + 1, 45 * 60, 3 * 3600]), min_size=1, max_size=12),
+    ),
+    min_size=1,
+    max_size=4,
+)
+
+
+@SETTINGS
+@given(spec=timelines)
+def test_sessions_match_a_plain_sessionizer(spark, spec):
+    from tillroll.operators.sales import customer_sessions
+
+    rows = []
+    for inv_no, cust, gaps in spec:
+        t = MIDNIGHT
+        for g in gaps:
+            t = t + dt.timedelta(seconds=g)
+            rows.append((inv_no, t, cust))
+    lines_df = spark.createDataFrame(
+        [(n, "A", "x", 1, t, Decimal("1"), c, "UK") for n, t, c in rows], SALES_LINE
+    )
+    got = Counter(tuple(r) for r in customer_sessions(lines_df).collect())
+    assert got == _python_sessions(rows)
