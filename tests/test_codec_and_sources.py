@@ -75,3 +75,13 @@ def test_invoice_records_keyed_by_number(spark, data_dir):
     built = L.build_invoices(spark, f"{data_dir}/sf0.01")
     keys = inv.invoice_records(built).selectExpr("CAST(key AS STRING) AS k").distinct().count()
     assert keys == built.select("invoice_no").distinct().count()
+
+
+def test_spread_only_widens_narrow_scans(spark, data_dir):
+    from tillroll.sources.tables import read_message_log, spread
+
+    narrow = read_message_log(spark, f"{data_dir}/sf0.01/invoice_messages.parquet")
+    assert narrow.rdd.getNumPartitions() < 8
+    assert spread(narrow, 8).rdd.getNumPartitions() == 8
+    wide = narrow.repartition(16)
+    assert spread(wide, 8) is wide
