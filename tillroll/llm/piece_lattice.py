@@ -13,43 +13,46 @@ from tillroll.llm.pieces import SPACE, Vocabulary, read_vocabulary, units
 from tillroll.llm.texts import quoted
 
 
+#: An edge is one number: its end, then 31 less its length, then its id, so that numbers sort by end and start.
+END, LENGTH, LONGEST = 1 << 26, 1 << 21, 31
+
+
 def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    rows = [(piece, i, score) for piece, (i, score) in vocabulary.scores.items()]
-    return spark.createDataFrame(rows, "piece string, id int, score double")
+    rows = [(piece, i) for piece, (i, _) in vocabulary.scores.items()]
+    return spark.createDataFrame(rows, "known string, id int").withColumn("hash", F.xxhash64("known"))
 
 
-def best_path(edges: Column) -> Column:
-    """Ids along the best path through edges (end, start, id, score) of one word.
+def best_path(edges: Column, scores: Column) -> Column:
+    """Ids along the best path through the edges of one word; ``scores`` lists the scores by id.
 
-    Edges come sorted by end and then start, so that all paths to an edge's
-    start are known when it is met.  The fold keeps the best edge into each
-    position; only a higher score replaces one, so that the earliest start
-    wins a tie.  A second fold walks back from the end.
+    Edges are met by end and then start, so that all paths to an edge's start
+    are known by then.  The fold keeps the best edge into each position; only
+    a higher score replaces one, so that the earliest start wins a tie.  A
+    second fold walks back from the end.
     """
-    node = "struct<score: double, start: int, id: int>"
-    begin = F.struct(
-        F.array().cast(f"array<{node}>").alias("best"), F.lit(0).alias("end"), F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(0).alias("id")
-    )
+    node = lambda score, edge: F.struct(score.alias("score"), edge.alias("edge"))
+    begin = F.struct(F.array().cast("array<struct<score: double, edge: bigint>>").alias("best"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("edge"))
+    end = lambda e: F.shiftright(e, 26).cast("int")
+    start = lambda e: end(e) - LONGEST + F.shiftright(e, 21).bitwiseAND(LONGEST).cast("int")
+    piece = lambda e: e.bitwiseAND(LENGTH - 1).cast("int")
 
     def step(s: Column, e: Column) -> Column:
-        moved = e["end"] > s["end"]
-        score = e["score"] + F.when(e["start"] == s["end"], s["score"]).otherwise(F.get(s["best"], e["start"])["score"])
-        known = F.struct(s["score"].alias("score"), s["start"].alias("start"), s["id"].alias("id"))
-        best = F.when(moved, F.concat(s["best"], F.array(known))).otherwise(s["best"])
-        taken = F.struct(best.alias("best"), e["end"].alias("end"), score.alias("score"), e["start"].alias("start"), e["id"].alias("id"))
-        return F.when(moved | (score > s["score"]), taken).otherwise(s)
+        moved = end(e) > end(s["edge"])
+        score = F.get(scores, piece(e)) + F.when(start(e) == end(s["edge"]), s["score"]).otherwise(F.get(s["best"], start(e))["score"])
+        grown = F.struct(F.concat(s["best"], F.array(node(s["score"], s["edge"]))).alias("best"), score.alias("score"), e.alias("edge"))
+        better = F.struct(s["best"].alias("best"), score.alias("score"), e.alias("edge"))
+        return F.when(moved, grown).when(score > s["score"], better).otherwise(s)
 
     def walk(s: Column) -> Column:
-        last = F.struct(s["start"].alias("at"), F.array(s["id"]).alias("ids"))
-
         def back(p: Column, i: Column) -> Column:
-            here = F.get(s["best"], i)
-            return F.when(i == p["at"], F.struct(here["start"].alias("at"), F.concat(p["ids"], F.array(here["id"])).alias("ids"))).otherwise(p)
+            edge = F.get(s["best"], i)["edge"]
+            return F.when(i == p["at"], F.struct(start(edge).alias("at"), F.concat(p["ids"], F.array(piece(edge))).alias("ids"))).otherwise(p)
 
-        positions = F.when(s["start"] > 0, F.sequence(s["start"], F.lit(1), F.lit(-1))).otherwise(F.array().cast("array<int>"))
+        last = F.struct(start(s["edge"]).alias("at"), F.array(piece(s["edge"])).alias("ids"))
+        positions = F.when(start(s["edge"]) > 0, F.sequence(start(s["edge"]), F.lit(1), F.lit(-1))).otherwise(F.array().cast("array<int>"))
         return F.aggregate(positions, last, back, lambda p: F.reverse(p["ids"]))
 
-    return F.aggregate(F.array_sort(edges), begin, step, walk)
+    return F.aggregate(F.sort_array(edges), begin, step, walk)
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -57,9 +60,14 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Every substring of at most the longest piece's length is looked up in the
     piece table, which the vocabulary bounds and which is therefore broadcast.
-    A character that is no piece gets an edge of its own, whose id is minus
-    its code point minus one.
+    A character that is no piece gets an edge of its own, with the id after
+    the last.
     """
+    unknown = max(i for i, _ in vocabulary.scores.values()) + 1
+    if vocabulary.longest >= LONGEST or unknown >= LENGTH:
+        raise ValueError("the vocabulary has too many or too long pieces")
+    by_id = dict(vocabulary.scores.values()) | {unknown: vocabulary.unknown_score}
+    scores = F.split(F.lit(",".join(repr(by_id.get(i, 0.0)) for i in range(unknown + 1))), ",").cast("array<double>")
     starts = words.select("key", "payload", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start")).select(
         "key",
         F.when(F.col("start") == 0, F.col("payload")).alias("payload"),
@@ -70,15 +78,12 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "key", F.when(F.col("size") == 1, F.col("payload")).alias("payload"), "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece")
     )
     pieces = F.broadcast(piece_table(words.sparkSession, vocabulary))
-    edge = F.struct(
-        (F.col("start") + F.col("size")).alias("end"),
-        "start",
-        F.coalesce("id", -1 - F.ascii("piece")).alias("id"),
-        F.coalesce("score", F.lit(vocabulary.unknown_score)).alias("score"),
-    )
-    edges = tried.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (F.col("size") == 1))
-    grouped = edges.groupBy("key").agg(F.first("payload", ignorenulls=True).alias("payload"), F.collect_list(edge).alias("edges"))
-    return grouped.select("key", "payload", best_path(F.col("edges")).alias("ids"))
+    joined = tried.withColumn("hash", F.xxhash64("piece")).join(pieces, "hash", "left")  # numbers are looked up faster than texts
+    found = F.when(F.col("piece") == F.col("known"), F.col("id"))
+    edge = (F.col("start") + F.col("size")).cast("long") * END + (LONGEST - F.col("size")) * LENGTH + F.coalesce(found, F.lit(unknown))
+    edges = joined.where(found.isNotNull() | (F.col("size") == 1)).select("key", "payload", edge.alias("edge"))
+    grouped = edges.groupBy("key").agg(F.first("payload", ignorenulls=True).alias("payload"), F.collect_list("edge").alias("edges"))
+    return grouped.select("key", "payload", best_path(F.col("edges"), scores).alias("ids"))
 
 
 def encode_pieces(
@@ -107,16 +112,21 @@ def encode_pieces(
     answers = encode_words(distinct, vocabulary).select(F.explode("payload").alias("to"), "ids").select("to.*", "ids")
     schema = T.StructType([*docs.select(*(F.col(quoted(c)) for c in kept)).schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
-    def spell(ids: list[int]) -> bytes:
-        flat: list[int] = []
+    lengths = {i: len(piece) for piece, (i, _) in vocabulary.scores.items()}
+
+    def spell(unit: str, ids: list[int]) -> bytes:
+        """The ids as bytes, with unknown characters of the unit spelt out."""
+        flat, at = [], 0
         for i in ids:
-            flat += [i] if i >= 0 else [vocabulary.byte_ids[b] for b in chr(-1 - i).encode("utf-8", "replace")]
+            flat += [i] if i in lengths else [vocabulary.byte_ids[b] for b in unit[at].encode("utf-8", "replace")]
+            at += lengths.get(i, 1)
         return np.array(flat, "<i4").tobytes()
 
     def use(table: pa.Table, found: pa.Table) -> pa.Table:
         texts = cut(table)
         order = sorted({u for text in texts for u in text})
-        spelt = dict(zip((order[i] for i in found.column("place").to_pylist()), map(spell, found.column("ids").to_pylist()), strict=True))
+        asked = [order[i] for i in found.column("place").to_pylist()]
+        spelt = dict(zip(asked, map(spell, asked, found.column("ids").to_pylist()), strict=True))
         encoded = [b"".join(map(spelt.__getitem__, text)) for text in texts]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))

@@ -12,8 +12,8 @@ SPACE = "▁"
 #: How far below the rarest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 
-#: No piece holds a line end, or a space after another character, so that texts can be cut there.
-UNITS = re.compile(r" +[^ \n]*|[^ \n]+|\n")
+#: Texts are cut before spaces, at line ends and between letters and other characters, which no piece crosses.
+UNITS = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+|\n| +")
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     scores = {model.id_to_piece(i): (i, model.get_score(i)) for i in plain}
-    if any("\n" in p or SPACE in p.lstrip(SPACE) for p in scores):
+    if any(len(UNITS.findall(p.replace(SPACE, " "))) != 1 for p in scores):
         raise ValueError("pieces that cross words or lines are not supported")
     byte_ids = tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256))
     if not all(map(model.is_byte, byte_ids)):
