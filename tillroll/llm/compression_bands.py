@@ -15,16 +15,16 @@ from tillroll.llm.texts import code_points, map_texts
 BANDS = (
     (500, 0.50, 0.90),
     (1_000, 0.49, 0.80),
-    (2_000, 0.455, 0.70),
-    (4_000, 0.44, 0.65),
-    (8_000, 0.42, 0.60),
-    (16_000, 0.40, 0.60),
-    (None, 0.38, 0.60),
+    (2_000, 0.455, 0.68),
+    (4_000, 0.44, 0.60),
+    (8_000, 0.42, 0.55),
+    (16_000, 0.40, 0.53),
+    (None, 0.38, 0.52),
 )
 
 #: The same for every full chunk of a text, which finds a bad stretch within a good text.
 CHUNK_BYTES = 4_096
-CHUNK_BAND = (0.30, 0.80)
+CHUNK_BAND = (0.30, 0.65)
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

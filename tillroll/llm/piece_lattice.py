@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,14 +103,18 @@ def encode_pieces(
     kept = [c for c in (carry or [c for c in docs.columns if c != text_col]) if c.lower() != "ids"]
     dealt = deal(docs, text_col, kept, batch_docs)
 
-    def cut(table: pa.Table) -> list[list[str]]:
-        return [units(t.decode("utf-8", "replace") if t else "") for t in table.column("text body").to_pylist()]
+    def texts(table: pa.Table) -> Iterator[list[str]]:
+        for text in table.column("text body"):
+            yield units(text.as_py().decode("utf-8", "replace") if text.is_valid else "")
 
     def words(table: pa.Table) -> tuple[list[str], dict]:
-        return [u.replace(" ", SPACE) for u in sorted({u for found in cut(table) for u in found})], {}
+        return [u.replace(" ", SPACE) for u in sorted({u for found in texts(table) for u in found})], {}
 
-    asked = ask(dealt, words, "string").select(F.unhex(F.md5("word")).alias("key"), "word", F.struct("batch", "place").alias("payload"))
-    distinct = asked.groupBy("key").agg(F.first("word").alias("word"), F.collect_list("payload").alias("payload"))
+    # long words travel once, not with each of their edges; no word of several characters starts with a line end
+    key = F.when(F.length("word") > 64, F.concat(F.lit("\n"), F.md5("word"))).otherwise(F.col("word"))
+    long_word = F.when(F.length("word") > 64, F.col("word"))
+    asked = ask(dealt, words, "string").select(key.alias("key"), long_word.alias("long"), F.struct("batch", "place").alias("payload")).repartition("key")
+    distinct = asked.groupBy("key").agg(F.coalesce(F.first("long"), "key").alias("word"), F.collect_list("payload").alias("payload"))
     answers = encode_words(distinct, vocabulary).select(F.explode("payload").alias("to"), "ids").select("to.*", "ids")
     schema = T.StructType([*docs.select(*(F.col(quoted(c)) for c in kept)).schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
@@ -123,11 +129,13 @@ def encode_pieces(
         return np.array(flat, "<i4").tobytes()
 
     def use(table: pa.Table, found: pa.Table) -> pa.Table:
-        texts = cut(table)
-        order = sorted({u for text in texts for u in text})
-        asked = [order[i] for i in found.column("place").to_pylist()]
-        spelt = dict(zip(asked, map(spell, asked, found.column("ids").to_pylist()), strict=True))
-        encoded = [b"".join(map(spelt.__getitem__, text)) for text in texts]
+        number: dict[str, int] = {}
+        coded = [np.array([number.setdefault(u, len(number)) for u in text], np.int32) for text in texts(table)]
+        order, spelt = sorted(number), [b""] * len(number)
+        for part in found.to_batches(max_chunksize=10_000):
+            for place, ids in zip(part.column("place").to_pylist(), part.column("ids").to_pylist(), strict=True):
+                spelt[number[order[place]]] = spell(order[place], ids)
+        encoded = [b"".join([spelt[i] for i in text.tolist()]) for text in coded]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
         return pa.table([*(table.column(c) for c in kept), ids], names=[*kept, "ids"])
