@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ STRIPE_BYTES = 16 << 20
 INDEX_ROWS = 1_000
 
 #: Stretches of text whose tokens a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 #: White space as the tokenizer sees it: Python's, without four control characters.
 _W, _X = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -31,6 +32,10 @@ _W, _X = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: digits and other characters, but for apostrophes, which may begin a contraction.
 STRETCHES = re.compile(rf"{_W}*(?:[^\W_]+|(?:[^\w\s']|[_\x1c-\x1f])++(?!')|{_X}+)|{_W}+")
 
+#: Stretches of one word are encoded many at a time, joined by line ends, which stay tokens of their own.
+WORD = re.compile(r" ?[^\W_]+")
+JOINED = 1_000
+
 
 class Encoder:
     """Little-endian 32-bit token ids of texts, encoding every distinct stretch once."""
@@ -42,17 +47,32 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        (self.line_end,) = self.ids("\n")
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [STRETCHES.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({s for stretches in cut for s in stretches if s not in self.known})
-        for stretch, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[stretch] = np.array(found.ids, "<u4").tobytes()
+        new = {s for stretches in cut for s in stretches if s not in self.known}
+        words = [s for s in new if WORD.fullmatch(s)]
+        for i in range(0, len(words), JOINED):
+            part = words[i : i + JOINED]
+            ids = np.array(self.ids("\n".join(part)), "<u4")
+            ends = np.flatnonzero(ids == self.line_end).tolist()
+            self.known |= {w: ids[a:b].tobytes() for w, a, b in zip(part, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True)}
+        self.known |= {s: np.array(self.ids(s), "<u4").tobytes() for s in new if s not in self.known}
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """One encoder per worker process, so that a task starts with what earlier ones have learned."""
+    return Encoder(tokenizer_json)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write it to ORC files under ``path`` in ascending id order.
 
@@ -70,7 +90,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
     schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("part_start bigint, n_tokens bigint, ids array<int>").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = Encoder(tokenizer_json), 0
+        encoder, start = encoder_of(tokenizer_json), 0
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
