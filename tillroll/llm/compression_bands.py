@@ -17,9 +17,9 @@ BANDS = (
     (1_000, 0.49, 0.80),
     (2_000, 0.455, 0.68),
     (4_000, 0.44, 0.60),
-    (8_000, 0.42, 0.55),
-    (16_000, 0.40, 0.53),
-    (None, 0.38, 0.52),
+    (8_000, 0.42, 0.54),
+    (16_000, 0.40, 0.50),
+    (None, 0.38, 0.48),
 )
 
 #: The same for every full chunk of a text, which finds a bad stretch within a good text.
