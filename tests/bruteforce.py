@@ -50,13 +50,11 @@ def _text(v, bad):
 def _ts(v, bad):
     if v is None:
         return None
-    if isinstance(v, bool) or not isinstance(v, (str, int, float)):
+    if not isinstance(v, str):
         bad.append(1)
         return None
-    if isinstance(v, (int, float)):
-        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v)
     m = _TS.match(v)
-    if not m:
+    if not m or m[4] is None:
         bad.append(1)
         return None
     y, mo, d, h, mi, s, frac, zone = m.groups()
@@ -85,7 +83,7 @@ def _price(v, bad):
     try:
         if isinstance(v, bool):
             raise ValueError
-        d = decimal.Decimal(str(v)) if isinstance(v, (int, float, str)) else None
+        d = decimal.Decimal(str(v)) if isinstance(v, (int, float)) else None
         if d is None or not d.is_finite():
             raise ValueError
         d = d.quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)

@@ -77,11 +77,9 @@ def test_invoice_records_keyed_by_number(spark, data_dir):
     assert keys == built.select("invoice_no").distinct().count()
 
 
-def test_spread_only_widens_narrow_scans(spark, data_dir):
-    from tillroll.sources.tables import read_message_log, spread
-
-    narrow = read_message_log(spark, f"{data_dir}/sf0.01/invoice_messages.parquet")
-    assert narrow.rdd.getNumPartitions() < 8
-    assert spread(narrow, 8).rdd.getNumPartitions() == 8
-    wide = narrow.repartition(16)
-    assert spread(wide, 8) is wide
+def test_log_is_dealt_out_only_on_request(spark, data_dir):
+    from tillroll.sources.tables import read_message_log
+
+    path = f"{data_dir}/sf0.01/invoice_messages.parquet"
+    assert read_message_log(spark, path, 8).rdd.getNumPartitions() == 8
+    assert "Exchange" not in read_message_log(spark, path)._jdf.queryExecution().toString()

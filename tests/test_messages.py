@@ -163,3 +163,29 @@ def test_batch_and_stream_operators_agree_on_kpi_sums(spark, root):
     total = kpis.time_kpis(e).agg({"OPM": "sum"}).collect()[0][0]
     per_country = kpis.country_kpis(e).agg({"OPM": "sum"}).collect()[0][0]
     assert total == per_country
+
+
+def test_values_that_only_look_like_an_invoice(spark):
+    # Made-up message values, each with one fault.
+    import datetime as dt
+
+    from tillroll.operators import messages as msg
+    from tillroll.schema import RECORD
+
+    good = '{"invoice_no": 1, "timestamp": "2024-01-01 10:00:00", "items": [{"SKU": "A", "unit_price": 2.5, "quantity": 1}]}'
+    faults = {
+        "seconds": good.replace('"2024-01-01 10:00:00"', "1704103200000"),
+        "time only": good.replace("2024-01-01 10", "10"),
+        "year only": good.replace("2024-01-01 10:00:00", "2024"),
+        "quoted price": good.replace("2.5", '"2.5"'),
+        "text after": good + " xyz",
+        "two objects": good + good,
+        "single quotes": good.replace('"', "'"),
+    }
+    rows = [(None, v.encode(), k, 0, i, dt.datetime(2024, 1, 1), 0) for i, (k, v) in enumerate({"good": good, **faults}.items())]
+    records = spark.createDataFrame(rows, RECORD)
+    assert {r.topic for r in msg.quarantine_corrupt(records).collect()} == set(faults)
+    found = {r.topic: r for r in msg.decode_invoices(records, keep=("topic",)).collect()}
+    assert all(found[k].invoice_no is None for k in ("text after", "two objects", "single quotes"))
+    assert all(found[k].timestamp is None and found[k].invoice_no == 1 for k in ("seconds", "time only", "year only"))
+    assert found["quoted price"]["items"][0].unit_price is None and found["quoted price"]["items"][0].quantity == 1

@@ -51,11 +51,21 @@ def test_demand_forecast_is_a_weighted_average(spark, sf001):
 
 def test_anomalies_exceed_threshold(spark, sf001):
     rows = Mo.volume_anomalies(spark, sf001).collect()
+    assert rows
     for r in rows:
         assert r.n_hist >= 10
         assert abs(r.volume_z or 0) > 3 or abs(r.return_z or 0) > 3
 
 
+def test_anomaly_detects_returns_after_an_hour_without(spark):
+    # Made-up per-minute country KPIs: the same sales and no returns for an hour, then only returns.
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    minute = lambda i: base + dt.timedelta(minutes=i)
+    rows = [(minute(i), minute(i + 1), "UK", 1, 100.0, float(i == 60)) for i in range(61)]
+    k = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, country string, OPM bigint, total_sale_volume double, rate_of_return double")
+    assert [r.window_start for r in models.volume_anomalies(k).collect()] == [minute(60)]
+
+
 def test_anomaly_detects_a_spike(spark):
     # Made-up per-minute country KPIs: steady sales with one spike.
     base = dt.datetime(2024, 1, 1, 10, 0)

@@ -244,14 +244,13 @@ def test_upsert_stream_updates_open_windows_across_batches(spark, scratch):
     assert got == {("10:00", "UK"): 2, ("10:00", "FR"): 1, ("10:01", "UK"): 1}
 
 
-def test_kpi_streams_choose_their_state_partitions(spark, scratch):
+def test_kpi_streams_follow_the_session(spark, scratch):
     src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
     _add_file(spark, src, [_record("2024-01-01 10:00:00", 1, dt.datetime(2024, 1, 1, 10, 0, 5))])
     before = spark.conf.get("spark.sql.shuffle.partitions")
     jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    n = min(jobs.KPI_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    assert f'"spark.sql.shuffle.partitions":"{n}"' in open(f"{ck}/offsets/0").read()
+    assert f'"spark.sql.shuffle.partitions":"{before}"' in open(f"{ck}/offsets/0").read()
 
 
 def test_one_run_over_all_steps_filters_against_the_previous_watermark(spark, scratch):
@@ -317,3 +316,14 @@ def test_dedupe_state_survives_restarts(spark, scratch):
     assert jobs.run_in_stints(start, batches_per_stint=2) > 1
     ids = [r.invoice_no for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert sorted(ids) == list(range(100, 106))
+
+
+def test_backlog_is_worked_off_in_steps_of_bounded_size(spark, scratch):
+    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
+    for i in range(4):
+        _add_file(spark, src, [_record(f"2024-01-01 10:0{i}:00", i, dt.datetime(2024, 1, 1, 10, i, 5))])
+    q = jobs.start_time_kpis(stream_log_files(spark, src, bytes_per_trigger=1), out, ck, DRAIN)
+    q.awaitTermination()
+    steps = [p for p in q.recentProgress if p["numInputRows"]]
+    assert len(steps) == 4
+    assert spark.read.json(out).count() == 2

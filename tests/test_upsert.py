@@ -1,5 +1,11 @@
 """Keyed replacement into a day-partitioned KPI table."""
 
+import shutil
+from decimal import Decimal
+import pytest
+from tillroll.operators import upsert
+from tillroll.operators.enrich import enrich
+from tillroll.schema import ARCHIVE
 import datetime as dt
 import os
 from collections import Counter
@@ -28,3 +34,44 @@ def test_replace_rows_touches_only_named_keys_and_days(spark, scratch):
             {(d1, "UK", 1): 1, (d1, None, 20): 1, (d1, "DE", 5): 1, (d1 + m, "FR", 3): 1, (d2, "UK", 4): 1}
         )
     assert [f for f in os.listdir(f"{table}/day=2024-01-02") if f.endswith(".parquet")] == day2
+
+
+def _sales(spark, hour, number=1):
+    # A made-up order of 2.00 at the given hour.
+    row = (number, "UK", dt.datetime(2024, 1, 1, hour), "ORDER", [("A", "x", Decimal("2.00"), 1)])
+    return enrich(spark.createDataFrame([row], ARCHIVE))
+
+
+def test_interrupted_merge_is_finished_before_the_next(spark, scratch, monkeypatch):
+    table = f"{scratch}/kpis"
+    upsert.create_kpi_table(_sales(spark, 8), table)
+    swap = upsert._swap_in
+
+    def die(staged, path):
+        raise RuntimeError("stopped before the swap")
+
+    monkeypatch.setattr(upsert, "_swap_in", die)
+    with pytest.raises(RuntimeError):
+        upsert.merge_kpis(_sales(spark, 9), table, "a")
+    monkeypatch.setattr(upsert, "_swap_in", swap)
+    assert upsert.merge_kpis(_sales(spark, 10), table, "b")
+    assert not upsert.merge_kpis(_sales(spark, 9), table, "a")
+    assert sorted(r.window_start.hour for r in upsert.read_kpi_table(spark, table).collect()) == [8, 9, 10]
+
+
+def test_replace_survives_a_lost_day_folder(spark, scratch, monkeypatch):
+    table, keys = f"{scratch}/rows", ["window_start"]
+    rows = lambda *hours: spark.createDataFrame([(dt.datetime(2024, 1, 1, h), h) for h in hours], "window_start timestamp, n int")
+    upsert.replace_rows(rows(8, 9), table, keys, 0)
+    swap = upsert._swap_in
+
+    def die(staged, path):
+        shutil.rmtree(f"{path}/day=2024-01-01")  # as if the old day was gone and the new one not yet there
+        raise RuntimeError("stopped during the swap")
+
+    monkeypatch.setattr(upsert, "_swap_in", die)
+    with pytest.raises(RuntimeError):
+        upsert.replace_rows(rows(9), table, keys, 1)
+    monkeypatch.setattr(upsert, "_swap_in", swap)
+    upsert.replace_rows(rows(9), table, keys, 1)
+    assert sorted(r.n for r in spark.read.parquet(table).collect()) == [8, 9]

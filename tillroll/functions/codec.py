@@ -14,6 +14,12 @@ from tillroll.schema import invoice_schema
 CORRUPT = "_corrupt_record"
 """Name of the field that receives text Spark could not read whole."""
 
+TIME_FORM = r"^\s*\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?\s*\S*\s*$"
+"""A date and a time of day; numbers, bare times and bare years are no event times."""
+
+QUOTED_PRICE = r'("unit_price"\s*:\s*)"(?:[^"\\]|\\.)*"'
+"""A price given as text.  Quotes inside JSON texts are escaped, so only keys match."""
+
 
 def value_text(value: str | Column = "value") -> Column:
     """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD."""
@@ -26,8 +32,9 @@ def decode_full(text: Column, id_type: str = "long", fields: Sequence[str] | Non
 
     Permissive: a field that is missing, null or does not fit its type is
     NULL while the others stay, and ``_corrupt_record`` then holds the
-    text.  Text that is not one whole JSON object (truncated, empty, an
-    array) gives a NULL struct.  Spark's parser keeps the fields it read
+    text.  Event times must be date-time text and prices bare numbers.  Text
+    that is not exactly one JSON object (truncated, empty, an array, followed
+    by anything) gives a NULL struct.  Spark's parser keeps the fields it read
     before a truncation, so text it flags is parsed a second time, as a
     plain map, to tell a whole object with an ill-typed field from a broken
     document; only flagged rows pay for that second parse.
@@ -37,13 +44,23 @@ def decode_full(text: Column, id_type: str = "long", fields: Sequence[str] | Non
     Each kept field has the same value as in a full decode; the corrupt
     text then reflects only the kept fields.
     """
-    schema = invoice_schema(id_type)
-    kept = [f for f in schema.fields if fields is None or f.name in fields]
-    full = T.StructType(kept + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    whole = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    broken = parsed.getField(CORRUPT).isNotNull() & whole.isNull()
-    return F.when(broken, F.lit(None).cast(full)).otherwise(parsed)
+    kept = [f for f in invoice_schema(id_type).fields if fields is None or f.name in fields]
+    read = [T.StructField(f.name, T.StringType()) if f.name == "timestamp" else f for f in kept]
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    # within an outer object, text after the invoice is a syntax error; true is no price, so it stands for quoted ones
+    document = F.concat(F.lit('{"invoice":'), F.regexp_replace(text, F.lit(QUOTED_PRICE), F.lit("$1true")), F.lit("}"))
+    outer = T.StructType([T.StructField("invoice", T.StructType(read)), T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(document, outer, options | {"columnNameOfCorruptRecord": CORRUPT})
+    whole = F.from_json(document, T.MapType(T.StringType(), T.StringType()), options)
+    invoice, misfit = parsed["invoice"], parsed[CORRUPT].isNotNull()
+    values = {f.name: invoice[f.name] for f in kept}
+    if "timestamp" in values:
+        given = values["timestamp"]
+        values["timestamp"] = F.when(given.rlike(TIME_FORM), given.try_cast("timestamp"))
+        misfit = misfit | (given.isNotNull() & values["timestamp"].isNull())
+    found = F.struct(*(v.alias(k) for k, v in values.items()), F.when(misfit, text).alias(CORRUPT))
+    broken = invoice.isNull() | (parsed[CORRUPT].isNotNull() & whole.isNull())
+    return F.when(~broken, found)
 
 
 def decode_value(text: Column, id_type: str = "long", keep_corrupt: bool = False) -> Column:

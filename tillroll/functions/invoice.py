@@ -22,15 +22,15 @@ def total_cost(items: str | Column = "items", type_: str | Column = "type") -> C
     The exact sum over items of quantity x unit price, kept as
     ``decimal(28,4)``; it is negated unless the type is exactly ``ORDER`` (so
     returns, exchanges, other spellings and NULL types are negative).  Empty
-    items give 0; NULL items, a NULL item, quantity or price give NULL.
-    Quantities keep their sign, so a return with negative quantities ends up
+    items give 0; NULL items, a NULL item, quantity or price give NULL, and so
+    does a sum that the type cannot hold.  Quantities keep their sign, so a return with negative quantities ends up
     positive.
     """
     zero = F.lit(0).cast(INVOICE_COST)
     gross = F.aggregate(
         _col(items),
         zero,
-        lambda acc, it: (acc + it["quantity"] * it["unit_price"]).cast(INVOICE_COST),
+        lambda acc, it: (acc + it["quantity"] * it["unit_price"]).try_cast(INVOICE_COST),
     )
     return F.when(_col(type_).eqNullSafe("ORDER"), gross).otherwise(-gross)
 

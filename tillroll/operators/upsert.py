@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis
-from tillroll.session import has_match, path_exists, remove_own
+from tillroll.session import has_match, matches, path_exists, remove_own
 
 DAY = "day"
 
@@ -52,26 +52,31 @@ def replace_rows(rows: DataFrame, table: str, keys: Sequence[str], batch_id: int
     Rows of the touched days that ``rows`` does not mention are kept; other
     days are not read or written.  ``rows`` is evaluated once: it is written
     to a staging folder below the table and read back from there, so a
-    micro-batch's stateful plan never runs twice and a lost executor only
-    costs re-reading files.  Re-running with the same rows leaves the table
-    as it was.
+    micro-batch's stateful plan never runs twice.  Re-running with the same
+    rows leaves the table as it was.  If a call died while the new days were
+    swapped in, the next one with its ``batch_id`` swaps in the same staged
+    days instead of reading the damaged table.
     """
     spark = rows.sparkSession
     staging = f"{table}/_staging/batch={batch_id}"
-    _with_day(rows).write.mode("overwrite").parquet(f"{staging}/rows")
-    new = spark.read.parquet(f"{staging}/rows")
-    if not has_match(spark, f"{table}/{DAY}=*"):
-        _swap_in(new, table)
-    else:
-        current = spark.read.parquet(table)
-        touched = new.select(DAY).distinct()
-        old = current.join(touched, DAY, "left_semi")
-        kept = _without_keys(old, new, keys)
-        kept.unionByName(new).write.mode("overwrite").parquet(f"{staging}/merged")
+    if path_exists(spark, f"{staging}/merged/_SUCCESS") and not path_exists(spark, f"{staging}/applied"):
         _swap_in(spark.read.parquet(f"{staging}/merged"), table)
+        _mark(spark, batch_id, f"{staging}/applied")
+        return
+    _with_day(rows).write.mode("overwrite").parquet(f"{staging}/rows")
+    merged = new = spark.read.parquet(f"{staging}/rows")
+    if has_match(spark, f"{table}/{DAY}=*"):
+        old = spark.read.parquet(table).join(new.select(DAY).distinct(), DAY, "left_semi")
+        merged = _without_keys(old, new, keys).unionByName(new)
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    _swap_in(spark.read.parquet(f"{staging}/merged"), table)
     remove_own(spark, staging)
 
 
+def _mark(spark: SparkSession, batch_id: int | str, path: str) -> None:
+    spark.createDataFrame([(str(batch_id),)], "batch string").write.mode("overwrite").parquet(path)
+
+
 SUM_COLUMNS = ["orders", "returns", "net"]
 
 
@@ -86,25 +91,33 @@ def merge_kpis(enriched: DataFrame, table: str, batch_id: str, duration: str = k
     The new invoices' window sums are added to the stored sums of the
     windows they touch; other windows are left alone.  The merged rows of
     the touched days are staged under the batch id before they are swapped
-    in, and a marker is written after: a repeated call with an applied
-    batch id does nothing, and a call that was interrupted after staging
-    re-applies the same staged rows.  Returns whether anything was applied.
+    in, and a marker is written after.  A repeated call with an applied batch
+    id does nothing.  A merge that was interrupted after staging is finished
+    by the next call, whatever its batch id, before that adds its own rows.
+    Data is known only by its batch id: the same invoices under another id
+    are added again.  One merge at a time may run on a table.  Returns
+    whether the batch had still to be applied.
     """
     spark = enriched.sparkSession
-    applied = f"{table}/_applied/batch={batch_id}"
-    staged_path = f"{table}/_staging/batch={batch_id}"
-    if path_exists(spark, applied):
+    applied = lambda batch: f"{table}/_applied/batch={batch}"
+    staged = lambda batch: f"{table}/_staging/batch={batch}"
+    if path_exists(spark, applied(batch_id)):
         return False
-    if not path_exists(spark, f"{staged_path}/_SUCCESS"):
+
+    def finish(batch: str) -> None:
+        _swap_in(spark.read.parquet(staged(batch)), table)
+        _mark(spark, batch, applied(batch))
+
+    waiting = [p.split("/batch=")[-1].removesuffix("/_SUCCESS") for p in matches(spark, f"{staged('*')}/_SUCCESS")]
+    for batch in waiting:
+        if not path_exists(spark, applied(batch)):
+            finish(batch)
+    if str(batch_id) not in waiting:
         delta = _with_day(kpis.windowed(enriched, duration))
-        current = spark.read.parquet(table)
-        old = current.join(delta.select(DAY).distinct(), DAY, "left_semi")
-        merged = old.unionByName(delta).groupBy("window_start", "window_end", DAY).agg(
-            *[F.sum(c).alias(c) for c in SUM_COLUMNS]
-        )
-        merged.write.mode("overwrite").parquet(staged_path)
-    _swap_in(spark.read.parquet(staged_path), table)
-    spark.createDataFrame([(str(batch_id),)], "batch string").write.mode("overwrite").parquet(applied)
+        old = spark.read.parquet(table).join(delta.select(DAY).distinct(), DAY, "left_semi")
+        merged = old.unionByName(delta).groupBy("window_start", "window_end", DAY).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+        merged.write.mode("overwrite").parquet(staged(batch_id))
+        finish(str(batch_id))
     return True
 
 

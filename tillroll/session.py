@@ -62,8 +62,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern, on any Hadoop-compatible file system."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any Hadoop-compatible file system."""
     fs, p = _fs_path(spark, pattern)
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+    return sorted(str(f.getPath()) for f in fs.globStatus(p) or ())
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    return bool(matches(spark, pattern))

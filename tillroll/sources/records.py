@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import RECORD
 
+BYTES_PER_TRIGGER = 64 << 30
+"""Bytes of landed files that a micro-batch takes by default; size it to the cluster."""
+
 
 def kafka_options(
     servers: str,
@@ -59,16 +62,21 @@ def stream_log_files(
     fmt: str = "parquet",
     files_per_trigger: int | None = None,
     glob: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Raw records landed as files in ``folder``, read as a stream.
 
     The record schema is declared, never inferred.  Files are taken oldest
-    first; ``files_per_trigger`` bounds each micro-batch and ``glob`` selects
-    file names within the folder.
+    first.  A micro-batch ends with the file that reaches ``bytes_per_trigger``,
+    or after ``files_per_trigger`` files if that is given, so that a backlog
+    is worked off in steps whose closed windows leave the state.  ``glob``
+    selects file names within the folder.
     """
     reader = spark.readStream.format(fmt).schema(RECORD).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder)

@@ -27,20 +27,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE).parquet(path)
 
 
-def read_message_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed copy of the message log as a batch of raw records."""
-    return spark.read.schema(RECORD).parquet(path)
+def read_message_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Read a landed copy of the message log as a batch of raw records.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan at least the cluster's parallelism, without shuffling large scans.
-
-    A table stored as a few large row groups is read by as many tasks; the
-    JSON parse that follows is CPU-bound, so such a scan is spread round-robin
-    over ``min_partitions`` (default: the default parallelism).  A scan that
-    already has enough splits, as any large table does, is left alone.
+    ``partitions`` deals the records into so many tasks.  It shuffles every
+    message, which pays only for a small log stored in fewer pieces than the
+    cluster has cores.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    records = spark.read.schema(RECORD).parquet(path)
+    return records.repartition(partitions) if partitions else records

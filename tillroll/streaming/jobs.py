@@ -31,15 +31,6 @@ SUMMARY_TRIGGER = {"processingTime": "1 minute"}
 
 WATERMARK = "1 minute"
 
-KPI_STATE_PARTITIONS = 16
-"""State partitions of KPI streams (at most the default parallelism).
-
-KPI state is a few sums per open window (and country), fed by partial
-aggregates, so it stays small however large the input; a fixed, small
-count avoids hundreds of near-empty state stores per micro-batch.
-"""
-
-
 @contextmanager
 def _shuffle_partitions(spark, n: int | None) -> Iterator[None]:
     """Set the shuffle partition count while a query starts.
@@ -51,7 +42,6 @@ def _shuffle_partitions(spark, n: int | None) -> Iterator[None]:
     if n is None:
         yield
         return
-    n = min(n, spark.sparkContext.defaultParallelism)
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(n))
@@ -99,9 +89,13 @@ def start_json_sink(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
-    state_partitions: int | None = KPI_STATE_PARTITIONS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append rows as JSON files; the sink's commit log lists only committed files."""
+    """Append rows as JSON files; the sink's commit log lists only committed files.
+
+    A stateful query keeps the session's shuffle partition count in its
+    checkpoint for good; ``state_partitions`` gives it another one.
+    """
     w = (
         frame.writeStream.format("json")
         .outputMode("append")
@@ -249,7 +243,7 @@ def start_top_skus(
     checkpoint: str,
     k: int = 10,
     trigger: dict | None = None,
-    state_partitions: int | None = KPI_STATE_PARTITIONS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Rank the ``k`` products with most units in each closed hour.
 
@@ -281,7 +275,7 @@ def start_country_kpis_upsert(records: DataFrame, table: str, checkpoint: str, t
         replace_rows(batch, table, ["window_start", "country"], batch_id)
 
     w = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _start(w, trigger, "country_kpis_upsert", KPI_STATE_PARTITIONS, records.sparkSession)
+    return _start(w, trigger, "country_kpis_upsert")
 
 
 def start_invoice_stream_job(
@@ -311,21 +305,25 @@ def start_invoice_stream_job(
     }
 
 
-def request_stop(query: StreamingQuery, timeout_s: float = 600.0, poll_s: float = 0.2) -> None:
+def request_stop(query: StreamingQuery, timeout_s: float | None = None, poll_s: float = 0.2) -> None:
     """Stop a query between micro-batches.
 
     Waits until no trigger is running, then stops, so the last batch is
     committed whole and a restart resumes from its offsets and state.  If
     a trigger starts in between, Spark interrupts it and a restart re-runs
-    that batch from its logged offsets, so results stay exactly-once.
+    that batch from its logged offsets, so results stay exactly-once.  Waits
+    as long as the batch takes; with ``timeout_s`` it raises ``TimeoutError``
+    after so many seconds and leaves the query running.
     """
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    while query.isActive and query.status.get("isTriggerActive"):
+        if deadline is not None and time.monotonic() > deadline:
+            raise TimeoutError(f"a micro-batch still runs after {timeout_s} seconds")
         time.sleep(poll_s)
     query.stop()
 
 
-def run_in_stints(start: Callable[[], StreamingQuery], batches_per_stint: int = 2, max_stints: int = 10_000) -> int:
+def run_in_stints(start: Callable[[], StreamingQuery], batches_per_stint: int = 2) -> int:
     """Run a query in stints: stop it between micro-batches, restart it, until it drains.
 
     ``start`` must start the query on the same checkpoint each time (with an
@@ -336,7 +334,7 @@ def run_in_stints(start: Callable[[], StreamingQuery], batches_per_stint: int =
     """
     stints = 0
     last_batch = -1
-    while stints < max_stints:
+    while True:
         q = start()
         stints += 1
         target = last_batch + batches_per_stint
