@@ -88,8 +88,12 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return grouped.select("key", "payload", best_path(F.col("edges"), scores).alias("ids"))
 
 
+#: Fewer documents than other operators take, as their pieces are held next to their words.
+PIECE_BATCH_DOCS = BATCH_DOCS // 2
+
+
 def encode_pieces(
-    docs: DataFrame, model_file: str, text_col: str = "text", carry: list[str] | None = None, batch_docs: int = BATCH_DOCS
+    docs: DataFrame, model_file: str, text_col: str = "text", carry: list[str] | None = None, batch_docs: int = PIECE_BATCH_DOCS
 ) -> DataFrame:
     """The columns ``carry`` of ``docs`` and ``ids``, the piece ids of each whole text.
 
