@@ -32,9 +32,9 @@ _W, _X = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: digits and other characters, but for apostrophes, which may begin a contraction.
 STRETCHES = re.compile(rf"{_W}*(?:[^\W_]+|(?:[^\w\s']|[_\x1c-\x1f])++(?!')|{_X}+)|{_W}+")
 
-#: Stretches of one word are encoded many at a time, joined by line ends, which stay tokens of their own.
-WORD = re.compile(r" ?[^\W_]+")
-JOINED = 1_000
+#: The tokenizer's own alphabet: printable Latin-1 characters stand for their bytes, characters from 256 on for the rest.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+ALPHABET = {b: b for b in PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
 
 
 class Encoder:
@@ -47,23 +47,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        (self.line_end,) = self.ids("\n")
+        self.model = self.tokenizer.model
 
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def ids(self, stretch: str) -> list[int]:
+        """Token ids of one stretch; a single word needs none of the tokenizer's cutting."""
+        if stretch.removeprefix(" ").isalpha():
+            return [t.id for t in self.model.tokenize(stretch.encode().decode("latin-1").translate(ALPHABET))]
+        return self.tokenizer.encode(stretch, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [STRETCHES.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = {s for stretches in cut for s in stretches if s not in self.known}
-        words = [s for s in new if WORD.fullmatch(s)]
-        for i in range(0, len(words), JOINED):
-            part = words[i : i + JOINED]
-            ids = np.array(self.ids("\n".join(part)), "<u4")
-            ends = np.flatnonzero(ids == self.line_end).tolist()
-            self.known |= {w: ids[a:b].tobytes() for w, a, b in zip(part, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True)}
-        self.known |= {s: np.array(self.ids(s), "<u4").tobytes() for s in new if s not in self.known}
+        for stretch in {s for stretches in cut for s in stretches if s not in self.known}:
+            self.known[stretch] = np.array(self.ids(stretch), "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
 
 
