@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,58 +16,74 @@ from tillroll.llm.pieces import SPACE, Vocabulary, read_vocabulary, units
 from tillroll.llm.texts import quoted
 
 
-#: An edge is one number: its end, then 31 less its length, then its id, so that numbers sort by end and start.
-END, LENGTH, LONGEST = 1 << 26, 1 << 21, 31
+#: An edge is one number: its end, its length and its id, so that numbers sort by end and then length.
+END, LENGTH, LONGEST = 1 << 26, 1 << 20, 63
 
 
-def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    rows = [(piece, i) for piece, (i, _) in vocabulary.scores.items()]
-    return spark.createDataFrame(rows, "known string, id int").withColumn("hash", F.xxhash64("known"))
+#: A piece is left out only if a split of it scores better by more than rounding could.
+ROUNDING = 1e-6
+
+
+def useful_pieces(vocabulary: Vocabulary) -> dict[str, int]:
+    """Ids of the pieces that can lie on a best path: those that no split into other pieces beats."""
+    scores = {piece: score for piece, (_, score) in vocabulary.scores.items()}
+
+    def best_split(piece: str) -> float:
+        best = [0.0]
+        for end in range(1, len(piece) + 1):
+            parts = ((start, piece[start:end]) for start in range(end) if end - start < len(piece))
+            best.append(max((best[start] + scores[part] for start, part in parts if part in scores), default=-math.inf))
+        return best[-1]
+
+    return {piece: i for piece, (i, score) in vocabulary.scores.items() if score > best_split(piece) - ROUNDING}
+
+
+def piece_table(spark: SparkSession, pieces: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(pieces.items()), "known string, id int").withColumn("hash", F.xxhash64("known"))
 
 
 def best_path(edges: Column, scores: Column) -> Column:
     """Ids along the best path through the edges of one word; ``scores`` lists the scores by id.
 
-    Edges are met by end and then start, so that all paths to an edge's start
-    are known by then.  The fold keeps the best edge into each position; only
-    a higher score replaces one, so that the earliest start wins a tie.  A
-    second fold walks back from the end.
+    Edges are met by end and then length, so that all paths to an edge's start
+    are known by then.  The fold keeps the best score into each position, and
+    no more, as Spark copies that state at every step.  A second fold walks
+    back from the end over the edges that gave those scores.  Of equal paths
+    that with the longest last edge wins.
     """
-    node = lambda score, edge: F.struct(score.alias("score"), edge.alias("edge"))
-    begin = F.struct(F.array().cast("array<struct<score: double, edge: bigint>>").alias("best"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("edge"))
-    end = lambda e: F.shiftright(e, 26).cast("int")
-    start = lambda e: end(e) - LONGEST + F.shiftright(e, 21).bitwiseAND(LONGEST).cast("int")
-    piece = lambda e: e.bitwiseAND(LENGTH - 1).cast("int")
+    end = lambda e: F.shiftright(e, 26)
+    start = lambda e: end(e) - F.shiftright(e, 20).bitwiseAND(LONGEST)
+    piece = lambda e: e.bitwiseAND(LENGTH - 1)
+    through = lambda best, e: scores[piece(e)] + best[start(e)]
 
-    def step(s: Column, e: Column) -> Column:
-        moved = end(e) > end(s["edge"])
-        score = F.get(scores, piece(e)) + F.when(start(e) == end(s["edge"]), s["score"]).otherwise(F.get(s["best"], start(e))["score"])
-        grown = F.struct(F.concat(s["best"], F.array(node(s["score"], s["edge"]))).alias("best"), score.alias("score"), e.alias("edge"))
-        better = F.struct(s["best"].alias("best"), score.alias("score"), e.alias("edge"))
-        return F.when(moved, grown).when(score > s["score"], better).otherwise(s)
+    def step(best: Column, e: Column) -> Column:
+        better = F.array_append(F.slice(best, 1, F.size(best) - 1), through(best, e))
+        return F.when(end(e) == F.size(best), F.array_append(best, through(best, e))).when(through(best, e) > best[end(e)], better).otherwise(best)
 
-    def walk(s: Column) -> Column:
-        def back(p: Column, i: Column) -> Column:
-            edge = F.get(s["best"], i)["edge"]
-            return F.when(i == p["at"], F.struct(start(edge).alias("at"), F.concat(p["ids"], F.array(piece(edge))).alias("ids"))).otherwise(p)
+    def walk(best: Column) -> Column:
+        def back(path: Column, e: Column) -> Column:
+            met = (end(e) == start(path[F.size(path) - 1])) & (through(best, e) == best[end(e)])
+            return F.when(met, F.array_append(path, e)).otherwise(path)
 
-        last = F.struct(start(s["edge"]).alias("at"), F.array(piece(s["edge"])).alias("ids"))
-        positions = F.when(start(s["edge"]) > 0, F.sequence(start(s["edge"]), F.lit(1), F.lit(-1))).otherwise(F.array().cast("array<int>"))
-        return F.aggregate(positions, last, back, lambda p: F.reverse(p["ids"]))
+        goal = F.array((F.size(best) - 1).cast("bigint") * END)
+        ids = lambda path: F.transform(F.reverse(F.slice(path, 2, F.size(path))), lambda e: piece(e).cast("int"))
+        return F.aggregate(F.sort_array(edges, asc=False), goal, back, ids)
 
-    return F.aggregate(F.sort_array(edges), begin, step, walk)
+    return F.aggregate(F.sort_array(edges), F.array(F.lit(0.0)), step, walk)
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(key, word, payload) to (key, payload, ids), for distinct keys.
 
     Every substring of at most the longest piece's length is looked up in the
-    piece table, which the vocabulary bounds and which is therefore broadcast.
+    table of useful pieces, which the vocabulary bounds and which is therefore
+    broadcast.
     A character that is no piece gets an edge of its own, with the id after
     the last.
     """
+    useful = useful_pieces(vocabulary)
     unknown = max(i for i, _ in vocabulary.scores.values()) + 1
-    if vocabulary.longest >= LONGEST or unknown >= LENGTH:
+    if vocabulary.longest > LONGEST or unknown >= LENGTH:
         raise ValueError("the vocabulary has too many or too long pieces")
     by_id = dict(vocabulary.scores.values()) | {unknown: vocabulary.unknown_score}
     scores = F.split(F.lit(",".join(repr(by_id.get(i, 0.0)) for i in range(unknown + 1))), ",").cast("array<double>")
@@ -74,15 +91,15 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "key",
         F.when(F.col("start") == 0, F.col("payload")).alias("payload"),
         "start",
-        F.substring("word", F.col("start") + 1, F.lit(vocabulary.longest)).alias("ahead"),
+        F.substring("word", F.col("start") + 1, F.lit(max(map(len, useful)))).alias("ahead"),
     )
     tried = starts.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("size")).select(
         "key", F.when(F.col("size") == 1, F.col("payload")).alias("payload"), "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece")
     )
-    pieces = F.broadcast(piece_table(words.sparkSession, vocabulary))
+    pieces = F.broadcast(piece_table(words.sparkSession, useful))
     joined = tried.withColumn("hash", F.xxhash64("piece")).join(pieces, "hash", "left")  # numbers are looked up faster than texts
     found = F.when(F.col("piece") == F.col("known"), F.col("id"))
-    edge = (F.col("start") + F.col("size")).cast("long") * END + (LONGEST - F.col("size")) * LENGTH + F.coalesce(found, F.lit(unknown))
+    edge = (F.col("start") + F.col("size")).cast("long") * END + F.col("size") * LENGTH + F.coalesce(found, F.lit(unknown))
     edges = joined.where(found.isNotNull() | (F.col("size") == 1)).select("key", "payload", edge.alias("edge"))
     grouped = edges.groupBy("key").agg(F.first("payload", ignorenulls=True).alias("payload"), F.collect_list("edge").alias("edges"))
     return grouped.select("key", "payload", best_path(F.col("edges"), scores).alias("ids"))
