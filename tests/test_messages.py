@@ -189,3 +189,12 @@ def test_values_that_only_look_like_an_invoice(spark):
     assert all(found[k].invoice_no is None for k in ("text after", "two objects", "single quotes"))
     assert all(found[k].timestamp is None and found[k].invoice_no == 1 for k in ("seconds", "time only", "year only"))
     assert found["quoted price"]["items"][0].unit_price is None and found["quoted price"]["items"][0].quantity == 1
+
+
+def test_quarantine_and_clean_folders_share_out_the_log(spark, sf001, scratch):
+    bad = plans.quarantine_corrupt_messages(spark, sf001, f"{scratch}/bad", f"{scratch}/good")
+    position = ("topic", "partition", "offset")
+    landed = spark.read.parquet(f"{scratch}/good").select(*position).union(spark.read.parquet(f"{scratch}/bad").select(*position))
+    log = spark.read.parquet(f"{sf001}/invoice_messages.parquet").select(*position)
+    assert Counter(landed.collect()) == Counter(log.collect())
+    assert Counter(bad.collect()) == Counter(msg.quarantine_corrupt(spark.read.parquet(f"{sf001}/invoice_messages.parquet")).collect())

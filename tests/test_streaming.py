@@ -5,9 +5,11 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import norm
+from tillroll import live
 from tillroll.operators import enrich as en
 from tillroll.operators import kpis
 from tillroll.operators import messages as msg
@@ -184,30 +186,32 @@ def test_whole_job_writes_three_outputs(spark, log):
     assert got["country_kpis"] == streams.stream_country_kpis(spark, log).count()
 
 
-def test_late_replay_matches_a_real_stream(spark, scratch):
-    # Made-up log: two arrival batches, the second holding a record for a window
-    # the first batch's watermark already closed.
-    from tillroll.operators import lateness
-
+def test_late_records_and_their_windows_are_reported(spark, scratch):
+    # Made-up log: each record is a segment; invoice 3 comes after its window was closed.
     rows = [
-        _record("2024-01-01 10:00:10", 1, dt.datetime(2024, 1, 1, 12, 0, 0)),
-        _record("2024-01-01 10:05:00", 2, dt.datetime(2024, 1, 1, 12, 1, 0)),
-        _record("2024-01-01 10:00:40", 3, dt.datetime(2024, 1, 1, 12, 11, 0)),
-        _record("2024-01-01 10:04:30", 4, dt.datetime(2024, 1, 1, 12, 12, 0)),
+        _record("2024-01-01 10:00:10", 1, dt.datetime(2024, 1, 1, 10, 0, 11)),
+        _record("2024-01-01 10:05:00", 2, dt.datetime(2024, 1, 1, 10, 5, 1)),
+        _record("2024-01-01 10:07:00", 6, dt.datetime(2024, 1, 1, 10, 7, 1)),
+        _record("2024-01-01 10:00:40", 3, dt.datetime(2024, 1, 1, 10, 11, 0)),
+        _record("2024-01-01 10:14:30", 4, dt.datetime(2024, 1, 1, 10, 14, 31)),
+        _record("2024-01-01 10:20:30", 5, dt.datetime(2024, 1, 1, 10, 20, 31)),
     ]
-    recs = spark.createDataFrame(rows, RECORD)
-    dropped = lateness.dropped_late_records(recs, trigger_minutes=10).collect()
-    assert [r.invoice_no for r in dropped] == [3]
-    assert dropped[0].watermark == dt.datetime(2024, 1, 1, 10, 4, 0)
-    losses = lateness.windows_missing_late_records(lateness.dropped_late_records(recs, trigger_minutes=10)).collect()
-    assert [(r.window_start.strftime("%H:%M"), r.dropped_orders) for r in losses] == [("10:00", 1)]
-    # the same two batches through the stream drop the same record
-    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
-    _add_file(spark, src, rows[:2])
-    jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
-    _add_file(spark, src, rows[2:])
-    jobs.start_time_kpis(stream_log_files(spark, src), out, ck, DRAIN).awaitTermination()
-    assert _kpis(spark, out)["10:00"] == 1
+    spark.createDataFrame(rows, RECORD).coalesce(1).write.parquet(f"{scratch}/tables/invoice_messages.parquet")
+    lost = streams.late_window_losses(spark, f"{scratch}/tables").collect()
+    assert [(r.window_start, r.missed_orders, r.missed_volume) for r in lost] == [(dt.datetime(2024, 1, 1, 10, 0), 1, 2.5)]
+    assert [r.invoice_no for r in streams.stream_late_data(spark, f"{scratch}/tables").collect()] == [3]
+
+
+def test_live_job_writes_all_outputs_and_reports_failure(spark, scratch):
+    rows = [_record(f"2024-01-01 10:0{i}:00", i, dt.datetime(2024, 1, 1, 10, i, 1)) for i in range(5)]
+    _add_file(spark, f"{scratch}/log", rows)
+    records = stream_log_files(spark, f"{scratch}/log")
+    live.run(records, f"{scratch}/out", f"{scratch}/checkpoints", f"{scratch}/summaries", DRAIN)
+    assert spark.read.parquet(f"{scratch}/summaries").count() == 5
+    assert set(_kpis(spark, f"{scratch}/out/time_kpi").values()) == {1}
+    broken = records.withColumn("value", F.raise_error(F.lit("made-up failure")).cast("binary"))
+    with pytest.raises(StreamingQueryException):
+        live.run(broken, f"{scratch}/out2", f"{scratch}/checkpoints2", f"{scratch}/summaries2", DRAIN)
 
 
 def test_console_summary_sink_runs(spark, scratch):

@@ -1,66 +1,36 @@
-"""Which late records a watermarked KPI stream drops, and the windows they miss."""
+"""Late records that a watermarked KPI stream dropped, and the windows they miss."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.enrich import enrich
-from tillroll.operators.messages import decode_invoices
+from tillroll.operators.messages import late_records
 
+KPIS = ("OPM", "total_sale_volume", "average_transaction_size", "rate_of_return")
 
-def dropped_late_records(
-    records: DataFrame, trigger_minutes: int = 10, watermark_minutes: int = 1, window_minutes: int = 1
-) -> DataFrame:
-    """Replay the log's arrival order against a watermarked window aggregation.
 
-    Records are grouped into the micro-batches a ``trigger_minutes``
-    processing-time trigger would form on arrival time.  A live stream runs
-    a no-data batch after each batch that moves the watermark (Spark's
-    default), so a batch's late rows are judged against the latest event
-    time of all earlier batches minus the delay; a record whose window has
-    ended by then is dropped by the stream.  One row per dropped record, with the watermark it missed and
-    the window it would have changed, plus that record's cost.
+def windows_missing_records(streamed: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Windows that the stream closed with other KPIs than a recomputation over every record gives.
 
-    The running maximum is taken over one row per batch, so its single
-    ordered window holds (log span / trigger) rows, never raw records.
+    Windows later than the last one written are still open and not compared.
+    One row per window: the orders and the net sales that the stream missed.
     """
-    micros = trigger_minutes * 60_000_000
-    d = enrich(decode_invoices(records, keep=("partition", "offset", "timestamp"))).where(
-        F.col("timestamp").isNotNull()
-    )
-    d = d.withColumn("batch", F.floor(F.unix_micros("record_timestamp") / F.lit(micros)))
-    per_batch = d.groupBy("batch").agg(F.max("timestamp").alias("latest"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch", (F.max("latest").over(earlier) - F.make_interval(mins=F.lit(watermark_minutes))).alias("watermark")
-    )
-    win = F.window("timestamp", f"{window_minutes} minutes")
-    return (
-        d.join(marks, "batch")
-        .withColumn("w", win)
-        .where(F.col("w.end") <= F.col("watermark"))
-        .select(
-            "partition",
-            "offset",
-            "invoice_no",
-            F.col("timestamp").alias("event_time"),
-            F.col("record_timestamp").alias("arrival"),
-            "watermark",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "total_cost",
-            "is_order",
-            "is_return",
-        )
+    closed = recomputed.where(F.col("window_end") <= streamed.select(F.max("window_end")).scalar())
+    pairs = closed.alias("all").join(streamed.alias("seen"), "window_start", "left")
+    equal = F.lit(True)
+    for kpi in KPIS:
+        equal = equal & F.col(f"all.{kpi}").eqNullSafe(F.col(f"seen.{kpi}"))
+    missed = lambda kpi: F.coalesce(F.col(f"all.{kpi}"), F.lit(0)) - F.coalesce(F.col(f"seen.{kpi}"), F.lit(0))
+    return pairs.where(~equal).select(
+        "window_start",
+        F.col("all.window_end").alias("window_end"),
+        missed("OPM").alias("missed_orders"),
+        missed("total_sale_volume").alias("missed_volume"),
     )
 
 
-def windows_missing_late_records(dropped: DataFrame) -> DataFrame:
-    """Per window: how many records, orders, returns and how much money the stream missed."""
-    return dropped.groupBy("window_start", "window_end").agg(
-        F.count("*").alias("dropped_records"),
-        F.sum("is_order").alias("dropped_orders"),
-        F.sum("is_return").alias("dropped_returns"),
-        F.sum("total_cost").cast("double").alias("dropped_volume"),
-    )
+def late_records_of(records: DataFrame, windows: DataFrame) -> DataFrame:
+    """Records of the given one-minute windows that arrived over a minute after their event time."""
+    late = late_records(records).withColumn("window_start", F.date_trunc("minute", "event_time"))
+    return late.join(windows.select("window_start", "window_end"), "window_start")

@@ -59,7 +59,7 @@ def with_corrupt_flag(records: DataFrame, id_type: str = "long", keep: tuple[str
     """
     d = decode_records(records, id_type, keep)
     unreadable = F.col("_unreadable") | F.col(CORRUPT).isNotNull()
-    return d.withColumn("corrupt", (F.length("raw") > 0) & unreadable)
+    return d.withColumn("corrupt", F.coalesce((F.length("raw") > 0) & unreadable, F.lit(False)))
 
 
 def quarantine_corrupt(records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tillroll.operators import kpis
 from tillroll.operators import messages as msg
 from tillroll.operators import sketches
 from tillroll.plans.tables import messages
+from tillroll.session import run_dir
 
 
 def enriched_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -47,9 +48,20 @@ def decode_invoices_string_ids(spark: SparkSession, root: str) -> DataFrame:
     return msg.decode_invoices(messages(spark, root), id_type="string")
 
 
-def quarantine_corrupt_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose value cannot be read whole as an invoice."""
-    return msg.quarantine_corrupt(messages(spark, root))
+def quarantine_corrupt_messages(
+    spark: SparkSession, root: str, quarantine: str | None = None, clean: str | None = None
+) -> DataFrame:
+    """Records whose value cannot be read whole as an invoice, as written to their own folder.
+
+    They go to the folder ``quarantine`` and all others, decoded, to
+    ``clean``; by default both are new folders below the shared one.
+    """
+    run = run_dir(spark, "quarantine_corrupt_messages")
+    quarantine, clean = quarantine or f"{run}/quarantine", clean or f"{run}/clean"
+    good, bad = msg.split_corrupt(messages(spark, root))
+    bad.write.parquet(quarantine)
+    good.write.parquet(clean)
+    return spark.read.schema(bad.schema).parquet(quarantine)
 
 
 def duplicate_invoice_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -10,19 +10,22 @@ folder of the cluster.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import invoices as inv
 from tillroll.operators import lateness
 from tillroll.operators import upsert
 from tillroll.operators.enrich import enrich
 from tillroll.operators.messages import decode_invoices
+from tillroll.plans.messages import messages_time_kpis
 from tillroll.plans.tables import MESSAGES, archive, lines, messages
 from tillroll.schema import COUNTRY_KPIS, RECORD, TIME_KPIS
 from tillroll.session import is_folder, run_dir, use_utc
-from tillroll.sources.records import stream_log_files, write_records
+from tillroll.sources.records import stream_log_files, write_arrival_log, write_records
 from tillroll.sources.tables import table_path
 from tillroll.streaming import jobs
 
@@ -148,14 +151,39 @@ def invoice_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("output").agg(F.count("*").alias("rows"))
 
 
-def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
-    """Records the ten-minute KPI stream would drop as late, with the windows they miss."""
-    return lateness.dropped_late_records(messages(spark, root))
+def _arrival_stream(spark: SparkSession, root: str, run: str, batches: int) -> Callable[[], StreamingQuery]:
+    """Land the log in order of arrival and return what starts the global KPI stream over it."""
+    segments = write_arrival_log(messages(spark, root), f"{run}/log")
+
+    def start() -> StreamingQuery:
+        records = stream_log_files(spark, f"{run}/log", files_per_trigger=-(-segments // batches))
+        return jobs.start_time_kpis(records, f"{run}/out", f"{run}/checkpoint", DRAIN)
+
+    return start
+
+
+def stream_resume(spark: SparkSession, root: str, batches: int = 16) -> DataFrame:
+    """Global KPI windows of a stream that is stopped and restarted after every other micro-batch.
 
+    ``batches`` is the number of micro-batches that the log is worked off in,
+    or a few less; raise it with the size of the log.
+    """
+    run = run_dir(spark, "stream_resume")
+    jobs.run_in_stints(_arrival_stream(spark, root, run, batches), batches_per_stint=2)
+    return spark.read.schema(TIME_KPIS).json(f"{run}/out")
+
+
+def late_window_losses(spark: SparkSession, root: str, batches: int = 16) -> DataFrame:
+    """Per window: orders and net sales that the KPI stream missed because their records came late."""
+    run = run_dir(spark, "late_window_losses")
+    _drain(_arrival_stream(spark, root, run, batches)())
+    streamed = spark.read.schema(TIME_KPIS).json(f"{run}/out")
+    return lateness.windows_missing_records(streamed, messages_time_kpis(spark, root))
 
-def late_window_losses(spark: SparkSession, root: str) -> DataFrame:
-    """Per window: records, orders, returns and money the ten-minute KPI stream drops as late."""
-    return lateness.windows_missing_late_records(lateness.dropped_late_records(messages(spark, root)))
+
+def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
+    """Late records of the windows that the KPI stream closed without all of their records."""
+    return lateness.late_records_of(messages(spark, root), late_window_losses(spark, root))
 
 
 def publish_invoices(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the data files of a folder modification times a second apart, in order of their names.
+
+    File streams take files by that time.  HDFS and local disks can set it;
+    object stores may not.
+    """
+    fs, _ = _fs_path(spark, folder)
+    files = sorted(matches(spark, f"{folder}/part-*"))
+    latest = int(time.time())
+    for age, path in enumerate(reversed(files)):
+        fs.setTimes(_fs_path(spark, path)[1], (latest - age) * 1000, -1)
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, on any Hadoop-compatible file system."""
     fs, p = _fs_path(spark, pattern)

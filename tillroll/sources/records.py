@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import RECORD
+from tillroll.session import date_in_name_order
 
 BYTES_PER_TRIGGER = 64 << 30
 """Bytes of landed files that a micro-batch takes by default; size it to the cluster."""
@@ -82,6 +83,20 @@ def stream_log_files(
     return reader.load(folder)
 
 
+def write_arrival_log(records: DataFrame, folder: str, segments: int | None = None) -> int:
+    """Land raw records as files that a file stream takes in order of arrival; returns their number at most.
+
+    ``segments`` is the number of files, each written by its own task; by
+    default the session's number of shuffle partitions.
+    """
+    spark = records.sparkSession
+    segments = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ("timestamp", "partition", "offset")
+    records.repartitionByRange(segments, *order).sortWithinPartitions(*order).write.parquet(folder)
+    date_in_name_order(spark, folder)
+    return segments
+
+
 def write_records(records: DataFrame, path: str | None = None, servers: str | None = None, topic: str | None = None) -> None:
     """Publish keyed records (``key``, ``value`` binary) to a Kafka topic or a folder.
 

@@ -11,7 +11,7 @@ window and bound that state with an event-time watermark.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
@@ -305,6 +305,17 @@ def start_invoice_stream_job(
     }
 
 
+def wait_for_all(queries: Iterable[StreamingQuery], poll_s: float = 1.0) -> None:
+    """Wait until every query has ended; if one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [q for q in running if not q.awaitTermination(poll_s)]
+    finally:
+        for q in running:
+            q.stop()
+
+
 def request_stop(query: StreamingQuery, timeout_s: float | None = None, poll_s: float = 0.2) -> None:
     """Stop a query between micro-batches.
 
