@@ -1,6 +1,6 @@
 """Run the live invoice stream: read a Kafka topic, write summaries and KPI files, and wait.
 
-    spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 tillroll/live.py \\
+    PYTHONPATH=. spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 tillroll/live.py \\
         --servers broker:9092 --topic invoices --output /data/kpi --checkpoints /data/checkpoints/kpi
 """
 

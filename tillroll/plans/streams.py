@@ -162,7 +162,7 @@ def _arrival_stream(spark: SparkSession, root: str, run: str, batches: int) -> C
     return start
 
 
-def stream_resume(spark: SparkSession, root: str, batches: int = 16) -> DataFrame:
+def stream_resume(spark: SparkSession, root: str, batches: int = 8) -> DataFrame:
     """Global KPI windows of a stream that is stopped and restarted after every other micro-batch.
 
     ``batches`` is the number of micro-batches that the log is worked off in,
@@ -173,7 +173,7 @@ def stream_resume(spark: SparkSession, root: str, batches: int = 16) -> DataFram
     return spark.read.schema(TIME_KPIS).json(f"{run}/out")
 
 
-def late_window_losses(spark: SparkSession, root: str, batches: int = 16) -> DataFrame:
+def late_window_losses(spark: SparkSession, root: str, batches: int = 8) -> DataFrame:
     """Per window: orders and net sales that the KPI stream missed because their records came late."""
     run = run_dir(spark, "late_window_losses")
     _drain(_arrival_stream(spark, root, run, batches)())
