@@ -2,15 +2,27 @@
 
 import pytest
 
+from tillroll.operators.messages import split_corrupt
 from tillroll.plans import archive as A
 from tillroll.plans import lines as L
 from tillroll.plans import messages as M
 from tillroll.plans import models as Mo
+from tillroll.plans.tables import messages
+
+
+def corrupt_records(spark, root):
+    """What the quarantine job writes; the job itself returns the written folder."""
+    return split_corrupt(messages(spark, root))[1]
+
+
+def clean_records(spark, root):
+    return split_corrupt(messages(spark, root))[0]
+
 
 BATCH = [
     A.time_kpis, A.country_kpis, A.sliding_window_kpis, A.enrich_invoices, A.encode_invoices,
     A.invoice_value_quantiles, M.messages_time_kpis, M.messages_country_kpis, M.decode_invoices,
-    M.quarantine_corrupt_messages, M.duplicate_invoice_messages, M.dedupe_invoice_messages, M.late_messages,
+    corrupt_records, clean_records, M.duplicate_invoice_messages, M.dedupe_invoice_messages, M.late_messages,
     M.approx_distinct_skus_per_minute, M.sample_invoices_by_country, L.build_invoices, L.build_invoices_literal,
     L.lines_to_time_kpis, L.country_daily_sales, L.customer_rfm, L.customer_cohorts, L.customer_sessions,
     L.sku_catalog, L.invoice_line_conflicts, L.top_skus_per_hour, L.heavy_hitter_skus, Mo.return_propensity,
@@ -38,7 +50,7 @@ def test_scans_read_only_needed_columns(spark, tiny):
 
 
 def test_message_json_parsed_once(spark, tiny):
-    for job in (M.messages_time_kpis, M.late_messages, M.dedupe_invoice_messages, M.quarantine_corrupt_messages):
+    for job in (M.messages_time_kpis, M.late_messages, M.dedupe_invoice_messages, corrupt_records, clean_records):
         plan = _plan(job(spark, tiny))
         # a single operator parses, once per row (its condition and result
         # share the parse as one common subexpression)
