@@ -11,7 +11,8 @@ from tillroll.llm.texts import code_points, map_texts
 
 #: Up to so many bytes (exclusive): the lowest and highest zstd ratio of ordinary prose.
 #: Short texts compress less, so each length has limits of its own.  The limits lie just
-#: outside what prose labelled as good reaches in four languages.
+#: outside what prose labelled as good reaches in four languages.  From about 1 MB on the
+#: ratio no longer falls, as the compressor looks back no further.
 BANDS = (
     (500, 0.50, 0.90),
     (1_000, 0.49, 0.80),
@@ -19,7 +20,9 @@ BANDS = (
     (4_000, 0.44, 0.60),
     (8_000, 0.42, 0.54),
     (16_000, 0.40, 0.50),
-    (None, 0.38, 0.48),
+    (64_000, 0.38, 0.48),
+    (128_000, 0.35, 0.48),
+    (None, 0.33, 0.48),
 )
 
 #: The same for every full chunk of a text, which finds a bad stretch within a good text.
