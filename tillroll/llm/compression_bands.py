@@ -25,7 +25,7 @@ BANDS = (
     (None, 0.33, 0.48),
 )
 
-#: The same for every full chunk of a text, which finds a bad stretch within a good text.
+#: The same for every chunk of a text, which finds a bad stretch within a good text.
 CHUNK_BYTES = 4_096
 CHUNK_BAND = (0.30, 0.65)
 
@@ -62,7 +62,8 @@ def compression_bands(
 ) -> DataFrame:
     """``docs`` with a struct column ``name``: word counts, zstd ratios and the verdict ``kept``.
 
-    The whole text and each of its full chunks are compressed on their own.
+    The whole text and each of its chunks are compressed on their own; the last
+    chunk ends with the text and may overlap the one before.
     ``ratio`` is compressed over original bytes; a text is kept when it passes
     the word rules (at least 50 words, at most half of them in repeated
     three-word windows) and its ratios lie inside the bands.  NULL and empty
@@ -80,10 +81,8 @@ def compression_bands(
             again = repeated_words(words)
             failed = len(words) < MIN_WORDS or 100 * again > MAX_REPEATED_PERCENT * len(words)
             ratio = len(packer.compress(text)) / len(text) if text else None
-            chunks = [
-                len(packer.compress(text[i : i + chunk_bytes])) / chunk_bytes
-                for i in range(0, len(text) - chunk_bytes + 1, chunk_bytes)
-            ]
+            starts = [*range(0, len(text) - chunk_bytes, chunk_bytes), len(text) - chunk_bytes] if len(text) >= chunk_bytes else []
+            chunks = [len(packer.compress(text[i : i + chunk_bytes])) / chunk_bytes for i in starts]
             low, high = next((lo, hi) for most, lo, hi in bands if most is None or len(text) < most)
             fits = ratio is not None and low <= ratio <= high
             fits = fits and all(chunk_band[0] <= x <= chunk_band[1] for x in chunks)
