@@ -24,23 +24,32 @@ WINDOW = 20
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 
 #: Character classes, tried in this order, with the least bits per character of a window that count as random.
+#: The last takes whatever is left, so every candidate is measured.
 CLASSES = (
-    (re.compile(rb"[0-9]+"), None),
     (re.compile(rb"[0-9a-fA-F]+"), 2.9),
-    (re.compile(rb"[A-Za-z]+"), None),
+    (re.compile(rb"[A-Z]?[a-z]+|[A-Z]+"), 3.4),
+    (re.compile(rb"[A-Za-z]+"), 3.6),
     (re.compile(rb"[a-z0-9]+|[A-Z0-9]+"), 3.4),
     (re.compile(rb"[A-Za-z0-9]+"), 3.6),
-    (re.compile(rb"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+"), 3.8),
+    (re.compile(rb"[0-9a-f+/_=-]+|[0-9A-F+/_=-]+"), 3.2),
+    (re.compile(rb"[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+"), 3.6),
+    (re.compile(rb".+"), 3.8),
 )
 
-#: Random-looking strings that are no secrets: UUIDs, dates and times, paths of words, and placeholders.
+#: Random-looking strings that are no secrets: UUIDs, dates and times, and placeholders.
 ALLOWED = re.compile(
     rb"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     rb"|[0-9]{4}-[0-9]{2}-[0-9]{2}[-_T0-9]*"
-    rb"|[A-Za-z]*(?:[-_/=+][A-Za-z]*)+[0-9]{0,4}"
     rb"|.*(?:EXAMPLE|example|xxxx|XXXX).*"
 )
 
+#: Upper and lower case as in words, names joined by capitals, and abbreviations.
+WORD_CASE = re.compile(rb"[a-z]*(?:[A-Z][a-z]+)*[A-Z]?|[A-Z]+s?")
+RUN = re.compile(rb"[A-Za-z]+|[0-9]+")
+SWITCH = re.compile(rb"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
+LOWER, VOWELS = bytes(range(ord("a"), ord("z") + 1)), b"aeiouAEIOU"
+MAX_DIGITS, MAX_SWITCHES = 4, 2
+
 #: c * log2(c) for the counts of a window.
 TERMS = [0.0, *(c * log2(c) for c in range(1, WINDOW + 1))]
 
@@ -67,6 +76,28 @@ def random_stretch(text: bytes, least: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def made_of_words(text: bytes) -> bool:
+    """Whether a string is a word, or a path, slug or name put together from words and short numbers.
+
+    Random strings have too few vowels, or change case or switch between
+    letters and digits too often.
+    """
+    if text.isalnum() and not text.isalpha():
+        return False
+    letters = 0
+    for run in RUN.findall(text):
+        if run.isdigit():
+            fits = len(run) <= MAX_DIGITS
+        else:  # a capital for every three letters, or a few more in a short name
+            letters += len(run)
+            capitals = len(run.translate(None, LOWER))
+            fits = WORD_CASE.fullmatch(run) and (3 * capitals <= len(run) + 4 or run[:-1].isupper())
+        if not fits:
+            return False
+    vowels = len(text) - len(text.translate(None, VOWELS))
+    return 4 * vowels >= letters and len(SWITCH.findall(text)) <= MAX_SWITCHES
+
+
 def known_forms(text: bytes) -> list[tuple[int, int, int]]:
     """(start, kind, end) in bytes of assignments, access keys and hex strings."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text.lower()) if m.end() - m.start(1) >= ASSIGN_LENGTH]
@@ -82,9 +113,9 @@ def find_in(text: bytes | None) -> list[dict]:
     found = known_forms(text)
     taken = [(a, b) for a, _, b in found]
     for m in CANDIDATE.finditer(text):
-        least = next((least for kind, least in CLASSES if kind.fullmatch(m[0])), None)
-        if least is None or any(a < m.end() and m.start() < b for a, b in taken) or ALLOWED.fullmatch(m[0]):
+        if any(a < m.end() and m.start() < b for a, b in taken) or ALLOWED.fullmatch(m[0]) or made_of_words(m[0]):
             continue
+        least = next(least for kind, least in CLASSES if kind.fullmatch(m[0]))
         if stretch := random_stretch(m[0], least):
             found.append((m.start() + stretch[0], 3, m.start() + stretch[1]))
     out, at, chars = [], 0, 0
