@@ -66,6 +66,24 @@ def test_anomaly_detects_returns_after_an_hour_without(spark):
     assert [r.window_start for r in models.volume_anomalies(k).collect()] == [minute(60)]
 
 
+def test_anomaly_detects_small_changes_of_large_countries(spark):
+    # Made-up per-minute country KPIs with thousands of orders a minute: returns rise to 15 % in one country, from
+    # none to 3 % in another, and sales rise by 2 % in a third.
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    rows = []
+    for i in range(31):
+        wave, last = (-1) ** i, i == 30
+        for country, volume, rate in (
+            ("UK", 1e6 + 5e4 * wave, 0.15 if last else 0.05 + 0.01 * wave),
+            ("France", 1e6 + 5e4 * wave, 0.03 if last else 0.0),
+            ("Spain", 1.02e6 if last else 1e6 + 1e3 * wave, 0.05 + 0.01 * wave),
+        ):
+            rows.append((base + dt.timedelta(minutes=i), base + dt.timedelta(minutes=i + 1), country, 4_000, volume, rate))
+    k = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, country string, OPM bigint, total_sale_volume double, rate_of_return double")
+    flagged = models.volume_anomalies(k).collect()
+    assert sorted((r.country, r.window_start) for r in flagged) == [(c, base + dt.timedelta(minutes=30)) for c in ("France", "Spain", "UK")]
+
+
 def test_anomaly_detects_a_spike(spark):
     # Made-up per-minute country KPIs: steady sales with one spike.
     base = dt.datetime(2024, 1, 1, 10, 0)
