@@ -202,6 +202,16 @@ def test_late_records_and_their_windows_are_reported(spark, scratch):
     assert [r.invoice_no for r in streams.stream_late_data(spark, f"{scratch}/tables").collect()] == [3]
 
 
+def test_records_a_few_hours_late_are_lost_however_long_the_log(spark, scratch):
+    # Made-up log: an invoice an hour for a day, and two that come three and a half hours late.
+    at = lambda h, m=0, s=0: dt.datetime(2024, 1, 1, h, m, s)
+    rows = [_record(str(at(h)), h, at(h, 0, 1)) for h in range(24)]
+    rows += [_record(str(at(h, 0, 40)), 100 + h, at(h + 3, 30)) for h in (5, 13)]
+    spark.createDataFrame(rows, RECORD).coalesce(1).write.parquet(f"{scratch}/tables/invoice_messages.parquet")
+    lost = streams.late_window_losses(spark, f"{scratch}/tables").collect()
+    assert sorted((r.window_start, r.missed_orders) for r in lost) == [(at(5), 1), (at(13), 1)]
+
+
 def test_live_job_writes_all_outputs_and_reports_failure(spark, scratch):
     rows = [_record(f"2024-01-01 10:0{i}:00", i, dt.datetime(2024, 1, 1, 10, i, 1)) for i in range(5)]
     _add_file(spark, f"{scratch}/log", rows)

@@ -25,7 +25,7 @@ from tillroll.plans.messages import messages_time_kpis
 from tillroll.plans.tables import MESSAGES, archive, lines, messages
 from tillroll.schema import COUNTRY_KPIS, RECORD, TIME_KPIS
 from tillroll.session import is_folder, run_dir, use_utc
-from tillroll.sources.records import stream_log_files, write_arrival_log, write_records
+from tillroll.sources.records import stream_log_files, write_arrival_log, write_hourly_log, write_records
 from tillroll.sources.tables import table_path
 from tillroll.streaming import jobs
 
@@ -173,10 +173,17 @@ def stream_resume(spark: SparkSession, root: str, batches: int = 8) -> DataFrame
     return spark.read.schema(TIME_KPIS).json(f"{run}/out")
 
 
-def late_window_losses(spark: SparkSession, root: str, batches: int = 8) -> DataFrame:
-    """Per window: orders and net sales that the KPI stream missed because their records came late."""
+def late_window_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per window: orders and net sales that the KPI stream missed because their records came late.
+
+    The watermark moves between micro-batches only, so each takes an hour of
+    arrivals at most, however long the log is.
+    """
     run = run_dir(spark, "late_window_losses")
-    _drain(_arrival_stream(spark, root, run, batches)())
+    log = write_hourly_log(messages(spark, root), f"{run}/log")
+    records = stream_log_files(spark, log, files_per_trigger=1)
+    # An hour has few windows, so few tasks hold the state of many short micro-batches.
+    _drain(jobs.start_json_sink(jobs.time_kpi_stream(records), f"{run}/out", f"{run}/checkpoint", DRAIN, "time_kpis", state_partitions=2))
     streamed = spark.read.schema(TIME_KPIS).json(f"{run}/out")
     return lateness.windows_missing_records(streamed, messages_time_kpis(spark, root))
 

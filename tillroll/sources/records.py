@@ -8,6 +8,7 @@ seven record columns, so every downstream operator is source-agnostic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.schema import RECORD
 from tillroll.session import date_in_name_order
@@ -97,6 +98,22 @@ def write_arrival_log(records: DataFrame, folder: str, segments: int | None = No
     return segments
 
 
+def write_hourly_log(records: DataFrame, folder: str) -> str:
+    """Land raw records in order of arrival, an hour or less in each file; returns the path to stream them from.
+
+    Tasks take equal shares of the log and begin a new file with each hour, so
+    the number of files grows with the time that the log covers.
+    """
+    spark = records.sparkSession
+    order = ("timestamp", "partition", "offset")
+    hour = F.date_format(F.col("timestamp"), "yyyyMMddHH").alias("hour")
+    segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = records.repartitionByRange(segments, *order).select("*", hour)
+    dealt.sortWithinPartitions("hour", *order).write.partitionBy("hour").parquet(folder)
+    date_in_name_order(spark, f"{folder}/hour=*")
+    return f"{folder}/hour=*"
+
+
 def write_records(records: DataFrame, path: str | None = None, servers: str | None = None, topic: str | None = None) -> None:
     """Publish keyed records (``key``, ``value`` binary) to a Kafka topic or a folder.
 
