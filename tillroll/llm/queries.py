@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import compression_bands as bands
-from tillroll.llm import decontaminate, maxent_lm, ngram_join, piece_lattice, secrets, shard_table, token_counts, token_orc, warc
+from tillroll.llm import chosen_path, decontaminate, maxent_lm, ngram_join, piece_lattice, secrets, shard_table, token_alignment, token_counts, token_orc, warc
 from tillroll.session import run_dir
 from tillroll.sources.tables import table_path
 
@@ -109,3 +109,15 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return ngram_join.near_duplicates(_table(spark, tables, "documents"))
+
+
+def chosen_path_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one to keep."""
+    return chosen_path.near_duplicates(_table(spark, tables, "documents"))
+
+
+def token_correspondences(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, for moving a model between vocabularies."""
+    aligned = token_alignment.align_tokens(_table(spark, tables, "documents"), tokenizer_file(BYTE_BPE), tokenizer_file(PIECES))
+    digest = F.when(F.col("n_links") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

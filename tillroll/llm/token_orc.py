@@ -38,14 +38,21 @@ ALPHABET = {b: b for b in PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(
 
 
 class Encoder:
-    """Little-endian 32-bit token ids of texts, encoding every distinct stretch once."""
+    """Little-endian 32-bit token ids of texts, encoding every distinct stretch once.
 
-    def __init__(self, tokenizer_json: str):
+    Special tokens written out in a text become their own id, as the
+    tokenizer does by default, unless ``plain_special_tokens`` makes them
+    ordinary text.
+    """
+
+    def __init__(self, tokenizer_json: str, plain_special_tokens: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_special_tokens
+        special = [] if plain_special_tokens else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.known: dict[str, bytes] = {}
         self.model = self.tokenizer.model
 
@@ -55,8 +62,18 @@ class Encoder:
             return [t.id for t in self.model.tokenize(stretch.encode().decode("latin-1").translate(ALPHABET))]
         return self.tokenizer.encode(stretch, add_special_tokens=False).ids
 
+    def stretches(self, text: str) -> list[str]:
+        """The text in parts that are encoded apart from each other; special tokens are parts of their own."""
+        if not (self.special and self.special.search(text)):
+            return STRETCHES.findall(text)
+        found, at = [], 0
+        for m in self.special.finditer(text):
+            found += [*STRETCHES.findall(text[at : m.start()]), m[0]]
+            at = m.end()
+        return found + STRETCHES.findall(text[at:])
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [STRETCHES.findall(t) for t in texts]
+        cut = list(map(self.stretches, texts))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         for stretch in {s for stretches in cut for s in stretches if s not in self.known}:
