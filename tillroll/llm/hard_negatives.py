@@ -208,10 +208,13 @@ def mine_negatives(
 
     path = run_dir(spark, "vector-parts")
     length = F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x * x)
-    by_length = rows.withColumn("length", length).repartitionByRange(-(-total // PART) or 1, F.desc("length"), "id")
+    n_parts = -(-total // PART) or 1
+    by_length = rows.withColumn("length", length).repartitionByRange(n_parts, F.desc("length"), "id")
     by_length.select(F.spark_partition_id().alias("part"), "id", "label", "vector").write.parquet(path)
     parts = spark.read.parquet(path)
-    n_parts = (parts.agg(F.max("part")).first()[0] or 0) + 1
+    tasks = (parts.agg(F.max("part")).first()[0] or 0) + 1
+    n_parts = min(n_parts, tasks)
+    parts = parts.withColumn("part", F.floor(F.col("part") * n_parts / tasks).cast("int"))  # neighbours together, if there were more tasks
 
     blocks = asking.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
     path = run_dir(spark, "positives")
