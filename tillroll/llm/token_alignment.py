@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,10 @@ from tillroll.llm.token_orc import ALPHABET, Encoder
 from tillroll.session import run_dir
 
 #: Bytes of text whose token pairs are numbered together; a longer text is numbered alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
+
+#: Stretches of text whose first tokens a worker remembers, next to the links it holds.
+REMEMBERED = 300_000
 
 #: What ends with a link: both tokens and thus a group, the first tokenizer's token, or the second's.
 BOTH, FIRST, SECOND = 0, 1, 2
@@ -108,7 +112,7 @@ class Tokenizers:
     """Both tokenizers, giving the ids of texts that both spell without loss."""
 
     def __init__(self, tokenizer_json: str, model_proto: bytes):
-        self.encoder = Encoder(tokenizer_json, plain_special_tokens=True)
+        self.encoder = Encoder(tokenizer_json, plain_special_tokens=True, remembered=REMEMBERED)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
         self.first, self.second = byte_level_spelling(tokenizer_json), piece_spelling(self.model)
 
@@ -121,6 +125,12 @@ class Tokenizers:
             yield (a, b) if text and self.first.text(a) == spelt == self.second.text(b) else ([], [])
 
 
+@lru_cache(maxsize=1)
+def tokenizers_of(tokenizer_json: str, model_proto: bytes) -> Tokenizers:
+    """One pair per worker process, so that a task starts with what earlier ones have learned."""
+    return Tokenizers(tokenizer_json, model_proto)
+
+
 def planes(numbers: np.ndarray) -> bytes:
     """32-bit numbers as four runs of bytes of equal weight, which compress well when most numbers are small."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -141,7 +151,7 @@ def store_links(docs: DataFrame, tokenizer_json: str, model_proto: bytes, id_col
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = Tokenizers(tokenizer_json, model_proto)
+        tokenizers = tokenizers_of(tokenizer_json, model_proto)
         chunk, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def flush() -> pa.RecordBatch:

@@ -42,10 +42,10 @@ class Encoder:
 
     Special tokens written out in a text become their own id, as the
     tokenizer does by default, unless ``plain_special_tokens`` makes them
-    ordinary text.
+    ordinary text.  After ``remembered`` stretches it starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, plain_special_tokens: bool = False):
+    def __init__(self, tokenizer_json: str, plain_special_tokens: bool = False, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -54,6 +54,7 @@ class Encoder:
         special = [] if plain_special_tokens else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.known: dict[str, bytes] = {}
+        self.remembered = remembered
         self.model = self.tokenizer.model
 
     def ids(self, stretch: str) -> list[int]:
@@ -74,7 +75,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = list(map(self.stretches, texts))
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         for stretch in {s for stretches in cut for s in stretches if s not in self.known}:
             self.known[stretch] = np.array(self.ids(stretch), "<u4").tobytes()
