@@ -18,7 +18,7 @@ their Jaccard similarity.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,28 +73,24 @@ def minwise(found: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def sketch_texts(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
-    """(id, n, digest, sketch, grams) of every document; the last three are NULL for a text without words."""
-    rows = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("string").cast("binary").alias("body"))
-    schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("n bigint, digest binary, sketch array<int>, grams array<bigint>").fields])
+def map_sets(docs: DataFrame, columns: str, of: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """(id, further columns) from the set of n-grams of every row (id, body)."""
+    schema = T.StructType([docs.schema["id"], *T.StructType.fromDDL(columns).fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                sets = [shingles(text.as_py()) for text in part.column(1)]
-                columns = [
-                    part.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([minwise(s) if len(s) else None for s in sets], arrow.field("sketch").type),
-                    pa.array([s.view(np.int64) if len(s) else None for s in sets], arrow.field("grams").type),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+                found = zip(*(of(shingles(text.as_py())) for text in part.column(1)), strict=True)
+                arrays = [pa.array(list(c), f.type) for c, f in zip(found, list(arrow)[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], schema=arrow)
 
-    rows.mapInArrow(run, schema).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return docs.mapInArrow(run, schema)
+
+
+def digest(found: np.ndarray) -> bytes:
+    return hashlib.blake2b(found, digest_size=16).digest()
 
 
 def saved(rows: DataFrame, name: str) -> DataFrame:
@@ -104,13 +100,18 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def confirm(pairs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Ids (a, b) of the pairs (a, b) of digests whose full sets are similar enough."""
+def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Ids (a, b) of the pairs (a, b) of digests whose full sets are similar enough.
+
+    The full sets are made again from the texts of the documents in question,
+    which takes less room than keeping those of all documents.
+    """
     asked = saved(pairs.select("a", "b").distinct(), "proposed-pairs")
     needed = asked.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    sets = stored.select("digest", "id", "grams").join(needed, "digest", "left_semi")
-    sets = saved(sets.groupBy("digest").agg(F.min("id").alias("id"), F.first("grams").alias("grams")), "proposed-sets")
-    side = lambda x: sets.select(F.col("digest").alias(x), F.col("id").alias(f"id_{x}"), F.col("grams").alias(f"grams_{x}"))
+    needed = saved(sets.join(needed, "digest", "left_semi").select("id"), "proposed-ids")
+    full = map_sets(docs.join(needed, "id", "left_semi"), "digest binary, grams array<bigint>", lambda x: (digest(x), x.view(np.int64)))
+    full = saved(full.groupBy("digest").agg(F.min("id").alias("id"), F.first("grams").alias("grams")), "proposed-sets")
+    side = lambda x: full.select(F.col("digest").alias(x), F.col("id").alias(f"id_{x}"), F.col("grams").alias(f"grams_{x}"))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
     linked = 100 * both >= PERCENT * (F.size("grams_a") + F.size("grams_b") - both)
     return asked.join(side("a"), "a").join(side("b"), "b").where(linked).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
@@ -187,7 +188,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts have none and are linked with nothing.  Rows that share an id share
     its component.  Ids are numbers or strings; NULL ids take no part in links.
     """
-    stored = sketch_texts(docs, id_col, text_col, run_dir(docs.sparkSession, "sketches"))
+    bodies = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("string").cast("binary").alias("body"))
+    sketch = lambda x: (len(x), digest(x), minwise(x)) if len(x) else (0, None, None)
+    stored = saved(map_sets(bodies, "n bigint, digest binary, sketch array<int>", sketch), "sketches")
     held = stored.where("n > 0 and id is not null")
     sets = saved(held.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "distinct-sets")
     copies = held.select("id", "digest").join(sets.select("digest", F.col("id").alias("first")), "digest").where("id <> first")
@@ -195,12 +198,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     roots = sets.select("digest", F.posexplode(F.slice("sketch", 1, TREES)).alias("tree", "token"))
     roots = roots.select(F.xxhash64("tree", "token").alias("node"), "digest")
-    links = saved(confirm(stars(roots, sets), held), "links")
+    links = saved(confirm(stars(roots, sets), sets, bodies), "links")
     connected = components(links).withColumnRenamed("node", "id")
     known = sets.join(connected, "id", "left").select("digest", "sketch", F.coalesce("component", "id").alias("component"))
     shared = roots.groupBy("node").agg(F.count("*").alias("sets")).where("sets > 1").select("node")
     leaves = branch(roots.join(shared, "node").join(known, "digest"))
-    links = links.unionAll(confirm(compare_leaves(leaves), held))
+    links = links.unionAll(confirm(compare_leaves(leaves), sets, bodies))
 
     found = components(links.unionAll(copies)).withColumnRenamed("node", "id")
     joined = stored.select("id", F.col("n").alias("n_shingles")).join(found, "id", "left")
