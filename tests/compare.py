@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("invoice_lines", "invoice_messages", "invoice_archive")
+TABLES = ("invoice_lines", "invoice_messages", "invoice_archive", "country_names")
 
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:

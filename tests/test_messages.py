@@ -83,6 +83,15 @@ IRREGULAR = {
     "empty": (b"", False),
     "not an object": (b"[1, 2]", True),
     "items not a list": (b'{"invoice_no": 1, "items": "many"}', True),
+    "text after it": (b'{"invoice_no": 1}}', True),
+    "another object after it": (b'{"invoice_no": 1} {"invoice_no": 2}', True),
+    "a list of two": (b'{"invoice_no": 1},{"invoice_no": 2}', True),
+    "a key after it": (b'{"invoice_no": 1},"x":1', True),
+    "an invoice key after it": (b'{"invoice_no": 1},"invoice":{"invoice_no": 2}', True),
+    "a bracket after it": (b'{"invoice_no": 1}]', True),
+    "a closed list after it": (b'{"invoice_no": 1}],"invoice":[{"invoice_no": 2}', True),
+    "a comma after it": (b'{"invoice_no": 1},', True),
+    "blanks around it": (b' {"invoice_no": 1}\n ', False),
     "invalid utf-8": (b'{"invoice_no": 1, "country": "F\xffR"}', False),
 }
 

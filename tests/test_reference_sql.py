@@ -41,6 +41,9 @@ CASES = {
     "top_skus_per_hour": (L.top_skus_per_hour, L.TOP_SKUS_PER_HOUR_SQL),
     "country_name_variants": (L.country_name_variants, L.COUNTRY_NAME_VARIANTS_SQL),
     "heavy_hitter_skus": (L.heavy_hitter_skus, L.HEAVY_HITTER_SKUS_SQL),
+    "match_returns_to_sales": (L.match_returns_to_sales, L.MATCH_RETURNS_SQL),
+    "sku_revenue_share": (L.sku_revenue_share, L.REVENUE_SHARE_SQL),
+    "country_synonyms": (L.country_synonyms, L.STANDARD_COUNTRIES_SQL),
 }
 
 

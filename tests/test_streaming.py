@@ -216,7 +216,8 @@ def test_live_job_writes_all_outputs_and_reports_failure(spark, scratch):
     rows = [_record(f"2024-01-01 10:0{i}:00", i, dt.datetime(2024, 1, 1, 10, i, 1)) for i in range(5)]
     _add_file(spark, f"{scratch}/log", rows)
     records = stream_log_files(spark, f"{scratch}/log")
-    live.run(records, f"{scratch}/out", f"{scratch}/checkpoints", f"{scratch}/summaries", DRAIN)
+    read = live.run(records, f"{scratch}/out", f"{scratch}/checkpoints", f"{scratch}/summaries", DRAIN)
+    assert {name: sum(done.values()) for name, done in read.items()} == {"invoice_summary": 5, "time_kpis": 5, "country_kpis": 5}
     assert spark.read.parquet(f"{scratch}/summaries").count() == 5
     assert set(_kpis(spark, f"{scratch}/out/time_kpi").values()) == {1}
     broken = records.withColumn("value", F.raise_error(F.lit("made-up failure")).cast("binary"))
@@ -224,6 +225,20 @@ def test_live_job_writes_all_outputs_and_reports_failure(spark, scratch):
         live.run(broken, f"{scratch}/out2", f"{scratch}/checkpoints2", f"{scratch}/summaries2", DRAIN)
 
 
+def test_live_job_reports_every_record(spark, tiny):
+    records = spark.read.parquet(f"{tiny}/invoice_messages.parquet").count()
+    found = {r.output: r for r in streams.run_live_job(spark, tiny, batches=3).collect()}
+    assert {name: r.records for name, r in found.items()} == dict.fromkeys(("summary", "time_kpis", "country_kpis"), records)
+    assert found["summary"].rows == records and found["time_kpis"].rows > 0
+
+
+def test_stopped_live_job_goes_on_where_it_ended(spark, tiny):
+    whole = {r.output: r.rows for r in streams.run_live_job(spark, tiny, batches=4).collect()}
+    records = spark.read.parquet(f"{tiny}/invoice_messages.parquet").count()
+    for r in streams.stop_live_job(spark, tiny, batches=4).collect():
+        assert 0 < r.records_before <= r.records == records and r.rows == whole[r.output], r
+
+
 def test_console_summary_sink_runs(spark, scratch):
     src = f"{scratch}/log"
     _add_file(spark, src, [_record("2024-01-01 10:00:00", 1, dt.datetime(2024, 1, 1, 10, 0, 5))])

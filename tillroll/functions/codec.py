@@ -17,6 +17,9 @@ CORRUPT = "_corrupt_record"
 TIME_FORM = r"^\s*\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?\s*\S*\s*$"
 """A date and a time of day; numbers, bare times and bare years are no event times."""
 
+DOCUMENT = "tillroll document 5f0c1e9b"
+"""Key under which a text is parsed; no message holds it, so text after an invoice can't take its place."""
+
 QUOTED_PRICE = r'("unit_price"\s*:\s*)"(?:[^"\\]|\\.)*"'
 """A price given as text.  Quotes inside JSON texts are escaped, so only keys match."""
 
@@ -47,19 +50,20 @@ def decode_full(text: Column, id_type: str = "long", fields: Sequence[str] | Non
     kept = [f for f in invoice_schema(id_type).fields if fields is None or f.name in fields]
     read = [T.StructField(f.name, T.StringType()) if f.name == "timestamp" else f for f in kept]
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    # within an outer object, text after the invoice is a syntax error; true is no price, so it stands for quoted ones
-    document = F.concat(F.lit('{"invoice":'), F.regexp_replace(text, F.lit(QUOTED_PRICE), F.lit("$1true")), F.lit("}"))
-    outer = T.StructType([T.StructField("invoice", T.StructType(read)), T.StructField(CORRUPT, T.StringType())])
+    # in a list that ends with an empty object, text after the invoice is a syntax error or one element too many;
+    # true is no price, so it stands for quoted ones
+    document = F.concat(F.lit(f'{{"{DOCUMENT}":['), F.regexp_replace(text, F.lit(QUOTED_PRICE), F.lit("$1true")), F.lit(",{}]}"))
+    outer = T.StructType([T.StructField(DOCUMENT, T.ArrayType(T.StructType(read))), T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(document, outer, options | {"columnNameOfCorruptRecord": CORRUPT})
     whole = F.from_json(document, T.MapType(T.StringType(), T.StringType()), options)
-    invoice, misfit = parsed["invoice"], parsed[CORRUPT].isNotNull()
+    invoice, misfit = parsed[DOCUMENT][0], parsed[CORRUPT].isNotNull()
     values = {f.name: invoice[f.name] for f in kept}
     if "timestamp" in values:
         given = values["timestamp"]
         values["timestamp"] = F.when(given.rlike(TIME_FORM), given.try_cast("timestamp"))
         misfit = misfit | (given.isNotNull() & values["timestamp"].isNull())
     found = F.struct(*(v.alias(k) for k, v in values.items()), F.when(misfit, text).alias(CORRUPT))
-    broken = invoice.isNull() | (parsed[CORRUPT].isNotNull() & whole.isNull())
+    broken = invoice.isNull() | (F.size(parsed[DOCUMENT]) != 2) | (parsed[CORRUPT].isNotNull() & whole.isNull())
     return F.when(~broken, found)
 
 

@@ -69,8 +69,12 @@ def quarantine_corrupt(records: DataFrame) -> DataFrame:
 
 
 def split_corrupt(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decoded good records, quarantined raw records) from one parse."""
-    flagged = with_corrupt_flag(records)
+    """(decoded good records, quarantined raw records)."""
+    return split_flagged(with_corrupt_flag(records))
+
+
+def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`split_corrupt`, for records that are decoded and flagged already."""
     good = flagged.where(~F.col("corrupt")).select("topic", "partition", "offset", *INVOICE_FIELDS)
     bad = flagged.where("corrupt").select("topic", "partition", "offset", "raw")
     return good, bad

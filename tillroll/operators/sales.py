@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import rank_all
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -274,3 +276,30 @@ def country_name_variants(lines: DataFrame) -> DataFrame:
         F.count("*").alias("variants"),
     )
     return counts.join(best, "key").select("canonical", F.col("Country").alias("variant"), "lines", "variants")
+
+
+def sku_revenue(lines: DataFrame) -> DataFrame:
+    """Exact revenue of every product, from lines that sold something for a price; returns are not subtracted."""
+    sold = lines.where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
+    return sold.groupBy("StockCode").agg(F.sum(line_value()).cast("decimal(38,4)").alias("revenue"))
+
+
+def revenue_share(revenue: DataFrame) -> DataFrame:
+    """Products by falling revenue, each with the share of all revenue that it and those before it earn."""
+    ranked = rank_all(revenue, [F.desc("revenue"), F.asc("StockCode")], "revenue")
+    whole = revenue.select(F.sum("revenue").cast("double")).scalar()
+    return ranked.select("StockCode", "revenue", F.col("rank").cast("bigint"), (F.col("running").cast("double") / whole).alias("cumulative_share"))
+
+
+def standard_countries(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Every country text of the lines with the standard country that most entries of ``names`` give for it.
+
+    Case and outer spaces don't matter; ties go to the smallest country.
+    Texts that no entry names stay, with NULL.  ``names`` has the columns
+    ``name`` and ``country``; entries that lack either don't count.
+    """
+    plain = lambda c: F.lower(F.trim(c))
+    votes = names.where("name is not null and country is not null").groupBy(plain("name").alias("plain"), "country").agg(F.count("*").alias("n"))
+    chosen = votes.groupBy("plain").agg(F.min(F.struct(-F.col("n"), "country")).alias("best")).select("plain", F.col("best.country").alias("standard_country"))
+    texts = lines.groupBy(F.col("Country").alias("country")).agg(F.count("*").alias("lines"))
+    return texts.withColumn("plain", plain("country")).join(chosen, "plain", "left").select("country", "standard_country", "lines")

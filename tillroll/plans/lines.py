@@ -8,9 +8,10 @@ from tillroll.operators import baskets as bk
 from tillroll.operators import enrich as en
 from tillroll.operators import invoices as inv
 from tillroll.operators import kpis
+from tillroll.operators import returns
 from tillroll.operators import sales
 from tillroll.operators import sketches
-from tillroll.plans.tables import lines
+from tillroll.plans.tables import country_names, lines
 
 SCAN_SALES_LINES_SQL = "SELECT InvoiceNo, StockCode, Description, Quantity, timezone('UTC', InvoiceDate) AS InvoiceDate, UnitPrice, CustomerID, Country FROM invoice_lines"
 
@@ -198,6 +199,37 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM invoice_lines)
 """
 
 
+MATCH_RETURNS_SQL = """
+WITH sales AS (
+  SELECT CustomerID, StockCode, InvoiceDate, min(InvoiceNo) AS sale_invoice
+  FROM invoice_lines WHERE Quantity > 0 AND CustomerID IS NOT NULL GROUP BY ALL
+), returned AS (SELECT * FROM invoice_lines WHERE Quantity < 0 AND CustomerID IS NOT NULL)
+SELECT r.InvoiceNo, r.StockCode, r.CustomerID, timezone('UTC', r.InvoiceDate) AS InvoiceDate, r.Quantity,
+       s.sale_invoice, timezone('UTC', s.InvoiceDate) AS sale_time
+FROM returned r ASOF LEFT JOIN sales s
+  ON r.CustomerID = s.CustomerID AND r.StockCode = s.StockCode AND r.InvoiceDate > s.InvoiceDate
+"""
+
+REVENUE_SHARE_SQL = """
+SELECT StockCode, revenue, row_number() OVER ranked AS rank,
+       CAST(sum(revenue) OVER ranked AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS cumulative_share
+FROM (SELECT StockCode, sum(Quantity * UnitPrice) AS revenue FROM invoice_lines WHERE Quantity > 0 AND UnitPrice > 0 GROUP BY 1)
+WINDOW ranked AS (ORDER BY revenue DESC, StockCode ROWS UNBOUNDED PRECEDING)
+"""
+
+STANDARD_COUNTRIES_SQL = """
+WITH votes AS (
+  SELECT lower(trim(name, ' ')) AS plain, country, count(*) AS n
+  FROM country_names WHERE name IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+), chosen AS (
+  SELECT plain, country FROM votes QUALIFY row_number() OVER (PARTITION BY plain ORDER BY n DESC, country) = 1
+)
+SELECT l.country, c.country AS standard_country, l.lines
+FROM (SELECT Country AS country, count(*) AS lines FROM invoice_lines GROUP BY 1) l
+LEFT JOIN chosen c ON lower(trim(l.country, ' ')) = c.plain
+"""
+
+
 def scan(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line as stored, with the declared column types."""
     return lines(spark, root)
@@ -336,3 +368,18 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
 def enriched_line_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Built invoices with their enrichment, items included."""
     return en.enrich(inv.build_invoices(lines(spark, root)))
+
+
+def match_returns_to_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every returned line of a known customer with the sale that it most likely undoes."""
+    return returns.match_returns(lines(spark, root))
+
+
+def sku_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked by revenue, with their running share of the total."""
+    return sales.revenue_share(sales.sku_revenue(lines(spark, root)))
+
+
+def country_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """The standard name of every country text in the sales lines, by vote of the partners' lists."""
+    return sales.standard_countries(lines(spark, root), country_names(spark, root))

@@ -8,12 +8,15 @@ dropped for lateness.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators import audit
 from tillroll.operators import enrich as en
+from tillroll.operators import history
 from tillroll.operators import kpis
 from tillroll.operators import messages as msg
 from tillroll.operators import sketches
-from tillroll.plans.tables import messages
+from tillroll.plans.tables import archive, messages
 from tillroll.session import run_dir
 
 
@@ -58,7 +61,9 @@ def quarantine_corrupt_messages(
     """
     run = run_dir(spark, "quarantine_corrupt_messages")
     quarantine, clean = quarantine or f"{run}/quarantine", clean or f"{run}/clean"
-    good, bad = msg.split_corrupt(messages(spark, root))
+    flagged = msg.with_corrupt_flag(messages(spark, root))  # parsed once, and divided by the flag as it is written
+    flagged.write.partitionBy("corrupt").parquet(f"{run}/flagged")
+    good, bad = msg.split_flagged(spark.read.schema(flagged.schema).parquet(f"{run}/flagged"))
     bad.write.parquet(quarantine)
     good.write.parquet(clean)
     return spark.read.schema(bad.schema).parquet(quarantine)
@@ -89,3 +94,39 @@ def approx_distinct_skus_per_minute(spark: SparkSession, root: str) -> DataFrame
 def sample_invoices_by_country(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible one-percent sample of records within each country."""
     return sketches.sample_records_by_country(messages(spark, root), 0.01, seed=42)
+
+
+def merge_invoice_history(spark: SparkSession, root: str, table: str | None = None, unreadable: str | None = None) -> DataFrame:
+    """One current row per invoice number from the archive, its corrections and the message log.
+
+    The merged table is written to the folder ``table``, and message records
+    without a readable invoice number, as they were landed, to ``unreadable``;
+    by default both are new folders below the shared one.
+    """
+    run = run_dir(spark, "merge_invoice_history")
+    table, unreadable = table or f"{run}/table", unreadable or f"{run}/unreadable"
+    position = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    decoded = msg.decode_invoices(messages(spark, root), keep=position)
+    numbered = F.col("invoice_no").isNotNull()
+    raw = [F.when(~numbered, F.col(c)).alias(c) for c in ("key", "value")]
+    staged = decoded.select(*raw, *(c for c in decoded.columns if c not in ("key", "value")), numbered.alias("numbered"))
+    staged.write.partitionBy("numbered").parquet(f"{run}/decoded")
+    decoded = spark.read.schema(staged.schema).parquet(f"{run}/decoded")
+    record = [F.col("record_timestamp").alias(c) if c == "timestamp" else F.col(c) for c in position]
+    decoded.where("not numbered").select(*record).write.parquet(unreadable)
+    merged = history.merge_versions(archive(spark, root), decoded.where("numbered"))
+    merged.write.parquet(table)
+    return spark.read.schema(merged.schema).parquet(table)
+
+
+def audit_message_log(spark: SparkSession, root: str, gaps: str | None = None) -> DataFrame:
+    """Lost records, replays and the longest silence of each log partition.
+
+    Ranges of missing offsets are written to the folder ``gaps``, by default a
+    new one below the shared folder.
+    """
+    run = run_dir(spark, "audit_message_log")
+    audit.distinct_records(messages(spark, root)).write.parquet(f"{run}/records")
+    distinct = spark.read.parquet(f"{run}/records")
+    audit.missing_offsets(distinct).write.parquet(gaps or f"{run}/gaps")
+    return audit.audit(distinct)

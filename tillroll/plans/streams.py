@@ -10,12 +10,14 @@ folder of the cluster.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll import live
 from tillroll.operators import invoices as inv
 from tillroll.operators import lateness
 from tillroll.operators import upsert
@@ -24,7 +26,7 @@ from tillroll.operators.messages import decode_invoices
 from tillroll.plans.messages import messages_time_kpis
 from tillroll.plans.tables import MESSAGES, archive, lines, messages
 from tillroll.schema import COUNTRY_KPIS, RECORD, TIME_KPIS
-from tillroll.session import is_folder, run_dir, use_utc
+from tillroll.session import is_folder, matches, run_dir, use_utc
 from tillroll.sources.records import stream_log_files, write_arrival_log, write_hourly_log, write_records
 from tillroll.sources.tables import table_path
 from tillroll.streaming import jobs
@@ -151,12 +153,64 @@ def invoice_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("output").agg(F.count("*").alias("rows"))
 
 
+def _live_outputs(spark: SparkSession, run: str, records: dict[str, tuple]) -> DataFrame:
+    """One row per output of a live job: its name, the numbers given for it, and the rows in its folder."""
+    held = {
+        "summary": spark.read.parquet(f"{run}/summary"),
+        "time_kpis": spark.read.schema(TIME_KPIS).json(f"{run}/out/time_kpi"),
+        "country_kpis": spark.read.schema(COUNTRY_KPIS).json(f"{run}/out/country_kpi"),
+    }
+    names = {"summary": "invoice_summary"}
+    rows = [(name, *records[names.get(name, name)], frame.count()) for name, frame in held.items()]
+    numbers = ["records_before", "records"][-(len(rows[0]) - 2) :]
+    return spark.createDataFrame(rows, ", ".join(["output string", *(f"{c} bigint" for c in [*numbers, "rows"])]))
+
+
+def _arrival_records(spark: SparkSession, root: str, run: str, batches: int) -> DataFrame:
+    """The log as a stream in order of arrival, in about so many micro-batches."""
+    segments = write_arrival_log(messages(spark, root), f"{run}/log")
+    return stream_log_files(spark, f"{run}/log", files_per_trigger=-(-segments // batches))
+
+
+def run_live_job(spark: SparkSession, root: str, batches: int = 8) -> DataFrame:
+    """Run the live job's command over the whole log and report what each output read and holds."""
+    run = run_dir(spark, "run_live_job")
+    read = live.run(_arrival_records(spark, root, run, batches), f"{run}/out", f"{run}/checkpoints", f"{run}/summary", DRAIN)
+    return _live_outputs(spark, run, {name: (sum(done.values()),) for name, done in read.items()})
+
+
+def stop_live_job(spark: SparkSession, root: str, batches: int = 8, trigger: str = "2 seconds") -> DataFrame:
+    """Stop the live job from outside while records are unread, start it again, and report both runs.
+
+    The request comes from another thread, which knows only the checkpoint
+    folder, once every output has finished a micro-batch.
+    """
+    run = run_dir(spark, "stop_live_job")
+    records, ended = _arrival_records(spark, root, run, batches), threading.Event()
+
+    def ask() -> None:
+        while not ended.wait(0.2):
+            if len(matches(spark, f"{run}/checkpoints/*/commits/0")) == 3:
+                live.stop(spark, f"{run}/checkpoints")
+                return
+
+    start = lambda how: live.run(records, f"{run}/out", f"{run}/checkpoints", f"{run}/summary", how)
+    outside = threading.Thread(target=ask, daemon=True)
+    outside.start()
+    try:
+        first = start({"processingTime": trigger})
+    finally:
+        ended.set()
+        outside.join()
+    second = start(DRAIN)
+    return _live_outputs(spark, run, {name: (sum(first[name].values()), sum((first[name] | second[name]).values())) for name in first})
+
+
 def _arrival_stream(spark: SparkSession, root: str, run: str, batches: int) -> Callable[[], StreamingQuery]:
     """Land the log in order of arrival and return what starts the global KPI stream over it."""
-    segments = write_arrival_log(messages(spark, root), f"{run}/log")
+    records = _arrival_records(spark, root, run, batches)
 
     def start() -> StreamingQuery:
-        records = stream_log_files(spark, f"{run}/log", files_per_trigger=-(-segments // batches))
         return jobs.start_time_kpis(records, f"{run}/out", f"{run}/checkpoint", DRAIN)
 
     return start

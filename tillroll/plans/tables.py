@@ -10,6 +10,7 @@ from tillroll.sources.tables import read_archive, read_message_log, scan_sales_l
 LINES = "invoice_lines"
 MESSAGES = "invoice_messages"
 ARCHIVE = "invoice_archive"
+COUNTRY_NAMES = "country_names"
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +26,7 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 def archive(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return read_archive(spark, table_path(root, ARCHIVE))
+
+
+def country_names(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, COUNTRY_NAMES))

@@ -57,6 +57,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     fs, p = _fs_path(spark, path)

@@ -305,15 +305,37 @@ def start_invoice_stream_job(
     }
 
 
-def wait_for_all(queries: Iterable[StreamingQuery], poll_s: float = 1.0) -> None:
-    """Wait until every query has ended; if one fails, stop the others and raise its error."""
-    running = list(queries)
+def wait_for_all(queries: dict[str, StreamingQuery], stop_asked: Callable[[], bool] = lambda: False, poll_s: float = 0.5) -> dict[str, dict[int, int]]:
+    """Wait until every query has ended, and report how many records each read in each micro-batch.
+
+    If one fails, the others are stopped and its error is raised.  Once
+    ``stop_asked`` is true, all are stopped between micro-batches.
+    """
+    running, read = dict(queries), {name: {} for name in queries}
     try:
         while running:
-            running = [q for q in running if not q.awaitTermination(poll_s)]
+            asked = stop_asked()
+            for name, q in list(running.items()):
+                ended = q.awaitTermination(poll_s / len(running))
+                if asked and not ended:
+                    ended = stop_when_idle(q)
+                read[name] |= {p["batchId"]: p["numInputRows"] for p in q.recentProgress if p["numInputRows"]}
+                if ended:
+                    if error := q.exception():
+                        raise error
+                    del running[name]
     finally:
-        for q in running:
+        for q in running.values():
             q.stop()
+    return read
+
+
+def stop_when_idle(query: StreamingQuery) -> bool:
+    """Stop a query if no micro-batch runs right now; whether it did."""
+    if query.status.get("isTriggerActive"):
+        return False
+    query.stop()
+    return True
 
 
 def request_stop(query: StreamingQuery, timeout_s: float | None = None, poll_s: float = 0.2) -> None:
