@@ -24,12 +24,12 @@ def test_replace_rows_touches_only_named_keys_and_days(spark, scratch):
     m = dt.timedelta(minutes=1)
     table = f"{scratch}/table"
     first = [(d1, d1 + m, "UK", 1), (d1, d1 + m, None, 2), (d1 + m, d1 + 2 * m, "FR", 3), (d2, d2 + m, "UK", 4)]
-    replace_rows(spark.createDataFrame(first, SCHEMA), table, ["window_start", "country"], 0)
+    replace_rows(spark.createDataFrame(first, SCHEMA), table, ["window_start", "country"])
     assert _rows(spark, table) == Counter({(d1, "UK", 1): 1, (d1, None, 2): 1, (d1 + m, "FR", 3): 1, (d2, "UK", 4): 1})
     day2 = [f for f in os.listdir(f"{table}/day=2024-01-02") if f.endswith(".parquet")]
     second = [(d1, d1 + m, None, 20), (d1, d1 + m, "DE", 5)]
     for _ in range(2):
-        replace_rows(spark.createDataFrame(second, SCHEMA), table, ["window_start", "country"], 1)
+        replace_rows(spark.createDataFrame(second, SCHEMA), table, ["window_start", "country"])
         assert _rows(spark, table) == Counter(
             {(d1, "UK", 1): 1, (d1, None, 20): 1, (d1, "DE", 5): 1, (d1 + m, "FR", 3): 1, (d2, "UK", 4): 1}
         )
@@ -62,7 +62,7 @@ def test_interrupted_merge_is_finished_before_the_next(spark, scratch, monkeypat
 def test_replace_survives_a_lost_day_folder(spark, scratch, monkeypatch):
     table, keys = f"{scratch}/rows", ["window_start"]
     rows = lambda *hours: spark.createDataFrame([(dt.datetime(2024, 1, 1, h), h) for h in hours], "window_start timestamp, n int")
-    upsert.replace_rows(rows(8, 9), table, keys, 0)
+    upsert.replace_rows(rows(8, 9), table, keys)
     swap = upsert._swap_in
 
     def die(staged, path):
@@ -71,7 +71,9 @@ def test_replace_survives_a_lost_day_folder(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(upsert, "_swap_in", die)
     with pytest.raises(RuntimeError):
-        upsert.replace_rows(rows(9), table, keys, 1)
+        upsert.replace_rows(rows(9), table, keys)
     monkeypatch.setattr(upsert, "_swap_in", swap)
-    upsert.replace_rows(rows(9), table, keys, 1)
-    assert sorted(r.n for r in spark.read.parquet(table).collect()) == [8, 9]
+    upsert.replace_rows(rows(10), table, keys)  # from another stream, which knows nothing of the rows that were lost
+    assert sorted(r.n for r in spark.read.parquet(table).collect()) == [8, 9, 10]
+    upsert.replace_rows(rows(9), table, keys)
+    assert sorted(r.n for r in spark.read.parquet(table).collect()) == [8, 9, 10]

@@ -9,6 +9,7 @@ contents of the touched days are staged first and then swapped in.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,29 +47,31 @@ def _swap_in(staged: DataFrame, table: str) -> None:
     )
 
 
-def replace_rows(rows: DataFrame, table: str, keys: Sequence[str], batch_id: int | str) -> None:
+def replace_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Replace the table rows whose ``keys`` appear in ``rows`` (NULL keys match NULL).
 
     Rows of the touched days that ``rows`` does not mention are kept; other
     days are not read or written.  ``rows`` is evaluated once: it is written
-    to a staging folder below the table and read back from there, so a
-    micro-batch's stateful plan never runs twice.  Re-running with the same
-    rows leaves the table as it was.  If a call died while the new days were
-    swapped in, the next one with its ``batch_id`` swaps in the same staged
-    days instead of reading the damaged table.
+    to a staging folder of its own below the table and read back from there,
+    so a micro-batch's stateful plan never runs twice.  Re-running with the
+    same rows leaves the table as it was.  If a call died while the new days
+    were swapped in, the next one, from whatever stream, swaps in the same
+    staged days before it reads the table.  One call at a time may run on a
+    table.
     """
     spark = rows.sparkSession
-    staging = f"{table}/_staging/batch={batch_id}"
-    if path_exists(spark, f"{staging}/merged/_SUCCESS") and not path_exists(spark, f"{staging}/applied"):
-        _swap_in(spark.read.parquet(f"{staging}/merged"), table)
-        _mark(spark, batch_id, f"{staging}/applied")
-        return
-    _with_day(rows).write.mode("overwrite").parquet(f"{staging}/rows")
+    for done in matches(spark, f"{table}/_staging/*/merged/_SUCCESS"):
+        left = done.removesuffix("/merged/_SUCCESS")
+        if not path_exists(spark, f"{left}/applied"):
+            _swap_in(spark.read.parquet(f"{left}/merged"), table)
+            _mark(spark, left.rsplit("/", 1)[-1], f"{left}/applied")
+    staging = f"{table}/_staging/{uuid.uuid4().hex}"
+    _with_day(rows).write.parquet(f"{staging}/rows")
     merged = new = spark.read.parquet(f"{staging}/rows")
     if has_match(spark, f"{table}/{DAY}=*"):
         old = spark.read.parquet(table).join(new.select(DAY).distinct(), DAY, "left_semi")
         merged = _without_keys(old, new, keys).unionByName(new)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    merged.write.parquet(f"{staging}/merged")
     _swap_in(spark.read.parquet(f"{staging}/merged"), table)
     remove_own(spark, staging)
 

@@ -272,7 +272,7 @@ def start_country_kpis_upsert(records: DataFrame, table: str, checkpoint: str, t
     current = country_kpi_stream(records)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch, table, ["window_start", "country"], batch_id)
+        replace_rows(batch, table, ["window_start", "country"])
 
     w = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(w, trigger, "country_kpis_upsert")
