@@ -71,7 +71,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes that
     with the smallest id is stored as a response, and the others as revisits
-    that refer to it; repeated rows of that id are all responses.  A NULL page
+    that refer to it; repeated rows of that id are all responses.  An id that
+    stands for several pages has a record for each.  A NULL page
     is an empty payload.  Ids must not be NULL.  Only digests are shuffled to
     find equal pages.  Spark's own writer commits the files, so lost and
     repeated tasks leave no partial archives.
@@ -81,10 +82,11 @@ def write_archives(
         F.coalesce(F.col(quoted(uri_col)).cast("string"), F.lit("")).alias("uri"),
         F.coalesce(F.col(quoted(html_col)).cast("string"), F.lit("")).cast("binary").alias("payload"),
     )
-    keyed = rows.select("page", F.sha2("payload", 256).alias("digest")).where(F.octet_length("payload") >= min_revisit_bytes)
+    rows = rows.withColumn("digest", F.sha2("payload", 256))
+    keyed = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("page", "digest")
     firsts = keyed.groupBy("digest").agg(F.min("page").alias("first"), F.max("page").alias("last"))
-    revisits = keyed.join(firsts.where("first < last"), "digest").where("page > first").select("page", "first").distinct()
-    marked = rows.join(revisits, "page", "left").select(F.col("page").cast("string"), "uri", "payload", F.col("first").cast("string"))
+    revisits = keyed.join(firsts.where("first < last"), "digest").where("page > first").select("page", "digest", "first").distinct()
+    marked = rows.join(revisits, ["page", "digest"], "left").select(F.col("page").cast("string"), "uri", "payload", F.col("first").cast("string"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
