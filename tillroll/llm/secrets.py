@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -36,13 +38,16 @@ CLASSES = (
     (re.compile(rb".+"), 3.8),
 )
 
-#: Random-looking strings that are no secrets: UUIDs, dates and times, and placeholders.
+#: Random-looking strings that are no secrets: UUIDs, dates and times.
 ALLOWED = re.compile(
     rb"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     rb"|[0-9]{4}-[0-9]{2}-[0-9]{2}[-_T0-9]*"
-    rb"|.*(?:EXAMPLE|example|xxxx|XXXX).*"
 )
 
+#: What made-up keys have among their characters; as a word of its own, such as a folder's name, it excuses nothing.
+PLACEHOLDER = re.compile(rb"EXAMPLE|example|xxxx|XXXX")
+SEPARATOR = re.compile(rb"[/+=_-]+")
+
 #: Upper and lower case as in words, names joined by capitals, and abbreviations.
 WORD_CASE = re.compile(rb"[a-z]*(?:[A-Z][a-z]+)*[A-Z]?|[A-Z]+s?")
 RUN = re.compile(rb"[A-Za-z]+|[0-9]+")
@@ -98,6 +103,13 @@ def made_of_words(text: bytes) -> bool:
     return 4 * vowels >= letters and len(SWITCH.findall(text)) <= MAX_SWITCHES
 
 
+def allowed(text: bytes) -> bool:
+    """Whether the allow-list knows a string: by its whole form, or as a key that says it is made up."""
+    if ALLOWED.fullmatch(text):
+        return True
+    return bool(PLACEHOLDER.search(text)) and any(PLACEHOLDER.search(part) and not made_of_words(part) for part in SEPARATOR.split(text))
+
+
 def known_forms(text: bytes) -> list[tuple[int, int, int]]:
     """(start, kind, end) in bytes of assignments, access keys and hex strings."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text.lower()) if m.end() - m.start(1) >= ASSIGN_LENGTH]
@@ -110,10 +122,10 @@ def find_in(text: bytes | None) -> list[dict]:
     """All spans of a text in code points, by start and then kind."""
     if not text:
         return []
-    found = known_forms(text)
-    taken = [(a, b) for a, _, b in found]
+    found = sorted(known_forms(text))
+    starts, reach = [a for a, _, _ in found], [0, *accumulate((b for _, _, b in found), max)]
     for m in CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for a, b in taken) or ALLOWED.fullmatch(m[0]) or made_of_words(m[0]):
+        if reach[bisect_left(starts, m.end())] > m.start() or allowed(m[0]) or made_of_words(m[0]):
             continue
         least = next(least for kind, least in CLASSES if kind.fullmatch(m[0]))
         if stretch := random_stretch(m[0], least):
