@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,10 +92,11 @@ def encoder_of(tokenizer_json: str) -> Encoder:
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write it to ORC files under ``path`` in ascending id order.
 
-    Columns: the id, ``part_start`` (token ids before the document in its
-    file), ``n_tokens`` and ``ids``, each document ended by id 0.  NULL and
+    Columns: the id, ``part`` (the number of the task that wrote it),
+    ``part_start`` (token ids before the document in that part), ``n_tokens``
+    and ``ids``, each document ended by id 0.  NULL and
     empty texts hold only that end.  Rows with equal ids are ordered by their
-    text.  Files follow each other by name.  ORC stores the ids with integer
+    text.  Parts follow each other by number.  ORC stores the ids with integer
     run-length encoding; row indexes and a Bloom filter on the id let a reader
     skip what it does not need, and each stripe can be a task of its own.
     """
@@ -102,10 +104,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
         tokenizer_json = f.read()
     rows = docs.select(F.col(quoted(id_col)).alias("doc_id"), F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")).alias("text"))
     rows = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
-    schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("part_start bigint, n_tokens bigint, ids array<int>").fields])
+    schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("part int, part_start bigint, n_tokens bigint, ids array<int>").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = encoder_of(tokenizer_json), 0
+        encoder, start, task = encoder_of(tokenizer_json), 0, TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
@@ -114,9 +116,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(counts)])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(start + offsets[:-1]), pa.array(counts), lists], names=["doc_id", "part_start", "n_tokens", "ids"]
-                )
+                numbers = pa.array(np.full(len(counts), task, np.int32))
+                yield pa.RecordBatch.from_arrays([part.column(0), numbers, pa.array(start + offsets[:-1]), pa.array(counts), lists], names=schema.names)
                 start += int(offsets[-1])
 
     options = {"orc.stripe.size": STRIPE_BYTES, "orc.row.index.stride": INDEX_ROWS, "orc.create.index": "true", "orc.bloom.filter.columns": "doc_id"}
@@ -127,16 +128,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (token ids of all documents before it), ``n_tokens`` and ``ids``.
 
     Filters on ``doc_id`` reach the files' statistics and Bloom filters.  The
-    offsets come from one sum per file, so no document is read for another's.
+    offsets come from one sum per part, so no document is read for another's.
     """
-    rows = spark.read.orc(path).withColumn("file", F.col("_metadata.file_name"))
-    sums = rows.groupBy("file").agg(F.sum("n_tokens").alias("total")).collect()
+    rows = spark.read.orc(path)
     before, bases = 0, []
-    for file, total in sorted(map(tuple, sums)):
-        bases.append((file, before))
+    for part, total in sorted(map(tuple, rows.groupBy("part").agg(F.sum("n_tokens")).collect())):
+        bases.append((part, before))
         before += total
-    bases = spark.createDataFrame(bases, "file string, base bigint")
-    return rows.join(F.broadcast(bases), "file").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    bases = spark.createDataFrame(bases, "part int, base bigint")
+    return rows.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
