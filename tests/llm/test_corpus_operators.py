@@ -1,6 +1,8 @@
 """Operators over whole corpora, against brute force and exact round trips.  All texts are made up for these tests."""
 
+import base64
 import gzip
+import hashlib
 import random
 import zlib
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import maxent_lm, ngram_join, piece_lattice, token_counts, token_orc, warc
 from tillroll.llm.components import components
+from tillroll.llm.pieces import read_vocabulary
 from tillroll.llm.queries import BYTE_BPE, PIECES, tokenizer_file
 
 WORDS = "tide rope lamp stone bread wheel north gull salt barn cloud reed moss fern slate hinge".split()
@@ -67,14 +70,16 @@ def test_components_of_a_path_and_a_loop(spark):
     assert found == {i: 20 for i in range(20, 41)} | {7: 7, 9: 7}
 
 
-def test_token_files_round_trip(spark, scratch):
+@pytest.mark.parametrize("records_per_file", [0, 3])
+def test_token_files_round_trip(spark, scratch, records_per_file):
     from tokenizers import Tokenizer
 
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", records_per_file)
     texts = [None, "", " ", "don't  stop\n\n now", "a_b-c's 'tis (x) 12½", "é\x1c!\x1c  z <|endoftext|>", "ab" * 3_000, *near_copies()[-9:]]
     docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
     token_orc.write_tokens(docs, f"{scratch}/tokens", tokenizer_file(BYTE_BPE))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 0)
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
-    tokenizer.encode_special_tokens = True
     rows = token_orc.checksums(token_orc.read_tokens(spark, f"{scratch}/tokens")).orderBy("doc_id").collect()
     start = 0
     for row, text in zip(rows, texts, strict=True):
@@ -85,15 +90,51 @@ def test_token_files_round_trip(spark, scratch):
     assert one.count() == 1 and "EqualTo(doc_id,9)" in one._jdf.queryExecution().toString()
 
 
-def test_pieces_round_trip_and_agree_with_the_counts(spark):
-    texts = [None, "", " ", "  two  spaces\n\nlines \n", "日本 🙂 naïve", "x" * 300, "under_score 12², end.", *near_copies()[-9:]]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, IDS string")
+def plain_ids(text, vocabulary):
+    """Piece ids by trying every piece at every position of the whole text."""
+    text = f" {text}".replace(" ", "▁") if text else ""
+    best = [(0.0, [])]
+    for end in range(1, len(text) + 1):
+        ways = [(-1e300, [])]
+        for size in range(min(end, vocabulary.longest), 0, -1):
+            i, score = vocabulary.scores.get(text[end - size : end], (None, vocabulary.unknown_score))
+            if i is not None or size == 1:
+                ids = [i] if i is not None else [vocabulary.byte_ids[b] for b in text[end - 1].encode()]
+                ways.append((best[end - size][0] + score, best[end - size][1] + ids))
+        best.append(max(ways, key=lambda w: w[0]))
+    return best[-1][1]
+
+
+def test_pieces_match_plain_search_and_round_trip(spark, monkeypatch):
+    texts = [None, "", " ", "  two  spaces\n\nlines \n", "日本 🙂 naïve", "x" * 300, "under_score 12², end.", "Donau" * 30 + "🙂é", *near_copies()[-9:]]
+    docs = spark.createDataFrame([(i, t, "x", i, i) for i, t in enumerate(texts)], "doc_id bigint, text string, IDS string, batch int, chunk int")
+    monkeypatch.setattr(piece_lattice, "CHUNK_BYTES", 1_500)
+    monkeypatch.setattr(piece_lattice, "SERVED", 2)
     model = tokenizer_file(PIECES)
-    encoded = piece_lattice.encode_pieces(docs, model, batch_docs=5)
-    assert encoded.columns == ["doc_id", "ids"]
-    decoded = {r.doc_id: (r.text, len(r.ids)) for r in piece_lattice.decode_pieces(encoded, model).collect()}
+    encoded = piece_lattice.encode_pieces(docs, model)
+    assert encoded.columns == ["doc_id", "batch", "chunk", "ids"]
+    found = {r.doc_id: (r.batch, r.chunk, r.text, r.ids) for r in piece_lattice.decode_pieces(encoded, model).collect()}
+    vocabulary = read_vocabulary(model)
+    assert found == {i: (i, i, t or "", plain_ids(t, vocabulary)) for i, t in enumerate(texts)}
     counts = {r.doc_id: r.tokens.n_tokens for r in token_counts.count_tokens(docs, model).collect()}
-    assert decoded == {i: (t or "", counts[i]) for i, t in enumerate(texts)}
+    assert counts == {i: len(ids) for i, (*_, ids) in found.items()}
+    assert piece_lattice.encode_pieces(docs.limit(0), model).collect() == []
+
+
+def test_a_word_of_many_letters_is_encoded_in_linear_time(spark):
+    word = "".join(random.Random(2).choices("abcdefgh", k=100_000))
+    row = piece_lattice.encode_pieces(spark.createDataFrame([(1, word)], "doc_id int, text string"), tokenizer_file(PIECES)).first()
+    assert 25_000 < len(row.ids) < 100_000
+
+
+def test_piece_scores_count_nearly_as_the_tokenizer_does(spark, tiny):
+    import sentencepiece
+
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECES))
+    rows = token_counts.count_tokens(docs, tokenizer_file(PIECES)).collect()
+    counted, real = sum(r.tokens.n_tokens for r in rows), sum(len(model.encode(r.text or "")) for r in rows)
+    assert abs(counted - real) < 0.02 * real
 
 
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
@@ -126,6 +167,21 @@ def test_archives_round_trip(spark, scratch):
     assert {i: bytes(rows[i].payload).decode() for i in (1, 2, 6)} == {1: "<p>é</p>", 2: "", 6: "one\r\n\r\ntwo"}
 
 
+def test_archives_keep_every_payload_of_repeated_ids(spark, scratch):
+    draw = random.Random(7)
+    pages = [(draw.randrange(12), "u", draw.choice(["", "a", "b", "c" * 50, None])) for _ in range(40)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), f"{scratch}/warc", min_revisit_bytes=1)
+    want = []
+    for i, _, html in pages:
+        same = min(j for j, _, h in pages if (h or "") == (html or ""))
+        revisit = bool(html) and same != i
+        digest = base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+        want.append((f"urn:page:{i}", len(html or ""), digest, "revisit" if revisit else "response", f"urn:page:{same}" if revisit else "", "" if revisit else html or ""))
+    rows = warc.read_archives(spark, f"{scratch}/warc").collect()
+    held = lambda r: "" if r.payload is None else bytes(r.payload).decode()
+    assert sorted((r.record_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to or "", held(r)) for r in rows) == sorted(want)
+
+
 def test_damaged_archives_are_noticed():
     member = gzip.compress(warc.record("u", "1", b"body", None, "1970-01-01T00:00:00Z"))
     assert [warc.parse(m)["payload"] for m in warc.members(member * 2)] == [b"body"] * 2

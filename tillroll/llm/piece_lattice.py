@@ -7,17 +7,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.llm.batches import BATCH_DOCS, answer, ask, deal
 from tillroll.llm.pieces import SPACE, Vocabulary, read_vocabulary, units
-from tillroll.llm.texts import quoted
-
+from tillroll.llm.texts import SLICE, quoted
+from tillroll.session import run_dir
 
 #: An edge is one number: its end, its length and its id, so that numbers sort by end and then length.
-END, LENGTH, LONGEST = 1 << 26, 1 << 20, 63
+END, LENGTH, LONGEST = 1 << 27, 1 << 21, 63
+
+#: Longer words are encoded where they are found, as Spark copies the state of a fold at every step.
+LONG_WORD = 64
+
+#: Bytes of text whose words are numbered together; a longer text is numbered alone.
+CHUNK_BYTES = 16 << 20
+
+#: Chunks that one row of a word serves, so that the list of a frequent word doesn't grow with the corpus.
+SERVED = 4_096
 
 
 #: A piece is left out only if a split of it scores better by more than rounding could.
@@ -42,7 +53,7 @@ def piece_table(spark: SparkSession, pieces: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(pieces.items()), "known string, id int").withColumn("hash", F.xxhash64("known"))
 
 
-def best_path(edges: Column, scores: Column) -> Column:
+def best_path(edges: Column, scores: Column, unknown_score: float) -> Column:
     """Ids along the best path through the edges of one word; ``scores`` lists the scores by id.
 
     Edges are met by end and then length, so that all paths to an edge's start
@@ -51,10 +62,10 @@ def best_path(edges: Column, scores: Column) -> Column:
     back from the end over the edges that gave those scores.  Of equal paths
     that with the longest last edge wins.
     """
-    end = lambda e: F.shiftright(e, 26)
-    start = lambda e: end(e) - F.shiftright(e, 20).bitwiseAND(LONGEST)
+    end = lambda e: F.shiftright(e, 27)
+    start = lambda e: end(e) - F.shiftright(e, 21).bitwiseAND(LONGEST)
     piece = lambda e: e.bitwiseAND(LENGTH - 1)
-    through = lambda best, e: scores[piece(e)] + best[start(e)]
+    through = lambda best, e: F.coalesce(F.get(scores, piece(e).cast("int")), F.lit(unknown_score)) + best[start(e)]
 
     def step(best: Column, e: Column) -> Column:
         better = F.array_append(F.slice(best, 1, F.size(best) - 1), through(best, e))
@@ -72,96 +83,157 @@ def best_path(edges: Column, scores: Column) -> Column:
     return F.aggregate(F.sort_array(edges), F.array(F.lit(0.0)), step, walk)
 
 
+def first_unknown(vocabulary: Vocabulary) -> int:
+    """Ids from here on stand for unknown characters: this and their code point."""
+    return max(i for i, _ in vocabulary.scores.values()) + 1
+
+
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(key, word, payload) to (key, payload, ids), for distinct keys.
+    """(word, salt, to) to (to, ids), for distinct pairs of word and salt.
 
     Every substring of at most the longest piece's length is looked up in the
     table of useful pieces, which the vocabulary bounds and which is therefore
-    broadcast.
-    A character that is no piece gets an edge of its own, with the id after
-    the last.
+    broadcast.  A character that is no piece gets an edge of its own.
     """
-    useful = useful_pieces(vocabulary)
-    unknown = max(i for i, _ in vocabulary.scores.values()) + 1
-    if vocabulary.longest > LONGEST or unknown >= LENGTH:
+    useful, unknown = useful_pieces(vocabulary), first_unknown(vocabulary)
+    if vocabulary.longest > LONGEST or unknown + 0x110000 > LENGTH:
         raise ValueError("the vocabulary has too many or too long pieces")
-    by_id = dict(vocabulary.scores.values()) | {unknown: vocabulary.unknown_score}
-    scores = F.split(F.lit(",".join(repr(by_id.get(i, 0.0)) for i in range(unknown + 1))), ",").cast("array<double>")
-    starts = words.select("key", "payload", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start")).select(
-        "key",
-        F.when(F.col("start") == 0, F.col("payload")).alias("payload"),
+    by_id = dict(vocabulary.scores.values())
+    scores = F.split(F.lit(",".join(repr(by_id.get(i, 0.0)) for i in range(unknown))), ",").cast("array<double>")
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start")).select(
+        "word",
+        "salt",
+        F.when(F.col("start") == 0, F.col("to")).alias("to"),
         "start",
         F.substring("word", F.col("start") + 1, F.lit(max(map(len, useful)))).alias("ahead"),
     )
     tried = starts.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("size")).select(
-        "key", F.when(F.col("size") == 1, F.col("payload")).alias("payload"), "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece")
+        "word", "salt", F.when(F.col("size") == 1, F.col("to")).alias("to"), "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece")
     )
     pieces = F.broadcast(piece_table(words.sparkSession, useful))
     joined = tried.withColumn("hash", F.xxhash64("piece")).join(pieces, "hash", "left")  # numbers are looked up faster than texts
     found = F.when(F.col("piece") == F.col("known"), F.col("id"))
-    edge = (F.col("start") + F.col("size")).cast("long") * END + F.col("size") * LENGTH + F.coalesce(found, F.lit(unknown))
-    edges = joined.where(found.isNotNull() | (F.col("size") == 1)).select("key", "payload", edge.alias("edge"))
-    grouped = edges.groupBy("key").agg(F.first("payload", ignorenulls=True).alias("payload"), F.collect_list("edge").alias("edges"))
-    return grouped.select("key", "payload", best_path(F.col("edges"), scores).alias("ids"))
-
-
-#: Fewer documents than other operators take, as their pieces are held next to their words.
-PIECE_BATCH_DOCS = BATCH_DOCS // 2
+    edge = (F.col("start") + F.col("size")).cast("long") * END + F.col("size") * LENGTH + F.coalesce(found, unknown + F.ascii("piece"))
+    edges = joined.where(found.isNotNull() | (F.col("size") == 1)).select("word", "salt", "to", edge.alias("edge"))
+    grouped = edges.groupBy("word", "salt").agg(F.first("to", ignorenulls=True).alias("to"), F.collect_list("edge").alias("edges"))
+    return grouped.select("to", best_path(F.col("edges"), scores, vocabulary.unknown_score).alias("ids"))
+
+
+def encode_long_word(word: str, vocabulary: Vocabulary, unknown: int) -> list[int]:
+    """The same best path as :func:`best_path`, in a loop whose time grows with the word's length."""
+    best, last = [0.0], [(0, 0)]
+    for end in range(1, len(word) + 1):
+        score, edge = -math.inf, (0, 0)
+        for size in range(min(end, vocabulary.longest), 0, -1):
+            i, own = vocabulary.scores.get(word[end - size : end], (None, 0.0))
+            if i is None and size == 1:
+                i, own = unknown + ord(word[end - 1]), vocabulary.unknown_score
+            if i is not None and own + best[end - size] > score:
+                score, edge = own + best[end - size], (size, i)
+        best.append(score)
+        last.append(edge)
+    ids, end = [], len(word)
+    while end:
+        ids.append(last[end][1])
+        end -= last[end][0]
+    return ids[::-1]
+
+
+#: A row is either a document with numbered words, or the words that the numbers of its chunk stand for.
+STORED = "chunk bigint, numbers binary, words array<string>, long_words array<struct<place: int, ids: array<int>>>"
+
+
+def store_words(docs: DataFrame, kept: list[str], text_col: str, vocabulary: Vocabulary, path: str) -> None:
+    """Cut every text into words once, and write them as numbers, with the words of each chunk of documents."""
+    rows = docs.select(F.struct(*(F.col(quoted(c)) for c in kept)).alias("row"), F.col(quoted(text_col)).cast("string").cast("binary").alias("body"))
+    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), *T.StructType.fromDDL(STORED).fields])
+    arrow, unknown = to_arrow_schema(schema), first_unknown(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held, texts, size, number = TaskContext.get().partitionId() << 32, [], [], 0, {}
+        pack = zstandard.ZstdCompressor().compress
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            order = np.argsort(-np.bincount(np.concatenate(texts), minlength=len(number)), kind="stable")
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))  # frequent words get small numbers, which pack well
+            packed = [pack(place[t].view(np.uint8).reshape(-1, 4).T.tobytes()) for t in texts]
+            table = pa.Table.from_batches(held)
+            nulls = [pa.nulls(len(texts), f.type) for f in list(arrow)[3:]]
+            docs = [table.column(0), pa.array([chunk] * len(texts)), pa.array(packed, pa.binary()), *nulls]
+            yield from pa.table(docs, schema=arrow).to_batches(max_chunksize=SLICE)
+            found = list(number)
+            words = [found[i].replace(" ", SPACE) for i in order.tolist()]
+            long = [{"place": i, "ids": encode_long_word(w, vocabulary, unknown)} for i, w in enumerate(words) if len(w) > LONG_WORD]
+            short = [None if len(w) > LONG_WORD else w for w in words]
+            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "words": short, "long_words": long}], arrow)
 
-
-def encode_pieces(
-    docs: DataFrame, model_file: str, text_col: str = "text", carry: list[str] | None = None, batch_docs: int = PIECE_BATCH_DOCS
-) -> DataFrame:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part, start = batch.slice(at, SLICE), 0
+                for i, text in enumerate(part.column(1)):
+                    body = text.as_py() or b""
+                    if size and size + len(body) > CHUNK_BYTES:
+                        held.append(part.slice(start, i - start))
+                        yield from flush()
+                        chunk, held, texts, size, number, start = chunk + 1, [], [], 0, {}, i
+                    texts.append(np.array([number.setdefault(u, len(number)) for u in units(body.decode("utf-8", "replace"))], np.int32))
+                    size += len(body)
+                held.append(part.slice(start))
+        if texts:
+            yield from flush()
+
+    rows.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
+
+
+def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
     """The columns ``carry`` of ``docs`` and ``ids``, the piece ids of each whole text.
 
-    The best segmentation by the scores in ``model_file`` is found once for
-    every distinct word of the corpus.  Unknown characters become the ids of
-    their UTF-8 bytes.  NULL and empty texts have no ids.  ``carry`` (default:
-    all columns but the text) must hold the documents' id; a carried column
-    called ``ids`` is replaced.  Rows keep no order.
+    The best segmentation by the scores of ``model_file`` is found once for
+    every distinct word of the corpus (or of ``SERVED`` chunks of it).  Unknown
+    characters become the ids of their UTF-8 bytes.  NULL and empty texts have
+    no ids.  ``carry`` is by default all columns but the text; a carried column
+    called ``ids`` is replaced.  Repeated rows stay.  Rows keep no order.
     """
     vocabulary = read_vocabulary(model_file)
     kept = [c for c in (carry or [c for c in docs.columns if c != text_col]) if c.lower() != "ids"]
-    dealt = deal(docs, text_col, kept, batch_docs)
-
-    def texts(table: pa.Table) -> Iterator[list[str]]:
-        for text in table.column("text body"):
-            yield units(text.as_py().decode("utf-8", "replace") if text.is_valid else "")
-
-    def words(table: pa.Table) -> tuple[list[str], dict]:
-        return [u.replace(" ", SPACE) for u in sorted({u for found in texts(table) for u in found})], {}
-
-    # long words travel once, not with each of their edges; no word of several characters starts with a line end
-    key = F.when(F.length("word") > 64, F.concat(F.lit("\n"), F.md5("word"))).otherwise(F.col("word"))
-    long_word = F.when(F.length("word") > 64, F.col("word"))
-    asked = ask(dealt, words, "string").select(key.alias("key"), long_word.alias("long"), F.struct("batch", "place").alias("payload")).repartition("key")
-    distinct = asked.groupBy("key").agg(F.coalesce(F.first("long"), "key").alias("word"), F.collect_list("payload").alias("payload"))
-    answers = encode_words(distinct, vocabulary).select(F.explode("payload").alias("to"), "ids").select("to.*", "ids")
-    schema = T.StructType([*docs.select(*(F.col(quoted(c)) for c in kept)).schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-
-    lengths = {i: len(piece) for piece, (i, _) in vocabulary.scores.items()}
-
-    def spell(unit: str, ids: list[int]) -> bytes:
-        """The ids as bytes, with unknown characters of the unit spelt out."""
-        flat, at = [], 0
-        for i in ids:
-            flat += [i] if i in lengths else [vocabulary.byte_ids[b] for b in unit[at].encode("utf-8", "replace")]
-            at += lengths.get(i, 1)
-        return np.array(flat, "<i4").tobytes()
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "numbered-words")
+    store_words(docs, kept, text_col, vocabulary, path)
+
+    chunks = spark.read.parquet(path).where("words is not null")
+    salts = -(-chunks.count() // SERVED) or 1
+    asked = chunks.select("chunk", F.posexplode("words").alias("place", "word")).where("word is not null")
+    asked = asked.select("word", F.pmod(F.xxhash64("chunk"), F.lit(salts)).cast("int").alias("salt"), F.struct("chunk", "place").alias("to"))
+    distinct = asked.repartition("word", "salt").groupBy("word", "salt").agg(F.collect_list("to").alias("to"))
+    answers = encode_words(distinct, vocabulary).select(F.explode("to").alias("to"), "ids").select("to.*", "ids")
+    long_words = chunks.select("chunk", F.explode("long_words").alias("w")).select("chunk", "w.place", "w.ids")
+
+    texts = spark.read.parquet(path).where("words is null").select("chunk", "row", "numbers")
+    schema = T.StructType([*texts.schema["row"].dataType.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    unknown = first_unknown(vocabulary)
+
+    def spell(ids: np.ndarray) -> bytes:
+        """The ids as bytes, with unknown characters spelt out."""
+        if ids.max(initial=0) >= unknown:
+            spelt = ([i] if i < unknown else [vocabulary.byte_ids[b] for b in chr(i - unknown).encode("utf-8", "replace")] for i in ids.tolist())
+            ids = np.array([i for part in spelt for i in part])
+        return ids.astype("<i4").tobytes()
 
     def use(table: pa.Table, found: pa.Table) -> pa.Table:
-        number: dict[str, int] = {}
-        coded = [np.array([number.setdefault(u, len(number)) for u in text], np.int32) for text in texts(table)]
-        order, spelt = sorted(number), [b""] * len(number)
-        for part in found.to_batches(max_chunksize=10_000):
-            for place, ids in zip(part.column("place").to_pylist(), part.column("ids").to_pylist(), strict=True):
-                spelt[number[order[place]]] = spell(order[place], ids)
-        encoded = [b"".join([spelt[i] for i in text.tolist()]) for text in coded]
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-        return pa.table([*(table.column(c) for c in kept), ids], names=[*kept, "ids"])
-
-    return answer(dealt, answers, use, schema)
+        lists, spelt = found.column("ids").combine_chunks(), [b""] * found.num_rows
+        flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
+        for place, start, end in zip(found.column("place").to_pylist(), offsets, offsets[1:], strict=False):
+            spelt[place] = spell(flat[start:end])
+        unpack = zstandard.ZstdDecompressor().decompress
+        encoded = []
+        for packed in table.column("numbers"):
+            planes = np.frombuffer(unpack(packed.as_py()), np.uint8).reshape(4, -1)
+            encoded.append(b"".join([spelt[i] for i in np.ascontiguousarray(planes.T).view("<i4").ravel().tolist()]))
+        sizes = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        return pa.table([*table.column("row").combine_chunks().flatten(), ids], names=[*kept, "ids"])
+
+    return texts.groupBy("chunk").cogroup(answers.unionAll(long_words).groupBy("chunk")).applyInArrow(use, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "ids", name: str = "text") -> DataFrame:

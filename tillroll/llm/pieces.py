@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from math import log
 
 import sentencepiece
 
@@ -12,6 +13,9 @@ SPACE = "▁"
 #: How far below the rarest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 
+#: Added to the rank of a piece before its probability is taken to fall with it, as the first ranks fall more slowly.
+RANK_SHIFT = 100
+
 #: Texts are cut before spaces, at line ends and between letters and other characters, which no piece crosses.
 UNITS = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+|\n| +")
 
@@ -27,15 +31,18 @@ class Vocabulary:
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
-    """The ordinary pieces of ``model_file`` with the scores that stand there.
+    """The ordinary pieces of ``model_file`` with scores that can be summed along a segmentation.
 
-    The file's own algorithm may be pair merging; here its scores are summed
-    along a segmentation and the best sum wins, as in a unigram model.
+    A unigram model has such scores, its pieces' log-probabilities.  A model
+    for pair merging only has ranks (0, -1, -2 and so on); its pieces get the
+    log-probabilities that Zipf's law gives for these ranks.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     scores = {model.id_to_piece(i): (i, model.get_score(i)) for i in plain}
+    if all(s.is_integer() for _, s in scores.values()):
+        scores = {piece: (i, -log(RANK_SHIFT - s)) for piece, (i, s) in scores.items()}
     if any(len(UNITS.findall(p.replace(SPACE, " "))) != 1 for p in scores):
         raise ValueError("pieces that cross words or lines are not supported")
     byte_ids = tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256))
