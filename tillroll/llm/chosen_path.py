@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ from tillroll.session import run_dir
 NGRAM = 4
 PERCENT = 80
 
-#: Minwise tokens of a sketch; pairs that share fewer than NEAR have a true similarity of 0.8 with odds below 1 in 10 million.
-SKETCH, NEAR = 64, 32
+#: Minwise tokens of a sketch; two sets with a similarity of 0.8 share fewer than NEAR once in 8,000 times.
+SKETCH, NEAR = 64, 40
 
 #: Independent trees, and tokens that a node branches by.
 TREES, BRANCHES = 10, 2
@@ -147,7 +148,7 @@ def compare_leaves(leaves: DataFrame) -> DataFrame:
                 second.append(k + gap)
         digests = table.column("digest").combine_chunks()
         sides = [digests.take(pa.array(order[np.concatenate([np.empty(0, np.int64), *x])])) for x in (first, second)]
-        return pa.table(sides, names=["a", "b"])
+        return pa.table([pc.min_element_wise(*sides), pc.max_element_wise(*sides)], names=["a", "b"])
 
     return leaves.withColumn("bucket", F.pmod(F.xxhash64("leaf"), F.lit(buckets))).groupBy("bucket").applyInArrow(run, schema)
 
@@ -155,17 +156,25 @@ def compare_leaves(leaves: DataFrame) -> DataFrame:
 def branch(nodes: DataFrame) -> DataFrame:
     """Leaves (leaf, digest, component, sketch) of the trees that grow from ``nodes``.
 
-    Nodes whose sets are all connected end there.  A node that is still large
-    after LEVELS is dealt into blocks, and every pair of blocks is a leaf.
+    Nodes whose sets are all connected end there.  So do those where few sets
+    are outside the largest component: these few meet the others block by
+    block, however many copies a group has.  A node that still has many after
+    LEVELS is dealt into blocks, and every pair of blocks is a leaf.
     """
     columns = ("digest", "component", "sketch")
     leaves = None
     for level in range(LEVELS + 1):
-        size = nodes.groupBy("node").agg(F.count("*").alias("sets"), F.min("component").alias("least"), F.max("component").alias("most"))
-        open_nodes = saved(nodes.join(size.where("least < most").select("node", "sets"), "node"), f"tree-level-{level}")
-        small = open_nodes.where(F.col("sets") <= LEAF).select(F.col("node").alias("leaf"), *columns)
-        leaves = small if leaves is None else leaves.unionAll(small)
-        large = open_nodes.where(F.col("sets") > LEAF)
+        held = nodes.groupBy("node", "component").agg(F.count("*").alias("sets"))
+        size = held.groupBy("node").agg(F.sum("sets").alias("sets"), F.max(F.struct("sets", "component")).alias("most"), F.count("*").alias("components"))
+        size = size.where("components > 1").select("node", "sets", F.col("most.component").alias("main"), (F.col("sets") - F.col("most.sets")).alias("others"))
+        open_nodes = saved(nodes.join(size, "node"), f"tree-level-{level}")
+        blocks = F.ceil(F.col("sets") / LEAF).cast("int")
+        own = F.array(F.pmod(F.xxhash64("digest"), blocks).cast("int"))
+        met = F.when(F.col("component") == F.col("main"), own).otherwise(F.sequence(F.lit(0), blocks - 1))
+        few = open_nodes.where(F.col("others") <= LEAF).select("node", *columns, F.explode(met).alias("block"))
+        few = few.select(F.xxhash64("node", "block").alias("leaf"), *columns)
+        leaves = few if leaves is None else leaves.unionAll(few)
+        large = open_nodes.where(F.col("others") > LEAF)
         if large.isEmpty():
             return leaves
         chosen = F.explode(F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), lambda i: F.pmod(F.xxhash64("node", i), F.lit(SKETCH)).cast("int")))
