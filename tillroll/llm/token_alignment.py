@@ -11,6 +11,8 @@ where the ends differ, which gives the next shift.
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,61 +27,56 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.llm.pieces import SPACE
 from tillroll.llm.texts import SLICE, quoted
-from tillroll.llm.token_orc import ALPHABET, Encoder
+from tillroll.llm.token_orc import ALPHABET, STRETCHES, Encoder
 from tillroll.session import run_dir
 
 #: Bytes of text whose token pairs are numbered together; a longer text is numbered alone.
 CHUNK_BYTES = 4 << 20
 
-#: Stretches of text whose first tokens a worker remembers, next to the links it holds.
-REMEMBERED = 300_000
+#: Characters whose pieces may cross the cuts that hold for the first tokenizer; texts with them stay whole.
+CROSSING = re.compile("[\r²]")
+
+#: Stretches of text whose tokens a worker remembers, next to the links it holds.
+REMEMBERED = 500_000
 
 #: What ends with a link: both tokens and thus a group, the first tokenizer's token, or the second's.
 BOTH, FIRST, SECOND = 0, 1, 2
 
 
-def aligned(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
-    """Links between the tokens that end at ``a`` and ``b``, which must have the same last end.
-
-    Returns the positions of both tokens of every overlapping pair, in order,
-    and for each pair which of them ends there.
-    """
-    left, right, ends = [], [], []
-    i = j = 0
-    while i < len(a):
-        start, width = i, 1
-        while width:
+def aligned(a: list[int], b: list[int]) -> bytearray:
+    """What ends with each link between the tokens that end at ``a`` and ``b``, which must have the same last end."""
+    ends, i, j, n = bytearray(), 0, 0, len(a)
+    while i < n:
+        start, width = i, 4
+        here = a[i : i + width]
+        while here and here == b[j : j + width]:
+            i, j, width = i + len(here), j + len(here), 2 * width
             here = a[i : i + width]
-            if here and here == b[j : j + width]:
-                i, j = i + len(here), j + len(here)
-                width *= 2
-            else:
-                width //= 2
-                break
-        while width:  # the first difference lies within the last width tried
+        while width > 1 and i < n:  # the first difference lies within the last width tried
+            width //= 2
             here = a[i : i + width]
-            if here and here == b[j : j + width]:
+            if here == b[j : j + width]:
                 i, j = i + len(here), j + len(here)
-            width //= 2
-        left += range(start, i)
-        right += range(j - (i - start), j)
-        ends += [BOTH] * (i - start)
-        if i == len(a):
-            break
-        while a[i] != b[j]:
-            left.append(i)
-            right.append(j)
-            if a[i] < b[j]:
-                ends.append(FIRST)
-                i += 1
-            else:
-                ends.append(SECOND)
-                j += 1
-        left.append(i)
-        right.append(j)
-        ends.append(BOTH)
-        i, j = i + 1, j + 1
-    return left, right, ends
+        ends += bytes(i - start)
+        if i < n:
+            x, y = a[i], b[j]
+            while x != y:
+                if x < y:
+                    ends.append(FIRST)
+                    i += 1
+                    x = a[i]
+                else:
+                    ends.append(SECOND)
+                    j += 1
+                    y = b[j]
+            ends.append(BOTH)
+            i, j = i + 1, j + 1
+    return ends
+
+
+def positions(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of both tokens of each link: as many as have ended before."""
+    return tuple(np.cumsum(ends != other) - (ends != other) for other in (SECOND, FIRST))
 
 
 class Spelling:
@@ -92,7 +89,7 @@ class Spelling:
     def text(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids))
 
-    def ends(self, ids: list[int]) -> list[int]:
+    def ends(self, ids: np.ndarray) -> list[int]:
         return self.lengths[ids].cumsum().tolist()
 
 
@@ -109,20 +106,38 @@ def piece_spelling(model: sentencepiece.SentencePieceProcessor) -> Spelling:
 
 
 class Tokenizers:
-    """Both tokenizers, giving the ids of texts that both spell without loss."""
+    """Both tokenizers, giving the ids of texts that both spell without loss; each distinct stretch is encoded once."""
 
     def __init__(self, tokenizer_json: str, model_proto: bytes):
-        self.encoder = Encoder(tokenizer_json, plain_special_tokens=True, remembered=REMEMBERED)
+        self.encoder = Encoder(tokenizer_json, plain_special_tokens=True)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
         self.first, self.second = byte_level_spelling(tokenizer_json), piece_spelling(self.model)
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[tuple[list[int], list[int]]]:
-        decoded = [t.decode("utf-8", "replace") if t else "" for t in texts]
-        firsts = self.encoder.encode([f" {t}" for t in decoded])
-        seconds = self.model.encode(decoded, num_threads=1)
-        for text, first, b in zip(texts, firsts, seconds, strict=True):
-            a, spelt = np.frombuffer(first, "<u4").tolist(), b" " + (text or b"")
-            yield (a, b) if text and self.first.text(a) == spelt == self.second.text(b) else ([], [])
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.line_end = len(self.model.encode("\n"))
+
+    def learn(self, stretches: list[str]) -> None:
+        """Encode new stretches; None stands for one that a tokenizer can't spell."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list({s for s in stretches if s not in self.known})
+        # no piece crosses a line end, and after one the model adds no space
+        for stretch, b in zip(new, self.model.encode([f"\n{s}" for s in new], num_threads=1), strict=True):
+            a, b, spelt = self.encoder.ids(stretch), b[self.line_end :], stretch.encode()
+            same = self.first.text(a) == spelt == self.second.text(b)
+            self.known[stretch] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+
+    def encode(self, texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        cut = []
+        for text in texts:
+            try:
+                decoded = f" {text.decode()}" if text else ""
+            except UnicodeDecodeError:
+                decoded = ""
+            cut.append([decoded] if CROSSING.search(decoded) else STRETCHES.findall(decoded))
+        self.learn([s for stretches in cut for s in stretches])
+        for stretches in cut:
+            ids = [self.known[s] for s in stretches]
+            yield tuple(np.frombuffer(b"".join([x[side] for x in ids]) if None not in ids else b"", "<i4") for side in (0, 1))
 
 
 @lru_cache(maxsize=1)
@@ -176,9 +191,9 @@ def store_links(docs: DataFrame, tokenizer_json: str, model_proto: bytes, id_col
                     if held and size + len(text or b"") > CHUNK_BYTES:
                         yield flush()
                         chunk, held, size = chunk + 1, [], 0
-                    left, right, ends = aligned(tokenizers.first.ends(a), tokenizers.second.ends(b)) if a else ([], [], [])
-                    links = (np.array(a, np.int64)[left] << 32) | np.array(b, np.int64)[right]
-                    held.append((doc, len(a), len(b), links, bytes(ends)))
+                    ends = aligned(tokenizers.first.ends(a), tokenizers.second.ends(b))
+                    left, right = positions(np.frombuffer(ends, np.uint8))
+                    held.append((doc, len(a), len(b), (a[left].astype(np.int64) << 32) | b[right], bytes(ends)))
                     size += len(text or b"")
         if held:
             yield flush()
@@ -186,20 +201,33 @@ def store_links(docs: DataFrame, tokenizer_json: str, model_proto: bytes, id_col
     rows.mapInArrow(run, schema).write.parquet(path)
 
 
-def group_texts(links: np.ndarray, ends: np.ndarray, a: list[str], b: list[str], pairs: list[str]) -> str:
-    """Groups in order as ``a1,a2|b1;a3|b2,b3``; ``a``, ``b`` and ``pairs`` are the texts of each link number."""
+class Groups(dict):
+    """The text of a group of several links, by their numbers and ends; built when first asked for."""
+
+    def __init__(self, a: list[str], b: list[str]):
+        super().__init__()
+        self.a, self.b = a, b
+
+    def __missing__(self, group: tuple[bytes, bytes]) -> str:
+        numbers, steps = np.frombuffer(group[0], "<u4").tolist(), group[1]
+        firsts = ",".join([self.a[n] for n, step in zip(numbers, steps, strict=True) if step != SECOND])
+        seconds = ",".join([self.b[n] for n, step in zip(numbers, steps, strict=True) if step != FIRST])
+        found = self[group] = f"{firsts}|{seconds}"
+        return found
+
+
+def group_texts(links: np.ndarray, ends: bytes, groups: Groups, pairs: list[str]) -> str:
+    """Groups in order as ``a1,a2|b1;a3|b2,b3``; ``pairs`` are the texts of groups of a single link."""
     out, at = [], 0
-    numbers, closing = links.tolist(), np.flatnonzero(ends == BOTH)
+    numbers, packed, closing = links.tolist(), links.tobytes(), np.flatnonzero(np.frombuffer(ends, np.uint8) == BOTH)
     size = np.diff(closing, prepend=-1)
-    for k in np.flatnonzero(size > 1).tolist():
-        last, first = int(closing[k]), int(closing[k] - size[k] + 1)
-        out += map(pairs.__getitem__, numbers[at:first])
-        inner, steps = numbers[first : last + 1], ends[first : last + 1].tolist()
-        firsts = ",".join([a[n] for n, step in zip(inner, steps, strict=True) if step != SECOND])
-        seconds = ",".join([b[n] for n, step in zip(inner, steps, strict=True) if step != FIRST])
-        out.append(f"{firsts}|{seconds}")
-        at = last + 1
-    out += map(pairs.__getitem__, numbers[at:])
+    several = np.flatnonzero(size > 1)
+    for last, n in zip((closing[several] + 1).tolist(), size[several].tolist(), strict=True):
+        first = last - n
+        out += [pairs[k] for k in numbers[at:first]]
+        out.append(groups[packed[4 * first : 4 * last], ends[first:last]])
+        at = last
+    out += [pairs[k] for k in numbers[at:]]
     return ";".join(out)
 
 
@@ -246,14 +274,14 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
         known = known.sort_by("place")
         count, best = known.column("count").to_numpy(), known.column("best").to_numpy()
         a, b = ([str(i) for i in known.column(side).to_pylist()] for side in "ab")
-        both = [f"{x}|{y}" for x, y in zip(a, b, strict=True)]
+        both, several = [f"{x}|{y}" for x, y in zip(a, b, strict=True)], Groups(a, b)
         columns = [table.column(c) for c in ("doc", "n_a", "n_b", "links", "ends")]
         out = []
         for i in range(table.num_rows):
             doc, n_a, n_b, packed, ends = (c[i].as_py() for c in columns)
-            links, ends = from_planes(packed), np.frombuffer(ends, np.uint8)
-            groups = group_texts(links, ends, a, b, both)
-            out.append((doc, n_a, n_b, int((ends == BOTH).sum()), len(links), int(best[links].sum()), int(count[links].sum()), groups))
+            links = from_planes(packed)
+            groups = group_texts(links, ends, several, both)
+            out.append((doc, n_a, n_b, ends.count(BOTH), len(links), int(best[links].sum()), int(count[links].sum()), groups))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True) if out else [[]] * len(arrow), arrow, strict=True)], schema=arrow)
 
     texts = spark.read.parquet(path).where("n is null").select("chunk", "doc", "n_a", "n_b", "links", "ends")
