@@ -119,8 +119,19 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def stars(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each set with the one that stands for its node, where their sketches are near."""
-    centre = nodes.groupBy("node").agg(F.min_by("digest", F.xxhash64("node", "digest")).alias("b"), F.count("*").alias("sets"))
+    """Pairs (a, b) of each set with the one that stands for its node, where their sketches are near.
+
+    In large nodes that is the most typical set, whose minwise tokens are the
+    most common among the sets there: copies of one text are all closer to it
+    than to each other.
+    """
+    crowded = nodes.groupBy("node").agg(F.count("*").alias("sets")).where(F.col("sets") > LEAF)
+    crowd = saved(nodes.join(crowded, "node").select("digest").distinct(), "crowded-sets")
+    tokens = sets.join(crowd, "digest").select("digest", F.posexplode("sketch").alias("order", "token"))
+    common = tokens.groupBy("order", "token").agg(F.count("*").alias("sets"))
+    typical = tokens.join(common, ["order", "token"]).groupBy("digest").agg(F.sum("sets").alias("typical"))
+    choice = F.struct(F.coalesce("typical", F.lit(0)), F.xxhash64("node", "digest"))
+    centre = nodes.join(typical, "digest", "left").groupBy("node").agg(F.max_by("digest", choice).alias("b"), F.count("*").alias("sets"))
     pairs = nodes.join(centre.where("sets > 1"), "node").where("digest <> b").select(F.col("digest").alias("a"), "b").distinct()
     side = lambda x: sets.select(F.col("digest").alias(x), F.col("sketch").alias(f"sketch_{x}"))
     near = F.size(F.array_intersect("sketch_a", "sketch_b")) >= NEAR
