@@ -7,11 +7,12 @@ their Jaccard similarity.
 1. A tree deals the sets into nodes by one minwise token.  Ten independent
    trees start from different tokens, so that two linked sets share a node of
    at least one tree almost surely (missing all has odds of 1 in 10 million).
-2. In every node all sets are compared with one of them.  The links found so
-   connect most groups of copies, however large; a node whose sets are all
-   connected needs no more work.
-3. The other nodes branch by two further minwise tokens each, again and again,
-   until they are small.  Small nodes are compared exhaustively.
+2. In every node all sets are compared with its most typical one.  The links
+   found so connect most groups of copies; a node whose sets are all connected
+   needs no more work.
+3. Nodes with many sets outside their largest group branch by two further
+   minwise tokens each, again and again.  In the others these few sets are
+   compared with all, block by block.
 4. Sketches only propose pairs.  Links are confirmed on the full sets.
 """
 
