@@ -43,6 +43,7 @@ CASES = {
     "heavy_hitter_skus": (L.heavy_hitter_skus, L.HEAVY_HITTER_SKUS_SQL),
     "match_returns_to_sales": (L.match_returns_to_sales, L.MATCH_RETURNS_SQL),
     "sku_revenue_share": (L.sku_revenue_share, L.REVENUE_SHARE_SQL),
+    "sales_change_drivers": (L.sales_change_drivers, L.CHANGE_DRIVERS_SQL),
     "country_synonyms": (L.country_synonyms, L.STANDARD_COUNTRIES_SQL),
 }
 

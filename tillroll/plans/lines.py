@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets as bk
+from tillroll.operators import categories
+from tillroll.operators import changes
 from tillroll.operators import enrich as en
 from tillroll.operators import invoices as inv
 from tillroll.operators import kpis
@@ -229,6 +231,25 @@ FROM (SELECT Country AS country, count(*) AS lines FROM invoice_lines GROUP BY 1
 LEFT JOIN chosen c ON lower(trim(l.country, ' ')) = c.plain
 """
 
+CHANGE_DRIVERS_SQL = """
+WITH sold AS (
+    SELECT Country AS country, CAST(timezone('UTC', InvoiceDate) AS DATE) AS day, StockCode AS sku,
+           sum(Quantity) AS u, sum(Quantity * UnitPrice) AS r
+    FROM invoice_lines WHERE Quantity > 0 AND UnitPrice > 0 GROUP BY ALL),
+pairs AS (
+    SELECT coalesce(n.country, o.country) AS country, coalesce(n.day, o.day + 1) AS day, n.u AS u1, n.r AS r1, o.u AS u0, o.r AS r0
+    FROM sold n FULL JOIN sold o ON n.country = o.country AND n.sku = o.sku AND n.day = o.day + 1)
+SELECT country, CAST(day AS DATE) AS day,
+       CAST(coalesce(sum(r1), 0) AS DECIMAL(38, 4)) AS sales,
+       CAST(coalesce(sum(r1), 0) - coalesce(sum(r0), 0) AS DECIMAL(38, 4)) AS change,
+       CAST(coalesce(sum(coalesce(r1, 0) - coalesce(r0, 0)) FILTER (u1 IS NULL OR u0 IS NULL), 0) AS DECIMAL(38, 4)) AS range_effect,
+       round(coalesce(sum(CAST((u1 - u0) AS DOUBLE) * r0 / u0), 0), 4) AS volume_effect,
+       round(coalesce(sum(r1 - CAST(u1 AS DOUBLE) * r0 / u0), 0), 4) AS price_effect
+FROM pairs
+WHERE day > (SELECT min(day) FROM sold) AND day <= (SELECT max(day) FROM sold)
+GROUP BY ALL
+"""
+
 
 def scan(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line as stored, with the declared column types."""
@@ -383,3 +404,13 @@ def sku_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 def country_synonyms(spark: SparkSession, root: str) -> DataFrame:
     """The standard name of every country text in the sales lines, by vote of the partners' lists."""
     return sales.standard_countries(lines(spark, root), country_names(spark, root))
+
+
+def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's day-to-day change in sales, split into price, volume and product range."""
+    return changes.change_drivers(lines(spark, root))
+
+
+def product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every product with its category, from the title it is sold under."""
+    return categories.categorize(sales.sku_catalog(lines(spark, root)))

@@ -7,6 +7,8 @@ dropped for lateness.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from tillroll.operators import audit
 from tillroll.operators import enrich as en
 from tillroll.operators import history
 from tillroll.operators import kpis
+from tillroll.operators import lateness
 from tillroll.operators import messages as msg
 from tillroll.operators import sketches
-from tillroll.plans.tables import archive, messages
+from tillroll.plans.tables import archive, lines, messages
 from tillroll.session import run_dir
 
 
@@ -130,3 +133,28 @@ def audit_message_log(spark: SparkSession, root: str, gaps: str | None = None) -
     distinct = spark.read.parquet(f"{run}/records")
     audit.missing_offsets(distinct).write.parquet(gaps or f"{run}/gaps")
     return audit.audit(distinct)
+
+
+#: Seconds that the live job may wait for late records: its own minute, and shorter and longer times.
+WATERMARK_DELAYS = (5, 10, 30, 60, 600, 3_600, 7_200, 14_400)
+
+
+def choose_watermark(spark: SparkSession, root: str, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
+    """What each watermark delay would put at risk: late records and orders, damaged and lost KPI minutes."""
+    path = run_dir(spark, "choose_watermark")
+    decoded = msg.decode_invoices(messages(spark, root), keep=("timestamp",), fields=("timestamp", "type"))
+    timed = decoded.where("timestamp is not null")
+    timed.select(F.col("record_timestamp").alias("arrival"), F.col("timestamp").alias("event_time"), "type").write.parquet(path)
+    return lateness.risk_by_delay(spark.read.parquet(path), delays)
+
+
+def combine_sales_sources(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Sales lines of all sources in one table: the export, and the current version of every other invoice.
+
+    It is written to the folder ``table``, by default a new one below the
+    shared folder.
+    """
+    table = table or run_dir(spark, "combine_sales_sources")
+    combined = history.combine_lines(lines(spark, root), merge_invoice_history(spark, root))
+    combined.write.parquet(table)
+    return spark.read.schema(combined.schema).parquet(table)

@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import live
 from tillroll.operators import invoices as inv
+from tillroll.operators import kpis
 from tillroll.operators import lateness
 from tillroll.operators import upsert
 from tillroll.operators.enrich import enrich
 from tillroll.operators.messages import decode_invoices
-from tillroll.plans.messages import messages_time_kpis
+from tillroll.plans.messages import enriched_messages, messages_time_kpis
 from tillroll.plans.tables import MESSAGES, archive, lines, messages
 from tillroll.schema import COUNTRY_KPIS, RECORD, TIME_KPIS
 from tillroll.session import is_folder, matches, run_dir, use_utc
@@ -247,6 +248,40 @@ def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_records_of(messages(spark, root), late_window_losses(spark, root))
 
 
+def repair_live_kpis(
+    spark: SparkSession, root: str, time_table: str | None = None, country_table: str | None = None, hours: int = 3
+) -> DataFrame:
+    """The country KPIs that the live job wrote, completed and corrected from the whole log.
+
+    The job first runs over the log with up to ``hours`` of arrivals in each
+    micro-batch, so it closes minutes before their late records come.  Its
+    global KPIs are repaired too.  Both tables are written to the given
+    folders, by default new ones below the shared folder.
+    """
+    run = run_dir(spark, "repair_live_kpis")
+    log = write_hourly_log(messages(spark, root), f"{run}/log")
+    live_kpis = {"time": jobs.time_kpi_stream, "country": jobs.country_kpi_stream}
+    started = [
+        jobs.start_json_sink(
+            make(stream_log_files(spark, log, files_per_trigger=hours)), f"{run}/{name}", f"{run}/checkpoint/{name}", DRAIN, f"{name}_kpis", state_partitions=2
+        )
+        for name, make in live_kpis.items()
+    ]
+    for query in started:
+        _drain(query)
+    kpis.windowed(enriched_messages(spark, root), by=["country"]).write.parquet(f"{run}/sums")
+    sums = spark.read.parquet(f"{run}/sums")
+    window = ["window_start", "window_end"]
+    everywhere = sums.groupBy(*window).agg(*(F.sum(c).alias(c) for c in ("orders", "returns", "net")))
+    repaired = lateness.repair_windows(spark.read.schema(TIME_KPIS).json(f"{run}/time"), kpis.finish(everywhere, window))
+    repaired.write.parquet(time_table or f"{run}/time_table")
+    by_country = kpis.finish(sums, [*window, "country"], average=False)
+    repaired = lateness.repair_windows(spark.read.schema(COUNTRY_KPIS).json(f"{run}/country"), by_country, ("window_start", "country"))
+    country_table = country_table or f"{run}/country_table"
+    repaired.write.parquet(country_table)
+    return spark.read.schema(repaired.schema).parquet(country_table)
+
+
 def publish_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Build invoices from the sales lines, publish them to a folder, read the records back."""
     run = run_dir(spark, "publish_invoices")
