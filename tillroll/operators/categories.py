@@ -17,7 +17,7 @@ def title_words(title: str) -> F.Column:
     return F.split(F.regexp_replace(named, r"(?<=[^\W\d_]{3})(?<!S)S$", ""), r"\s+")
 
 
-def categorize(catalog: DataFrame, min_products: int = 5, min_share: float = 0.1) -> DataFrame:
+def categorize(catalog: DataFrame, min_products: int = 5, min_share: float = 0.2) -> DataFrame:
     """(StockCode, title, category, products): what each product is by the end of its title.
 
     A title ends with the thing it names, after colours, patterns and
