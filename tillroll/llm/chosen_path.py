@@ -1,8 +1,9 @@
 """Find near-duplicate documents with a chosen-path join on sets of word n-grams.
 
-Every set is sketched by the smallest of its n-gram hashes under 64 random
-orders (its minwise tokens); two sets agree on each with a probability equal to
-their Jaccard similarity.
+Every set is sketched by the smallest of its n-gram hashes under random orders
+(its minwise tokens); two sets agree on each with a probability equal to their
+Jaccard similarity.  Trees and stars use 64 whole tokens.  A signature with one
+byte of each of 256 tokens tells more closely how similar two sets are.
 
 1. A tree deals the sets into nodes by one minwise token.  Ten independent
    trees start from different tokens, so that two linked sets share a node of
@@ -40,18 +41,24 @@ PERCENT = 80
 #: Minwise tokens of a sketch; two sets with a similarity of 0.8 share fewer than NEAR once in 8,000 times.
 SKETCH, NEAR = 64, 40
 
+#: Bytes of a signature; two sets with a similarity of 0.8 share fewer than ALIKE once in 15,000 times.
+SIGNATURE, ALIKE = 256, 181
+
 #: Independent trees, and tokens that a node branches by.
 TREES, BRANCHES = 10, 2
 
-#: Sets of a node that is compared exhaustively, and levels after which larger ones are compared block by block.
-LEAF, LEVELS = 128, 8
+#: Nodes with more sets than this are compared with their most typical one, others with any.
+CROWDED = 128
+
+#: Sets outside the largest component of a node that is compared exhaustively, and levels after which others are, too.
+LEAF, LEVELS = 1_024, 8
 
 #: Rows of small nodes that a task compares at a time, on average.
 LEAF_ROWS = 20_000
 
 _draw = np.random.default_rng(12)
-FACTORS = _draw.integers(0, 1 << 63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
-SHIFTS = _draw.integers(0, 1 << 63, SKETCH, np.uint64)
+FACTORS = _draw.integers(0, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
+SHIFTS = _draw.integers(0, 1 << 63, SIGNATURE, np.uint64)
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -66,13 +73,15 @@ def shingles(text: bytes | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def minwise(found: np.ndarray) -> np.ndarray:
-    """The smallest hash of a set under each order, cut to 32 bits."""
-    least = np.full(SKETCH, np.iinfo(np.uint64).max)
-    for at in range(0, len(found), 1_024):
-        orders = found[at : at + 1_024, None] * FACTORS + SHIFTS
-        least = np.minimum(least, (orders ^ (orders >> np.uint64(32))).min(axis=0))
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+def minwise(found: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The smallest hash of a set under each order: 32 bits of the first ones, and a byte of all."""
+    least = np.full(SIGNATURE, np.iinfo(np.uint64).max)
+    for at in range(0, len(found), 256):
+        orders = found[at : at + 256, None] * FACTORS
+        orders += SHIFTS
+        orders ^= orders >> np.uint64(32)
+        np.minimum(least, orders.min(axis=0), out=least)
+    return (least[:SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32), least.astype(np.uint8).tobytes()
 
 
 def map_sets(docs: DataFrame, columns: str, of: Callable[[np.ndarray], tuple]) -> DataFrame:
@@ -126,7 +135,7 @@ def stars(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     most common among the sets there: copies of one text are all closer to it
     than to each other.
     """
-    crowded = nodes.groupBy("node").agg(F.count("*").alias("sets")).where(F.col("sets") > LEAF)
+    crowded = nodes.groupBy("node").agg(F.count("*").alias("sets")).where(F.col("sets") > CROWDED)
     crowd = saved(nodes.join(crowded, "node").select("digest").distinct(), "crowded-sets")
     tokens = sets.join(crowd, "digest").select("digest", F.posexplode("sketch").alias("order", "token"))
     common = tokens.groupBy("order", "token").agg(F.count("*").alias("sets"))
@@ -139,8 +148,8 @@ def stars(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
 
 
-def compare_leaves(leaves: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in the same leaf that are near and not yet connected."""
+def compare_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in the same leaf that have like signatures and are not yet connected."""
     buckets = -(-leaves.count() // LEAF_ROWS) or 1
     schema = T.StructType.fromDDL("a binary, b binary")
 
@@ -149,24 +158,26 @@ def compare_leaves(leaves: DataFrame) -> DataFrame:
         order = np.argsort(node, kind="stable")
         node, largest = node[order], int(np.bincount(node).max())
         group = np.unique(table.column("component").to_numpy(zero_copy_only=False), return_inverse=True)[1][order]
-        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)[order]
+        signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)[order]
         first, second = [], []
         for gap in range(1, largest):  # each set with the one ``gap`` places on, if that is in the same leaf
             i = np.flatnonzero((node[gap:] == node[:-gap]) & (group[gap:] != group[:-gap]))
             for at in range(0, len(i), 10_000):
                 k = i[at : at + 10_000]
-                k = k[(sketch[k] == sketch[k + gap]).sum(axis=1) >= NEAR]
+                same = np.packbits(signed[k] == signed[k + gap], axis=1).view(np.uint64)
+                k = k[np.bitwise_count(same).sum(axis=1) >= ALIKE]
                 first.append(k)
                 second.append(k + gap)
         digests = table.column("digest").combine_chunks()
         sides = [digests.take(pa.array(order[np.concatenate([np.empty(0, np.int64), *x])])) for x in (first, second)]
         return pa.table([pc.min_element_wise(*sides), pc.max_element_wise(*sides)], names=["a", "b"])
 
-    return leaves.withColumn("bucket", F.pmod(F.xxhash64("leaf"), F.lit(buckets))).groupBy("bucket").applyInArrow(run, schema)
+    signed = leaves.join(sets.select("digest", "signature"), "digest")
+    return signed.withColumn("bucket", F.pmod(F.xxhash64("leaf"), F.lit(buckets))).groupBy("bucket").applyInArrow(run, schema)
 
 
 def branch(nodes: DataFrame) -> DataFrame:
-    """Leaves (leaf, digest, component, sketch) of the trees that grow from ``nodes``.
+    """Leaves (leaf, digest, component) of the trees that grow from ``nodes``.
 
     Nodes whose sets are all connected end there.  So do those where few sets
     are outside the largest component: these few meet the others block by
@@ -184,7 +195,7 @@ def branch(nodes: DataFrame) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("digest"), blocks).cast("int"))
         met = F.when(F.col("component") == F.col("main"), own).otherwise(F.sequence(F.lit(0), blocks - 1))
         few = open_nodes.where(F.col("others") <= LEAF).select("node", *columns, F.explode(met).alias("block"))
-        few = few.select(F.xxhash64("node", "block").alias("leaf"), *columns)
+        few = few.select(F.xxhash64("node", "block").alias("leaf"), "digest", "component")
         leaves = few if leaves is None else leaves.unionAll(few)
         large = open_nodes.where(F.col("others") > LEAF)
         if large.isEmpty():
@@ -196,7 +207,7 @@ def branch(nodes: DataFrame) -> DataFrame:
     blocks = F.ceil(2 * F.col("sets") / LEAF).cast("int")
     own = F.pmod(F.xxhash64("digest"), blocks).cast("int")
     cells = large.select("node", *columns, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return leaves.unionAll(cells.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"), *columns))
+    return leaves.unionAll(cells.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"), "digest", "component"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,10 +221,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its component.  Ids are numbers or strings; NULL ids take no part in links.
     """
     bodies = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("string").cast("binary").alias("body"))
-    sketch = lambda x: (len(x), digest(x), minwise(x)) if len(x) else (0, None, None)
-    stored = saved(map_sets(bodies, "n bigint, digest binary, sketch array<int>", sketch), "sketches")
+    sketch = lambda x: (len(x), digest(x), *minwise(x)) if len(x) else (0, None, None, None)
+    stored = saved(map_sets(bodies, "n bigint, digest binary, sketch array<int>, signature binary", sketch), "sketches")
     held = stored.where("n > 0 and id is not null")
-    sets = saved(held.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "distinct-sets")
+    sets = saved(held.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("signature").alias("signature")), "distinct-sets")
     copies = held.select("id", "digest").join(sets.select("digest", F.col("id").alias("first")), "digest").where("id <> first")
     copies = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
 
@@ -224,7 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = sets.join(connected, "id", "left").select("digest", "sketch", F.coalesce("component", "id").alias("component"))
     shared = roots.groupBy("node").agg(F.count("*").alias("sets")).where("sets > 1").select("node")
     leaves = branch(roots.join(shared, "node").join(known, "digest"))
-    links = links.unionAll(confirm(compare_leaves(leaves), sets, bodies))
+    links = links.unionAll(confirm(compare_leaves(leaves, sets), sets, bodies))
 
     found = components(links.unionAll(copies)).withColumnRenamed("node", "id")
     joined = stored.select("id", F.col("n").alias("n_shingles")).join(found, "id", "left")
