@@ -41,7 +41,7 @@ PERCENT = 80
 #: Minwise tokens of a sketch; two sets with a similarity of 0.8 share fewer than NEAR once in 8,000 times.
 SKETCH, NEAR = 64, 40
 
-#: Bytes of a signature; two sets with a similarity of 0.8 share fewer than ALIKE once in 15,000 times.
+#: Bytes of a signature; two sets with a similarity of 0.8 share fewer than ALIKE once in 8,000 times.
 SIGNATURE, ALIKE = 256, 181
 
 #: Independent trees, and tokens that a node branches by.
