@@ -145,6 +145,15 @@ def test_frequent_itemsets_and_rules_exhaustive(spark):
     assert len(rules) == expected
 
 
+def test_itemsets_and_rules_do_not_depend_on_blocks(spark, monkeypatch):
+    lines, products = _made_up_lines(spark)
+    baskets = [set(r["items"]) for r in sales.baskets(lines).collect()]
+    want = _all_itemsets(baskets, math.ceil(0.1 * len(baskets)), products)
+    monkeypatch.setattr(bk, "BLOCK", 8)  # seven blocks instead of one
+    got = {tuple(r["items"]): r["freq"] for r in bk.frequent_itemsets(sales.baskets(lines), 0.1).collect()}
+    assert got == {tuple(sorted(s)): c for s, c in want.items()}
+
+
 def test_frequent_itemsets_on_real_baskets(spark, tiny):
     import random
 
