@@ -152,6 +152,9 @@ def test_itemsets_and_rules_do_not_depend_on_blocks(spark, monkeypatch):
     monkeypatch.setattr(bk, "BLOCK", 8)  # seven blocks instead of one
     got = {tuple(r["items"]): r["freq"] for r in bk.frequent_itemsets(sales.baskets(lines), 0.1).collect()}
     assert got == {tuple(sorted(s)): c for s, c in want.items()}
+    rules = {(tuple(r.antecedent), r.consequent): r.confidence for r in bk.association_rules(sales.baskets(lines), 0.1, 0.3).collect()}
+    expected = {(tuple(sorted(s - {y})), y): c / want[s - {y}] for s, c in want.items() if len(s) > 1 for y in s}
+    assert rules == {k: c for k, c in expected.items() if c >= 0.3}
 
 
 def test_frequent_itemsets_on_real_baskets(spark, tiny):

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,11 +125,24 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFram
 
 def association_rules(baskets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
     """Single-consequent rules from the frequent itemsets, with confidence, lift and support."""
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "confidence",
-        "lift",
-        "support",
+    found, total = _mine(baskets, min_support)
+    path = run_dir(baskets.sparkSession, "itemsets")
+    found.write.parquet(path)
+    itemsets = baskets.sparkSession.read.schema(found.schema).parquet(path)
+    split = itemsets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
+    rules = split.select(F.array_except("items", F.array("consequent")).alias("antecedent"), "consequent", "freq")
+    given = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("given"))
+    single = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("alone"))
+    confidence = F.col("freq") / F.col("given")
+    return (
+        rules.join(given, "antecedent")
+        .join(single, "consequent")
+        .where(confidence >= min_confidence)
+        .select(
+            "antecedent",
+            "consequent",
+            confidence.alias("confidence"),
+            (confidence / (F.col("alone") / F.lit(total))).alias("lift"),
+            (F.col("freq") / F.lit(total)).alias("support"),
+        )
     )
