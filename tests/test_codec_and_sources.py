@@ -9,7 +9,8 @@ from tillroll.plans import archive as A
 from tillroll.plans import lines as L
 from tillroll.plans import streams
 from tillroll.schema import RECORD, SALES_LINE
-from tillroll.sources.records import kafka_options, write_records
+from tillroll.session import files_on_all_cores, run_dir
+from tillroll.sources.records import HOURLY_ROW_GROUP, kafka_options, write_hourly_log, write_records
 from tillroll.sources.tables import scan_sales_lines
 
 
@@ -83,3 +84,16 @@ def test_log_is_dealt_out_only_on_request(spark, data_dir):
     path = f"{data_dir}/sf0.01/invoice_messages.parquet"
     assert read_message_log(spark, path, 8).rdd.getNumPartitions() == 8
     assert "Exchange" not in read_message_log(spark, path)._jdf.queryExecution().toString()
+
+
+def test_a_busy_hour_is_decoded_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up records that all arrive in the same second.
+    values = spark.range(20_000).select(F.lit(None).cast("binary").alias("key"), F.sha2(F.col("id").cast("string"), 512).cast("binary").alias("value"))
+    records = _as_records(values).withColumn("timestamp", F.lit("2024-01-01 10:00:00").cast("timestamp"))
+    log = write_hourly_log(records.select(*RECORD.fieldNames()), f"{run_dir(spark, 'busy-hour')}/log")
+    with files_on_all_cores(spark):
+        path = spark.read.schema(RECORD).parquet(log).inputFiles()[0]
+        shares = [r["count"] for r in spark.read.schema(RECORD).parquet(path).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) <= HOURLY_ROW_GROUP < sum(shares)

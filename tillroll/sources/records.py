@@ -16,6 +16,9 @@ from tillroll.session import date_in_name_order
 BYTES_PER_TRIGGER = 64 << 30
 """Bytes of landed files that a micro-batch takes by default; size it to the cluster."""
 
+HOURLY_ROW_GROUP = 2_000
+"""Records in a row group of an hourly log, the least that a task decodes."""
+
 
 def kafka_options(
     servers: str,
@@ -102,14 +105,16 @@ def write_hourly_log(records: DataFrame, folder: str) -> str:
     """Land raw records in order of arrival, an hour or less in each file; returns the path to stream them from.
 
     Tasks take equal shares of the log and begin a new file with each hour, so
-    the number of files grows with the time that the log covers.
+    the number of files grows with the time that the log covers.  Small row
+    groups let several tasks decode a busy hour's file.
     """
     spark = records.sparkSession
     order = ("timestamp", "partition", "offset")
     hour = F.date_format(F.col("timestamp"), "yyyyMMddHH").alias("hour")
     segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = records.repartitionByRange(segments, *order).select("*", hour)
-    dealt.sortWithinPartitions("hour", *order).write.partitionBy("hour").parquet(folder)
+    written = dealt.sortWithinPartitions("hour", *order).write.partitionBy("hour")
+    written.option("parquet.block.row.count.limit", str(HOURLY_ROW_GROUP)).parquet(folder)
     date_in_name_order(spark, f"{folder}/hour=*")
     return f"{folder}/hour=*"
 
