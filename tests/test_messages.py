@@ -207,3 +207,22 @@ def test_quarantine_and_clean_folders_share_out_the_log(spark, sf001, scratch):
     log = spark.read.parquet(f"{sf001}/invoice_messages.parquet").select(*position)
     assert Counter(landed.collect()) == Counter(log.collect())
     assert Counter(bad.collect()) == Counter(msg.quarantine_corrupt(spark.read.parquet(f"{sf001}/invoice_messages.parquet")).collect())
+
+
+def test_quarantine_stages_no_text_of_decoded_records(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import messages as plans
+
+    # Made-up records: one whole invoice and one that is cut off.
+    values = spark.createDataFrame([(0, '{"invoice_no": 7, "country": "France"}'), (1, '{"invoice_no": 8, "cou')], "offset bigint, text string")
+    records = values.select(
+        F.lit(None).cast("binary").alias("key"), F.col("text").cast("binary").alias("value"), F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    records.write.parquet(f"{scratch}/tables/invoice_messages.parquet")
+    monkeypatch.setattr(plans, "run_dir", lambda spark, name: f"{scratch}/run")
+    found = plans.quarantine_corrupt_messages(spark, f"{scratch}/tables").collect()
+    assert [(r.offset, r.raw) for r in found] == [(1, '{"invoice_no": 8, "cou')]
+    assert [r.invoice_no for r in spark.read.parquet(f"{scratch}/run/clean").collect()] == [7]
+    assert {(r.offset, r.raw is None) for r in spark.read.parquet(f"{scratch}/run/flagged").collect()} == {(0, True), (1, False)}

@@ -65,6 +65,7 @@ def quarantine_corrupt_messages(
     run = run_dir(spark, "quarantine_corrupt_messages")
     quarantine, clean = quarantine or f"{run}/quarantine", clean or f"{run}/clean"
     flagged = msg.with_corrupt_flag(messages(spark, root))  # parsed once, and divided by the flag as it is written
+    flagged = flagged.withColumn("raw", F.when(F.col("corrupt"), F.col("raw")))  # decoded records need no text
     flagged.write.partitionBy("corrupt").parquet(f"{run}/flagged")
     good, bad = msg.split_flagged(spark.read.schema(flagged.schema).parquet(f"{run}/flagged"))
     bad.write.parquet(quarantine)
