@@ -1,15 +1,21 @@
 """A maximum-entropy language model with hashed features and word classes, trained and applied by Spark.
 
 A word's probability is that of its class, given the classes of the two words
-before it, times its share of the class.  The class distribution is a softmax
-over hashed features: the last class, the class before it (a skip feature),
-both together (an n-gram feature), and a bias.  The most frequent words are
-classes of their own; the others are classed by how they end, which tells
-languages and word forms apart.
+before it, times its probability within the class, given these words
+themselves.  The class distribution is a softmax over hashed features: the last
+class, the class before it (a skip feature), both together (an n-gram feature),
+and a bias.  The most frequent words are classes of their own; the others are
+classed by how they end, which tells languages and word forms apart.
+
+Within a class, a Huffman tree leads to each frequent word and to all others
+together.  Every turn in it is a maximum-entropy model of two outcomes with the
+same kinds of features, hashed from the words before.  A word that is not
+frequent gets its share of the others.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -17,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +45,15 @@ PAIR_BUCKETS = 2_048
 #: Features that are active for a context.
 ACTIVE = 4
 
+#: Frequent words that are told apart by context, and the longest of them in bytes.
+VOCABULARY, LONGEST = 65_536, 64
+
+#: Buckets (a power of two) that turns and the words before them are hashed into, and features of a turn.
+TURN_BUCKETS, TURN_FEATURES = 1 << 20, 3
+
+#: Observations that the expected outcome of a turn counts for.
+TURN_PRIOR = 4.0
+
 STEPS = 12
 PRIOR = 1.0
 
@@ -52,6 +68,28 @@ class Classes:
         return self.heads.get(word) or self.endings.get(word[-ENDING:], CLASSES - 1)
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Numbers of words, and the turns that lead to them within their classes.
+
+    A number below CLASSES stands for the words of that class without a number
+    of their own.  The turns of number i are ``nodes`` and ``ways`` from
+    ``start[i]`` to ``start[i + 1]``.
+    """
+
+    classes: Classes
+    numbers: dict[bytes, int]
+    class_of: np.ndarray
+    start: np.ndarray
+    nodes: np.ndarray
+    ways: np.ndarray
+    odds: np.ndarray  # of each node: log of the mass on its second side over that on its first
+    rest: np.ndarray  # of each class: smoothed count of its words without a number, with a half for an unknown one
+
+    def of(self, word: bytes) -> int:
+        return self.numbers.get(word) or self.classes.of(word)
+
+
 def in_training(doc_id: object, folds: int = 5, held_out: int = 1) -> bool:
     """Whether a document is learned from; the checksum of its id decides, and NULL counts as empty text."""
     return zlib.crc32(("" if doc_id is None else str(doc_id)).encode()) % folds != held_out
@@ -90,8 +128,94 @@ def word_classes(counts: DataFrame) -> Classes:
     return Classes(heads, endings, tuple(mass.tolist()))
 
 
-def text_classes(words: list[bytes], classes: Classes, known: dict[bytes, int]) -> np.ndarray:
-    """Classes of a text's words and its end; ``known`` remembers those of words seen before."""
+def lexicon(counts: DataFrame, classes: Classes) -> Lexicon:
+    """Number the most frequent words of (word, n) and build a Huffman tree for each class."""
+    frequent = counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(HEAD_WORDS + VOCABULARY).collect()
+    frequent = [(bytes(r.word), r.n + 0.5) for r in frequent if bytes(r.word) not in classes.heads]
+    class_of = np.array([*range(CLASSES), *(classes.of(w) for w, _ in frequent)], np.int64)
+    rest = np.array(classes.mass)
+    np.subtract.at(rest, class_of[CLASSES:], [n for _, n in frequent])
+    leaves: list[list] = [[(rest[k], k)] for k in range(CLASSES)]
+    for i, (_, n) in enumerate(frequent, CLASSES):
+        leaves[class_of[i]].append((n, i))
+    size, above, odds = len(class_of), {}, []
+    for heap in leaves:
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            (a, first), (b, second) = heapq.heappop(heap), heapq.heappop(heap)
+            above[first], above[second] = (len(odds), 0), (len(odds), 1)
+            heapq.heappush(heap, (a + b, size + len(odds)))
+            odds.append(np.log(b / a))
+    start, turns = [0], []
+    for i in range(size):
+        while i in above:
+            turns.append(above[i])
+            i = size + above[i][0]
+        start.append(len(turns))
+    nodes, ways = np.array(turns, np.int64).reshape(-1, 2).T
+    numbers = {w: i for i, (w, _) in enumerate(frequent, CLASSES)}
+    return Lexicon(classes, numbers, class_of, np.array(start), nodes, ways, np.array(odds, np.float32), rest)
+
+
+def turns(words: Lexicon, numbers: np.ndarray, at_once: int = 65_536) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every turn of a text given as word numbers: (position, node, way, buckets of its features)."""
+    before, last = (c.astype(np.uint64) + np.uint64(1) for c in contexts(numbers))
+    seen = np.stack([last * np.uint64(0x9E3779B97F4A7C15), before * np.uint64(0xC2B2AE3D27D4EB4F), (last * np.uint64(0x165667B19E3779F9) + before) * np.uint64(0xD6E8FEB86659FD93)])
+    for i in range(0, len(numbers), at_once):
+        begin = words.start[part := numbers[i : i + at_once]]
+        n = words.start[part + 1] - begin
+        position = np.repeat(np.arange(i, i + len(part)), n)
+        step = np.arange(len(position)) + np.repeat(begin - np.cumsum(n) + n, n)
+        node = words.nodes[step]
+        mixed = (seen[:, position] ^ (node.astype(np.uint64) * np.uint64(0xFF51AFD7ED558CCD))) * np.uint64(0xC4CEB9FE1A85EC53)
+        yield position, node, words.ways[step], (mixed >> np.uint64(32)).astype(np.int64) & (TURN_BUCKETS - 1)
+
+
+def train_turns(docs: DataFrame, shared: Broadcast, id_col: str, text_col: str) -> np.ndarray:
+    """Weights of the turns' features, by one step of iterative scaling over all documents learned from.
+
+    Each task returns three arrays of fixed size, and there are about as many
+    tasks as cores: how often the features of each bucket were active, how
+    often the second way was taken then, and how often it was expected.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, known = shared.value, {}
+        expected = 1 / (1 + np.exp(-words.odds))
+        sums = np.zeros((3, TURN_BUCKETS), np.float32)
+        for batch in batches:
+            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
+                if in_training(doc.as_py()):
+                    for _, node, way, buckets in turns(words, text_numbers(lower_words(text.as_py()), words, known)):
+                        for active in buckets:
+                            np.add.at(sums[0], active, np.float32(1))
+                            np.add.at(sums[1], active, way.astype(np.float32))
+                            np.add.at(sums[2], active, expected[node])
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], names=["sums"])
+
+    rows = docs.select(F.col(quoted(id_col)), F.col(quoted(text_col)).cast("string").cast("binary"))
+    total = np.zeros((3, TURN_BUCKETS))
+    for r in rows.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "sums binary").toLocalIterator():
+        total += np.frombuffer(r.sums, np.float32).reshape(total.shape)
+    n, taken, expected = total
+    share = np.clip(expected / np.maximum(n, 1), 1e-6, 1 - 1e-6)
+    odds = np.log((taken + TURN_PRIOR * share) / (n - taken + TURN_PRIOR * (1 - share))) - np.log(share / (1 - share))
+    return (np.where(n > 0, odds, 0) / TURN_FEATURES).astype(np.float32)
+
+
+def turn_scores(words: Lexicon, weights: np.ndarray, numbers: np.ndarray) -> float:
+    """Natural log-probability of all turns of a text."""
+    total = 0.0
+    for _, node, way, buckets in turns(words, numbers):
+        logit = words.odds[node] + weights[buckets].sum(axis=0)
+        total -= float(np.logaddexp(0, np.where(way, -logit, logit)).sum(dtype=np.float64))
+    return total
+
+
+def text_numbers(words: list[bytes], classes: Classes | Lexicon, known: dict[bytes, int]) -> np.ndarray:
+    """Classes, or numbers in a lexicon, of a text's words and its end; ``known`` remembers those of words seen before."""
+    if len(known) > 1_000_000:
+        known.clear()
     found = []
     for w in words:
         k = known.get(w)
@@ -114,9 +238,7 @@ def count_events(docs: DataFrame, classes: Classes, id_col: str, text_col: str)
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                 if in_training(doc.as_py()):
-                    if len(known) > 1_000_000:
-                        known.clear()
-                    ks = text_classes(lower_words(text.as_py()), classes, known)
+                    ks = text_numbers(lower_words(text.as_py()), classes, known)
                     before, last = contexts(ks)
                     np.add.at(total, (before * CLASSES + last) * CLASSES + ks, 1)
         events = np.flatnonzero(total)
@@ -199,9 +321,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     count_events(docs, classes, id_col, text_col).coalesce(6).write.parquet(events_path)
     weights = train(spark.read.parquet(events_path))
 
+    shared = spark.sparkContext.broadcast(lexicon(counts.select("word", "n"), classes))
+    turn_weights = spark.sparkContext.broadcast(train_turns(docs, shared, id_col, text_col))
+
     pairs = np.arange(CLASSES**2)
     model = spark.sparkContext.broadcast((log_softmax(weights, features(pairs // CLASSES, pairs % CLASSES)) / np.log(10)).astype(np.float32))
-    mass = np.array(classes.mass)
     base = lambda n: np.log10((n + 0.5) / (total + 0.5 * (types + 1)))
     schema = T.StructType(
         [dealt.schema.fields[1], *T.StructType.fromDDL(
@@ -218,14 +342,17 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         n = np.zeros(len(order) + 1, np.int64)
         n[found.column("place").to_numpy()] = found.column("n").to_numpy()
         n[-1] = ends
-        ks = np.array([*map(classes.of, order), 0], np.int64)
-        share = np.where((ks > 0) & (ks <= HEAD_WORDS) | (ks == 0), 0.0, np.log10((n + 0.5) / mass[ks]))
+        known = shared.value
+        numbers = np.array([*map(known.of, order), 0], np.int64)
+        ks = known.class_of[numbers]
+        share = np.where((numbers <= HEAD_WORDS) | (numbers >= CLASSES), 0.0, np.log10((n + 0.5) / known.rest[ks]))
         plain, rows = base(n), []
         for doc, text in zip(table.column(1).to_pylist(), coded, strict=True):
             at = np.append(place[text], len(order))
             k = ks[at]
             before, last = contexts(k)
             score = model.value[before * CLASSES + last, k].sum(dtype=np.float64) + share[at].sum()
+            score += turn_scores(known, turn_weights.value, numbers[at]) / np.log(10)
             rows.append((doc, not in_training(doc), len(at), int((n[at] > 0).sum()), total, float(plain[at].sum()), float(score)))
         return pa.table([pa.array(c, f) for c, f in zip(zip(*rows, strict=True), types_of, strict=True)], names=schema.names)
 
