@@ -150,6 +150,27 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert found.set_index("doc_id").n_tokens[300] == 1 and found.set_index("doc_id").n_known[unseen] == 1
 
 
+def test_language_model_tells_words_of_a_class_apart_by_the_word_before(spark):
+    draw = random.Random(4)
+    pairs = [(f"m{i:03}ing", f"n{i:03}ing") for i in range(100)]
+    rows = [(i, " ".join(w for pair in pairs[:20] + draw.sample(pairs[20:], 40) for w in pair)) for i in range(300)]
+    held_out = [i for i in range(300, 400) if not maxent_lm.in_training(i)][:2]
+    seen, mixed = pairs[60:], [(a, b) for (a, _), (_, b) in zip(pairs[60:], [*pairs[61:], pairs[60]], strict=True)]
+    rows += [(i, " ".join(w for pair in text for w in pair)) for i, text in zip(held_out, (seen, mixed), strict=True)]
+    found = maxent_lm.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), batch_docs=100).toPandas().set_index("doc_id")
+    right, wrong = (found.loc[i] for i in held_out)
+    assert abs(right.base_score - wrong.base_score) < 1e-6 and right.score > wrong.score + 10
+
+
+def test_probabilities_within_each_class_sum_to_one(spark):
+    counts = spark.createDataFrame([(f"{i}{end}".encode(), 1 + i % 7) for i in range(300) for end in ("ed", "ly")], "word binary, n bigint")
+    words = maxent_lm.lexicon(counts, maxent_lm.word_classes(counts))
+    weights = np.random.default_rng(5).normal(size=maxent_lm.TURN_BUCKETS).astype(np.float32)
+    scores = [maxent_lm.turn_scores(words, weights, np.array([200, 300, i]))[-1] for i in range(len(words.class_of))]
+    total = np.bincount(words.class_of, np.exp(scores))
+    assert np.allclose(total, 1, atol=1e-4)
+
+
 def test_model_probabilities_sum_to_one():
     weights = np.random.default_rng(2).normal(size=(1 + 2 * maxent_lm.CLASSES + maxent_lm.PAIR_BUCKETS, maxent_lm.CLASSES))
     context = np.arange(50)

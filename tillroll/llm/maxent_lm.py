@@ -18,7 +18,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,8 +48,15 @@ ACTIVE = 4
 #: Frequent words that are told apart by context, and the longest of them in bytes.
 VOCABULARY, LONGEST = 65_536, 64
 
-#: Buckets (a power of two) that turns and the words before them are hashed into, and features of a turn.
-TURN_BUCKETS, TURN_FEATURES = 1 << 20, 3
+#: Buckets that turns and the words before them are hashed into, and features of a turn.
+TURN_BITS, TURN_FEATURES = 20, 3
+TURN_BUCKETS = 1 << TURN_BITS
+
+#: Buckets whose sums are added up together.
+BLOCK = 1 << 12
+
+#: Words whose turns are handled together.
+AT_ONCE = 65_536
 
 #: Observations that the expected outcome of a turn counts for.
 TURN_PRIOR = 4.0
@@ -157,58 +164,79 @@ def lexicon(counts: DataFrame, classes: Classes) -> Lexicon:
     return Lexicon(classes, numbers, class_of, np.array(start), nodes, ways, np.array(odds, np.float32), rest)
 
 
-def turns(words: Lexicon, numbers: np.ndarray, at_once: int = 65_536) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Every turn of a text given as word numbers: (position, node, way, buckets of its features)."""
-    before, last = (c.astype(np.uint64) + np.uint64(1) for c in contexts(numbers))
-    seen = np.stack([last * np.uint64(0x9E3779B97F4A7C15), before * np.uint64(0xC2B2AE3D27D4EB4F), (last * np.uint64(0x165667B19E3779F9) + before) * np.uint64(0xD6E8FEB86659FD93)])
-    for i in range(0, len(numbers), at_once):
-        begin = words.start[part := numbers[i : i + at_once]]
+def turns(words: Lexicon, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Every turn of texts given as word numbers: (position, node, way, buckets of each feature), some words at a time."""
+    before, last = (c.astype(np.uint32) + np.uint32(1) for c in contexts(numbers))
+    seen = last * np.uint32(0x9E3779B1), before * np.uint32(0x85EBCA77), (last * np.uint32(0xC2B2AE3D) + before) * np.uint32(0x27D4EB2F)
+    for i in range(0, len(numbers), AT_ONCE):
+        begin = words.start[part := numbers[i : i + AT_ONCE]]
         n = words.start[part + 1] - begin
         position = np.repeat(np.arange(i, i + len(part)), n)
         step = np.arange(len(position)) + np.repeat(begin - np.cumsum(n) + n, n)
         node = words.nodes[step]
-        mixed = (seen[:, position] ^ (node.astype(np.uint64) * np.uint64(0xFF51AFD7ED558CCD))) * np.uint64(0xC4CEB9FE1A85EC53)
-        yield position, node, words.ways[step], (mixed >> np.uint64(32)).astype(np.int64) & (TURN_BUCKETS - 1)
+        mixed = node.astype(np.uint32) * np.uint32(0x165667B1)
+        yield position, node, words.ways[step], [((s[position] ^ mixed) * np.uint32(0xCC9E2D51)) >> np.uint32(32 - TURN_BITS) for s in seen]
+
+
+def in_groups(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Texts put one after another until they have AT_ONCE words, as short arrays take long for each word."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= AT_ONCE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def train_turns(docs: DataFrame, shared: Broadcast, id_col: str, text_col: str) -> np.ndarray:
     """Weights of the turns' features, by one step of iterative scaling over all documents learned from.
 
-    Each task returns three arrays of fixed size, and there are about as many
-    tasks as cores: how often the features of each bucket were active, how
-    often the second way was taken then, and how often it was expected.
+    Each task sums up three numbers for every bucket: how often its features
+    were active, how often the second way was taken then, and how often it was
+    expected.  Spark adds up the tasks' sums by blocks of buckets.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, known = shared.value, {}
-        expected = 1 / (1 + np.exp(-words.odds))
-        sums = np.zeros((3, TURN_BUCKETS), np.float32)
-        for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
-                if in_training(doc.as_py()):
-                    for _, node, way, buckets in turns(words, text_numbers(lower_words(text.as_py()), words, known)):
-                        for active in buckets:
-                            np.add.at(sums[0], active, np.float32(1))
-                            np.add.at(sums[1], active, way.astype(np.float32))
-                            np.add.at(sums[2], active, expected[node])
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], names=["sums"])
+        expected = 1 / (1 + np.exp(-words.odds.astype(np.float64)))
+        sums = np.zeros((3, TURN_BUCKETS))
+        rows = (row for batch in batches for row in zip(batch.column(0), batch.column(1), strict=True))
+        for numbers in in_groups(text_numbers(lower_words(text.as_py()), words, known) for doc, text in rows if in_training(doc.as_py())):
+            for _, node, way, buckets in turns(words, numbers):
+                active = np.concatenate(buckets)
+                sums[0] += np.bincount(active, minlength=TURN_BUCKETS)
+                sums[1] += np.bincount(active, np.tile(way, TURN_FEATURES), TURN_BUCKETS)
+                sums[2] += np.bincount(active, np.tile(expected[node], TURN_FEATURES), TURN_BUCKETS)
+        for at in range(0, TURN_BUCKETS, BLOCK):
+            if (block := sums[:, at : at + BLOCK]).any():
+                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([block.astype(np.float32).tobytes()])], names=["start", "sums"])
+
+    def weigh(table: pa.Table) -> pa.Table:
+        n, taken, expected = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table.column("sums")).reshape(3, BLOCK)
+        share = np.clip(expected / np.maximum(n, 1), 1e-6, 1 - 1e-6)
+        odds = np.log((taken + TURN_PRIOR * share) / (n - taken + TURN_PRIOR * (1 - share))) - np.log(share / (1 - share))
+        weights = (np.where(n > 0, odds, 0) / TURN_FEATURES).astype(np.float32)
+        return pa.table([table.column("start")[:1], pa.array([weights.tobytes()])], names=["start", "weights"])
 
     rows = docs.select(F.col(quoted(id_col)), F.col(quoted(text_col)).cast("string").cast("binary"))
-    total = np.zeros((3, TURN_BUCKETS))
-    for r in rows.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "sums binary").toLocalIterator():
-        total += np.frombuffer(r.sums, np.float32).reshape(total.shape)
-    n, taken, expected = total
-    share = np.clip(expected / np.maximum(n, 1), 1e-6, 1 - 1e-6)
-    odds = np.log((taken + TURN_PRIOR * share) / (n - taken + TURN_PRIOR * (1 - share))) - np.log(share / (1 - share))
-    return (np.where(n > 0, odds, 0) / TURN_FEATURES).astype(np.float32)
-
-
-def turn_scores(words: Lexicon, weights: np.ndarray, numbers: np.ndarray) -> float:
-    """Natural log-probability of all turns of a text."""
-    total = 0.0
-    for _, node, way, buckets in turns(words, numbers):
-        logit = words.odds[node] + weights[buckets].sum(axis=0)
-        total -= float(np.logaddexp(0, np.where(way, -logit, logit)).sum(dtype=np.float64))
+    sums = rows.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "start int, sums binary")
+    weights = np.zeros(TURN_BUCKETS, np.float32)
+    for r in sums.groupBy("start").applyInArrow(weigh, "start int, weights binary").collect():
+        weights[r.start : r.start + BLOCK] = np.frombuffer(r.weights, np.float32)
+    return weights
+
+
+def turn_scores(words: Lexicon, weights: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Natural log-probability of the turns to each word of texts."""
+    total = np.zeros(len(numbers))
+    for position, node, way, buckets in turns(words, numbers):
+        logit = words.odds[node] + sum(weights[b] for b in buckets)
+        against = np.where(way, -logit, logit)
+        lost = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        total -= np.bincount(position, lost, len(numbers))
     return total
 
 
@@ -226,8 +254,9 @@ def text_numbers(words: list[bytes], classes: Classes | Lexicon, known: dict[byt
 
 
 def contexts(ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class before last and the last class at each position; a text starts as if after an end."""
-    return np.concatenate([[0, 0], ks[:-2]])[: len(ks)], np.concatenate([[0], ks[:-1]])
+    """The class before last and the last class at each position of texts; each text starts as if after an end."""
+    last = np.concatenate([[0], ks[:-1]])
+    return np.where(last == 0, 0, np.concatenate([[0], last[:-1]])), last
 
 
 def count_events(docs: DataFrame, classes: Classes, id_col: str, text_col: str) -> DataFrame:
@@ -347,13 +376,18 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ks = known.class_of[numbers]
         share = np.where((numbers <= HEAD_WORDS) | (numbers >= CLASSES), 0.0, np.log10((n + 0.5) / known.rest[ks]))
         plain, rows = base(n), []
-        for doc, text in zip(table.column(1).to_pylist(), coded, strict=True):
-            at = np.append(place[text], len(order))
+        texts = [np.append(place[text], len(order)) for text in coded]
+        ids = iter(table.column(1).to_pylist())
+        for at in in_groups(texts):
             k = ks[at]
             before, last = contexts(k)
-            score = model.value[before * CLASSES + last, k].sum(dtype=np.float64) + share[at].sum()
-            score += turn_scores(known, turn_weights.value, numbers[at]) / np.log(10)
-            rows.append((doc, not in_training(doc), len(at), int((n[at] > 0).sum()), total, float(plain[at].sum()), float(score)))
+            score = model.value[before * CLASSES + last, k] + share[at] + turn_scores(known, turn_weights.value, numbers[at]) / np.log(10)
+            ends_at = np.flatnonzero(at == len(order))
+            starts = np.concatenate([[0], ends_at[:-1] + 1])
+            sums = (np.add.reduceat(x, starts).tolist() for x in ((n[at] > 0).astype(np.int64), plain[at], score))
+            for size, seen, plainly, scored in zip((ends_at - starts + 1).tolist(), *sums, strict=True):
+                doc = next(ids)
+                rows.append((doc, not in_training(doc), size, seen, total, plainly, scored))
         return pa.table([pa.array(c, f) for c, f in zip(zip(*rows, strict=True), types_of, strict=True)], names=schema.names)
 
     from pyspark.sql.pandas.types import to_arrow_schema
