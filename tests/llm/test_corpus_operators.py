@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import os
 import random
 import zlib
 
@@ -127,6 +128,20 @@ def test_a_word_of_many_letters_is_encoded_in_linear_time(spark):
     assert 25_000 < len(row.ids) < 100_000
 
 
+def test_pieces_are_found_without_moving_or_storing_texts(spark, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "REMEMBERED", 3)
+    monkeypatch.setattr(piece_lattice, "DECODED", 2)
+    texts = ["one two three four", None, "one two five", "", "four ß🙂 one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = {p for p, _, _ in os.walk(folder)}
+    encoded = piece_lattice.encode_pieces(docs, tokenizer_file(PIECES))
+    decoded = piece_lattice.decode_pieces(encoded, tokenizer_file(PIECES))
+    assert [(r.doc_id, r.text) for r in decoded.collect()] == [(i, t or "") for i, t in enumerate(texts)]
+    assert "Exchange" not in encoded._jdf.queryExecution().toString()
+    assert {p for p, _, _ in os.walk(folder)} == before
+
+
 def test_piece_scores_count_nearly_as_the_tokenizer_does(spark, tiny):
     import sentencepiece
 

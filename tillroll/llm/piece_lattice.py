@@ -1,86 +1,66 @@
-"""Encode text into SentencePiece ids through a lattice of pieces built by relational operations."""
+"""Encode text into SentencePiece ids through lattices of pieces, built for thousands of distinct words at a time."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.llm.pieces import SPACE, Vocabulary, read_vocabulary, units
 from tillroll.llm.texts import SLICE, quoted
-from tillroll.session import run_dir
 
-#: An edge is one number: its end, its length and its id, so that numbers sort by end and then length.
-END, LENGTH, LONGEST = 1 << 27, 1 << 21, 63
-
-#: Longer words are encoded where they are found, as Spark copies the state of a fold at every step.
+#: Longer words are encoded one by one, as the others' lattices are walked in step.
 LONG_WORD = 64
 
-#: Bytes of text whose words are numbered together; a longer text is numbered alone.
-CHUNK_BYTES = 16 << 20
-
-#: Chunks that one row of a word serves, so that the list of a frequent word doesn't grow with the corpus.
-SERVED = 4_096
-
-
-#: A piece is left out only if a split of it scores better by more than rounding could.
-ROUNDING = 1e-6
-
+#: Bytes of text whose new words are looked up together; a longer text is taken alone.
+CHUNK_BYTES = 2 << 20
 
-def useful_pieces(vocabulary: Vocabulary) -> dict[str, int]:
-    """Ids of the pieces that can lie on a best path: those that no split into other pieces beats."""
-    scores = {piece: score for piece, (_, score) in vocabulary.scores.items()}
+#: Words that are served by one set of lattices.
+SERVED = 1 << 14
 
-    def best_split(piece: str) -> float:
-        best = [0.0]
-        for end in range(1, len(piece) + 1):
-            parts = ((start, piece[start:end]) for start in range(end) if end - start < len(piece))
-            best.append(max((best[start] + scores[part] for start, part in parts if part in scores), default=-math.inf))
-        return best[-1]
+#: Encoded words that a task remembers from chunk to chunk.
+REMEMBERED = 1 << 18
 
-    return {piece: i for piece, (i, score) in vocabulary.scores.items() if score > best_split(piece) - ROUNDING}
+#: Ids that are turned into text at a time.
+DECODED = 1 << 16
 
 
-def piece_table(spark: SparkSession, pieces: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame(list(pieces.items()), "known string, id int").withColumn("hash", F.xxhash64("known"))
+@dataclass(frozen=True)
+class PieceTable:
+    """All beginnings of pieces, numbered from 1; 0 is the empty one.
 
-
-def best_path(edges: Column, scores: Column, unknown_score: float) -> Column:
-    """Ids along the best path through the edges of one word; ``scores`` lists the scores by id.
-
-    Edges are met by end and then length, so that all paths to an edge's start
-    are known by then.  The fold keeps the best score into each position, and
-    no more, as Spark copies that state at every step.  A second fold walks
-    back from the end over the edges that gave those scores.  Of equal paths
-    that with the longest last edge wins.
+    ``steps`` are the sorted pairs of a beginning and the character after it,
+    as one number each, and ``leads`` the longer beginnings they lead to.
+    ``ids`` and ``scores`` are those of the pieces, by their number; other
+    beginnings have the id -1.
     """
-    end = lambda e: F.shiftright(e, 27)
-    start = lambda e: end(e) - F.shiftright(e, 21).bitwiseAND(LONGEST)
-    piece = lambda e: e.bitwiseAND(LENGTH - 1)
-    through = lambda best, e: F.coalesce(F.get(scores, piece(e).cast("int")), F.lit(unknown_score)) + best[start(e)]
 
-    def step(best: Column, e: Column) -> Column:
-        better = F.array_append(F.slice(best, 1, F.size(best) - 1), through(best, e))
-        return F.when(end(e) == F.size(best), F.array_append(best, through(best, e))).when(through(best, e) > best[end(e)], better).otherwise(best)
+    steps: np.ndarray
+    leads: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
 
-    def walk(best: Column) -> Column:
-        def back(path: Column, e: Column) -> Column:
-            met = (end(e) == start(path[F.size(path) - 1])) & (through(best, e) == best[end(e)])
-            return F.when(met, F.array_append(path, e)).otherwise(path)
 
-        goal = F.array((F.size(best) - 1).cast("bigint") * END)
-        ids = lambda path: F.transform(F.reverse(F.slice(path, 2, F.size(path))), lambda e: piece(e).cast("int"))
-        return F.aggregate(F.sort_array(edges, asc=False), goal, back, ids)
-
-    return F.aggregate(F.sort_array(edges), F.array(F.lit(0.0)), step, walk)
+def piece_table(vocabulary: Vocabulary) -> PieceTable:
+    numbers: dict[int, int] = {}
+    found = {}
+    for piece, own in vocabulary.scores.items():
+        at = 0
+        for char in piece:
+            at = numbers.setdefault(at << 21 | ord(char), len(numbers) + 1)
+        found[at] = own
+    ids, scores = np.full(len(numbers) + 1, -1, np.int32), np.full(len(numbers) + 1, -np.inf)
+    places = list(found)
+    ids[places], scores[places] = zip(*found.values(), strict=True)
+    steps = np.fromiter(numbers, np.int64, len(numbers))
+    order = np.argsort(steps)
+    return PieceTable(steps[order], order + 1, ids, scores)
 
 
 def first_unknown(vocabulary: Vocabulary) -> int:
@@ -88,39 +68,78 @@ def first_unknown(vocabulary: Vocabulary) -> int:
     return max(i for i, _ in vocabulary.scores.values()) + 1
 
 
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, salt, to) to (to, ids), for distinct pairs of word and salt.
+def lattice(chars: np.ndarray, ends: np.ndarray, table: PieceTable, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the pieces at every place of ``chars``, by length less one; no piece scores minus infinity.
 
-    Every substring of at most the longest piece's length is looked up in the
-    table of useful pieces, which the vocabulary bounds and which is therefore
-    broadcast.  A character that is no piece gets an edge of its own.
+    ``ends`` is where the word of each place ends.  All substrings are joined
+    with the table a character at a time, as long as they begin a piece.  A
+    character that is no piece gets an edge of its own.
+    """
+    ids = np.full((vocabulary.longest, len(chars)), -1, np.int32)
+    scores = np.full(ids.shape, -np.inf)
+    places, begun = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+    for size in range(vocabulary.longest):
+        inside = places + size < ends[places]
+        places, begun = places[inside], begun[inside]
+        wanted = begun << 21 | chars[places + size]
+        met = np.minimum(np.searchsorted(table.steps, wanted), len(table.steps) - 1)
+        known = table.steps[met] == wanted
+        places, begun = places[known], table.leads[met[known]]
+        ids[size, places], scores[size, places] = table.ids[begun], table.scores[begun]
+    unknown = ids[0] < 0
+    ids[0, unknown], scores[0, unknown] = first_unknown(vocabulary) + chars[unknown], vocabulary.unknown_score
+    return ids, scores
+
+
+def spell(ids: np.ndarray, vocabulary: Vocabulary, unknown: int) -> bytes:
+    """The ids as bytes of 32-bit integers, with unknown characters spelt out."""
+    if ids.max(initial=0) >= unknown:
+        spelt = ([i] if i < unknown else [vocabulary.byte_ids[b] for b in chr(i - unknown).encode("utf-8", "replace")] for i in ids.tolist())
+        ids = np.array([i for part in spelt for i in part])
+    return ids.astype("<i4").tobytes()
+
+
+def encode_words(words: list[str], table: PieceTable, vocabulary: Vocabulary) -> dict[str, bytes]:
+    """Each word with the ids along the best path through its lattice; of equal paths that with the longest last piece.
+
+    The words go through their lattices in step, longest first, so that those
+    which reach a position are always the first ones.
     """
-    useful, unknown = useful_pieces(vocabulary), first_unknown(vocabulary)
-    if vocabulary.longest > LONGEST or unknown + 0x110000 > LENGTH:
-        raise ValueError("the vocabulary has too many or too long pieces")
-    by_id = dict(vocabulary.scores.values())
-    scores = F.split(F.lit(",".join(repr(by_id.get(i, 0.0)) for i in range(unknown))), ",").cast("array<double>")
-    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start")).select(
-        "word",
-        "salt",
-        F.when(F.col("start") == 0, F.col("to")).alias("to"),
-        "start",
-        F.substring("word", F.col("start") + 1, F.lit(max(map(len, useful)))).alias("ahead"),
-    )
-    tried = starts.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("size")).select(
-        "word", "salt", F.when(F.col("size") == 1, F.col("to")).alias("to"), "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece")
-    )
-    pieces = F.broadcast(piece_table(words.sparkSession, useful))
-    joined = tried.withColumn("hash", F.xxhash64("piece")).join(pieces, "hash", "left")  # numbers are looked up faster than texts
-    found = F.when(F.col("piece") == F.col("known"), F.col("id"))
-    edge = (F.col("start") + F.col("size")).cast("long") * END + F.col("size") * LENGTH + F.coalesce(found, unknown + F.ascii("piece"))
-    edges = joined.where(found.isNotNull() | (F.col("size") == 1)).select("word", "salt", "to", edge.alias("edge"))
-    grouped = edges.groupBy("word", "salt").agg(F.first("to", ignorenulls=True).alias("to"), F.collect_list("edge").alias("edges"))
-    return grouped.select("to", best_path(F.col("edges"), scores, vocabulary.unknown_score).alias("ids"))
+    words = sorted(words, key=len, reverse=True)
+    sizes = np.array(list(map(len, words)))
+    chars = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), np.uint32).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    ids, scores = lattice(chars, np.repeat(starts + sizes, sizes), table, vocabulary)
+
+    best, last = np.zeros((sizes[0] + 1, len(words))), np.zeros((sizes[0] + 1, len(words)), np.int64)
+    for end in range(1, sizes[0] + 1):
+        n = np.searchsorted(-sizes, -end, "right")
+        top, size_of = np.full(n, -np.inf), np.zeros(n, np.int64)
+        for size in range(min(end, vocabulary.longest), 0, -1):
+            through = scores[size - 1, starts[:n] + end - size] + best[end - size, :n]
+            better = through > top
+            top[better], size_of[better] = through[better], size
+        best[end, :n], last[end, :n] = top, size_of
+
+    path, left, on = np.zeros((len(words), sizes[0]), "<i4"), sizes.copy(), np.arange(len(words))
+    first = np.full(len(words), sizes[0])
+    while len(on):
+        size = last[left[on], on]
+        left[on] -= size
+        first[on] -= 1
+        path[on, first[on]] = ids[size - 1, starts[on] + left[on]]
+        on = on[left[on] > 0]
+    packed, width = path.tobytes(), 4 * sizes[0]
+    row_ends = range(width, len(packed) + 1, width)
+    found = {w: packed[end - width + 4 * start : end] for w, start, end in zip(words, first.tolist(), row_ends, strict=True)}
+    unknown = first_unknown(vocabulary)
+    for i in np.flatnonzero((path >= unknown).any(axis=1)).tolist():
+        found[words[i]] = spell(path[i, first[i] :], vocabulary, unknown)
+    return found
 
 
 def encode_long_word(word: str, vocabulary: Vocabulary, unknown: int) -> list[int]:
-    """The same best path as :func:`best_path`, in a loop whose time grows with the word's length."""
+    """The same best path as :func:`encode_words`, in a loop over one word."""
     best, last = [0.0], [(0, 0)]
     for end in range(1, len(word) + 1):
         score, edge = -math.inf, (0, 0)
@@ -139,101 +158,55 @@ def encode_long_word(word: str, vocabulary: Vocabulary, unknown: int) -> list[in
     return ids[::-1]
 
 
-#: A row is either a document with numbered words, or the words that the numbers of its chunk stand for.
-STORED = "chunk bigint, numbers binary, words array<string>, long_words array<struct<place: int, ids: array<int>>>"
-
+def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """The columns ``carry`` of ``docs`` and ``ids``, the piece ids of each whole text.
 
-def store_words(docs: DataFrame, kept: list[str], text_col: str, vocabulary: Vocabulary, path: str) -> None:
-    """Cut every text into words once, and write them as numbers, with the words of each chunk of documents."""
-    rows = docs.select(F.struct(*(F.col(quoted(c)) for c in kept)).alias("row"), F.col(quoted(text_col)).cast("string").cast("binary").alias("body"))
-    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), *T.StructType.fromDDL(STORED).fields])
-    arrow, unknown = to_arrow_schema(schema), first_unknown(vocabulary)
+    The best segmentation by the scores of ``model_file`` is found once for
+    every distinct word of a chunk of texts, and remembered for the next ones.
+    Texts stay where they are: nothing is shuffled or stored on the way.
+    Unknown characters become the ids of their UTF-8 bytes.  NULL and empty
+    texts have no ids.  ``carry`` is by default all columns but the text; a
+    carried column called ``ids`` is replaced.  Repeated rows stay.
+    """
+    vocabulary = read_vocabulary(model_file)
+    table, unknown = piece_table(vocabulary), first_unknown(vocabulary)
+    kept = [c for c in (carry or [c for c in docs.columns if c != text_col]) if c.lower() != "ids"]
+    frame = docs.select(*(F.col(quoted(c)) for c in kept), F.col(quoted(text_col)).cast("string").cast("binary").alias("text to encode"))
+    schema = T.StructType([*frame.schema.fields[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, held, texts, size, number = TaskContext.get().partitionId() << 32, [], [], 0, {}
-        pack = zstandard.ZstdCompressor().compress
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            order = np.argsort(-np.bincount(np.concatenate(texts), minlength=len(number)), kind="stable")
-            place = np.empty(len(order), np.int32)
-            place[order] = np.arange(len(order))  # frequent words get small numbers, which pack well
-            packed = [pack(place[t].view(np.uint8).reshape(-1, 4).T.tobytes()) for t in texts]
-            table = pa.Table.from_batches(held)
-            nulls = [pa.nulls(len(texts), f.type) for f in list(arrow)[3:]]
-            docs = [table.column(0), pa.array([chunk] * len(texts)), pa.array(packed, pa.binary()), *nulls]
-            yield from pa.table(docs, schema=arrow).to_batches(max_chunksize=SLICE)
-            found = list(number)
-            words = [found[i].replace(" ", SPACE) for i in order.tolist()]
-            long = [{"place": i, "ids": encode_long_word(w, vocabulary, unknown)} for i, w in enumerate(words) if len(w) > LONG_WORD]
-            short = [None if len(w) > LONG_WORD else w for w in words]
-            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "words": short, "long_words": long}], arrow)
+        spelt: dict[str, bytes] = {}
+
+        def encode(part: pa.RecordBatch, texts: list[list[str]]) -> pa.RecordBatch:
+            if len(spelt) > REMEMBERED:
+                spelt.clear()
+            new = list(set().union(*texts).difference(spelt))
+            short, long = [w for w in new if len(w) <= LONG_WORD], [w for w in new if len(w) > LONG_WORD]
+            for at in range(0, len(short), SERVED):
+                spelt.update(encode_words(short[at : at + SERVED], table, vocabulary))
+            for word in long:
+                spelt[word] = spell(np.array(encode_long_word(word.replace(" ", SPACE), vocabulary, unknown)), vocabulary, unknown)
+            encoded = [b"".join(map(spelt.__getitem__, text)) for text in texts]
+            for word in long:
+                del spelt[word]
+            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+            return pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=[*kept, "ids"])
 
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
-                part, start = batch.slice(at, SLICE), 0
-                for i, text in enumerate(part.column(1)):
+                part = batch.slice(at, SLICE)
+                start, texts, size = 0, [], 0
+                for i, text in enumerate(part.column(len(kept))):
                     body = text.as_py() or b""
                     if size and size + len(body) > CHUNK_BYTES:
-                        held.append(part.slice(start, i - start))
-                        yield from flush()
-                        chunk, held, texts, size, number, start = chunk + 1, [], [], 0, {}, i
-                    texts.append(np.array([number.setdefault(u, len(number)) for u in units(body.decode("utf-8", "replace"))], np.int32))
+                        yield encode(part.slice(start, i - start), texts)
+                        start, texts, size = i, [], 0
+                    texts.append(units(body.decode("utf-8", "replace")))
                     size += len(body)
-                held.append(part.slice(start))
-        if texts:
-            yield from flush()
+                yield encode(part.slice(start), texts)
 
-    rows.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
-
-
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
-    """The columns ``carry`` of ``docs`` and ``ids``, the piece ids of each whole text.
-
-    The best segmentation by the scores of ``model_file`` is found once for
-    every distinct word of the corpus (or of ``SERVED`` chunks of it).  Unknown
-    characters become the ids of their UTF-8 bytes.  NULL and empty texts have
-    no ids.  ``carry`` is by default all columns but the text; a carried column
-    called ``ids`` is replaced.  Repeated rows stay.  Rows keep no order.
-    """
-    vocabulary = read_vocabulary(model_file)
-    kept = [c for c in (carry or [c for c in docs.columns if c != text_col]) if c.lower() != "ids"]
-    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "numbered-words")
-    store_words(docs, kept, text_col, vocabulary, path)
-
-    chunks = spark.read.parquet(path).where("words is not null")
-    salts = -(-chunks.count() // SERVED) or 1
-    asked = chunks.select("chunk", F.posexplode("words").alias("place", "word")).where("word is not null")
-    asked = asked.select("word", F.pmod(F.xxhash64("chunk"), F.lit(salts)).cast("int").alias("salt"), F.struct("chunk", "place").alias("to"))
-    distinct = asked.repartition("word", "salt").groupBy("word", "salt").agg(F.collect_list("to").alias("to"))
-    answers = encode_words(distinct, vocabulary).select(F.explode("to").alias("to"), "ids").select("to.*", "ids")
-    long_words = chunks.select("chunk", F.explode("long_words").alias("w")).select("chunk", "w.place", "w.ids")
-
-    texts = spark.read.parquet(path).where("words is null").select("chunk", "row", "numbers")
-    schema = T.StructType([*texts.schema["row"].dataType.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    unknown = first_unknown(vocabulary)
-
-    def spell(ids: np.ndarray) -> bytes:
-        """The ids as bytes, with unknown characters spelt out."""
-        if ids.max(initial=0) >= unknown:
-            spelt = ([i] if i < unknown else [vocabulary.byte_ids[b] for b in chr(i - unknown).encode("utf-8", "replace")] for i in ids.tolist())
-            ids = np.array([i for part in spelt for i in part])
-        return ids.astype("<i4").tobytes()
-
-    def use(table: pa.Table, found: pa.Table) -> pa.Table:
-        lists, spelt = found.column("ids").combine_chunks(), [b""] * found.num_rows
-        flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
-        for place, start, end in zip(found.column("place").to_pylist(), offsets, offsets[1:], strict=False):
-            spelt[place] = spell(flat[start:end])
-        unpack = zstandard.ZstdDecompressor().decompress
-        encoded = []
-        for packed in table.column("numbers"):
-            planes = np.frombuffer(unpack(packed.as_py()), np.uint8).reshape(4, -1)
-            encoded.append(b"".join([spelt[i] for i in np.ascontiguousarray(planes.T).view("<i4").ravel().tolist()]))
-        sizes = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-        return pa.table([*table.column("row").combine_chunks().flatten(), ids], names=[*kept, "ids"])
-
-    return texts.groupBy("chunk").cogroup(answers.unionAll(long_words).groupBy("chunk")).applyInArrow(use, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "ids", name: str = "text") -> DataFrame:
@@ -243,13 +216,26 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "ids", nam
     frame = encoded.select(*(F.col(quoted(c)) for c in kept))
     schema = T.StructType([*frame.schema.fields, T.StructField(name, T.StringType())])
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelt = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in vocabulary.scores.items()}
         spelt |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        letters, sizes = np.frombuffer(b"".join(spelt.values()), np.uint8), np.full(max(spelt) + 1, -1)
+        sizes[list(spelt)] = lengths = np.array(list(map(len, spelt.values())))
+        starts = np.zeros(len(sizes), np.int64)
+        starts[list(spelt)] = np.cumsum(lengths) - lengths
+
+        def join(ids: np.ndarray) -> bytes:
+            each = sizes[ids]
+            shift = starts[ids] - (np.cumsum(each) - each)
+            return letters[np.repeat(shift, each) + np.arange(each.sum())].tobytes()
+
+        def decode(ids: np.ndarray) -> str:
+            return b"".join([join(ids[i : i + DECODED]) for i in range(0, len(ids), DECODED)])[1:].decode("utf-8", "replace")
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [None if x is None else b"".join(map(spelt.__getitem__, x))[1:].decode("utf-8", "replace") for x in part.column(ids_col).to_pylist()]
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                texts = [decode(x.values.to_numpy()) if x.is_valid else None for x in part.column(ids_col)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*kept, name])
 
     return frame.mapInArrow(run, schema)
