@@ -142,6 +142,16 @@ def test_pieces_are_found_without_moving_or_storing_texts(spark, monkeypatch):
     assert {p for p, _, _ in os.walk(folder)} == before
 
 
+def test_the_last_stage_of_the_pipeline_encodes_texts_in_place(spark, tiny):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "Boats came  in.", 15), (None, None, None), (1, "Boats came  in.", 15)], "doc_id long, text string, n_chars int")
+    encoded = corpus_pipeline.piece_encoding(spark, docs, tiny)
+    assert encoded.columns == ["doc_id", "n_chars", "ids"] and "Exchange" not in encoded._jdf.queryExecution().toString()
+    decoded = piece_lattice.decode_pieces(encoded, tokenizer_file(PIECES))
+    assert sorted((r.n_chars or 0, r.text) for r in decoded.collect()) == [(0, ""), (15, "Boats came  in."), (15, "Boats came  in.")]
+
+
 def test_piece_scores_count_nearly_as_the_tokenizer_does(spark, tiny):
     import sentencepiece
 
