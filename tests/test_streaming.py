@@ -202,6 +202,21 @@ def test_late_records_and_their_windows_are_reported(spark, scratch):
     assert [r.invoice_no for r in streams.stream_late_data(spark, f"{scratch}/tables").collect()] == [3]
 
 
+def test_late_data_decodes_each_record_once(spark, scratch, monkeypatch):
+    # Made-up log of an invoice an hour.
+    at = lambda h: dt.datetime(2024, 1, 1, h, 0, 1)
+    spark.createDataFrame([_record(str(at(h)), h, at(h)) for h in range(4)], RECORD).write.parquet(f"{scratch}/tables/invoice_messages.parquet")
+    read, decode = spark.sparkContext.accumulator(0), msg.value_text
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    monkeypatch.setattr(msg, "value_text", lambda value="value": F.udf(counted)(decode(value)))
+    assert streams.stream_late_data(spark, f"{scratch}/tables").collect() == []
+    assert read.value == 4
+
+
 def test_records_a_few_hours_late_are_lost_however_long_the_log(spark, scratch):
     # Made-up log: an invoice an hour for a day, and two that come three and a half hours late.
     at = lambda h, m=0, s=0: dt.datetime(2024, 1, 1, h, m, s)

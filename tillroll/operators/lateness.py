@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.messages import late_records
+from tillroll.operators.messages import late_invoices
 
 KPIS = ("OPM", "total_sale_volume", "average_transaction_size", "rate_of_return")
 
@@ -32,9 +32,9 @@ def windows_missing_records(streamed: DataFrame, recomputed: DataFrame) -> DataF
     )
 
 
-def late_records_of(records: DataFrame, windows: DataFrame) -> DataFrame:
-    """Records of the given one-minute windows that arrived over a minute after their event time."""
-    late = late_records(records).withColumn("window_start", F.date_trunc("minute", "event_time"))
+def late_records_of(invoices: DataFrame, windows: DataFrame) -> DataFrame:
+    """Decoded records of the given one-minute windows that arrived over a minute after their event time."""
+    late = late_invoices(invoices).withColumn("window_start", F.date_trunc("minute", "event_time"))
     return late.join(windows.select("window_start", "window_end"), "window_start")
 
 

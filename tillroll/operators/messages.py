@@ -133,7 +133,13 @@ def late_records(records: DataFrame, allowed: str = "1 minute") -> DataFrame:
     """Records that reached the log more than ``allowed`` after their event time."""
     decoded = decode_invoices(
         records, keep=("partition", "offset", "timestamp"), fields=("invoice_no", "timestamp")
-    ).select("partition", "offset", "invoice_no", F.col("timestamp").alias("event_time"), F.col("record_timestamp").alias("arrival"))
+    )
+    return late_invoices(decoded.withColumnRenamed("record_timestamp", "arrival"), allowed)
+
+
+def late_invoices(invoices: DataFrame, allowed: str = "1 minute") -> DataFrame:
+    """As :func:`late_records`, for decoded invoices with their log position and ``arrival``."""
+    decoded = invoices.select("partition", "offset", "invoice_no", F.col("timestamp").alias("event_time"), "arrival")
     delay = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return decoded.where(
         F.col("event_time").isNotNull() & (F.col("arrival") > F.col("event_time") + F.expr(f"INTERVAL {allowed}"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schema import RECORD
 from tillroll.session import date_in_name_order
@@ -68,6 +69,7 @@ def stream_log_files(
     files_per_trigger: int | None = None,
     glob: str | None = None,
     bytes_per_trigger: int = BYTES_PER_TRIGGER,
+    schema: T.StructType = RECORD,
 ) -> DataFrame:
     """Raw records landed as files in ``folder``, read as a stream.
 
@@ -75,9 +77,10 @@ def stream_log_files(
     first.  A micro-batch ends with the file that reaches ``bytes_per_trigger``,
     or after ``files_per_trigger`` files if that is given, so that a backlog
     is worked off in steps whose closed windows leave the state.  ``glob``
-    selects file names within the folder.
+    selects file names within the folder, and ``schema`` is that of files
+    with other columns, such as decoded records.
     """
-    reader = spark.readStream.format(fmt).schema(RECORD).option("latestFirst", "false")
+    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     else:
@@ -101,16 +104,16 @@ def write_arrival_log(records: DataFrame, folder: str, segments: int | None = No
     return segments
 
 
-def write_hourly_log(records: DataFrame, folder: str) -> str:
-    """Land raw records in order of arrival, an hour or less in each file; returns the path to stream them from.
+def write_hourly_log(records: DataFrame, folder: str, arrival: str = "timestamp") -> str:
+    """Land records in order of ``arrival``, an hour or less in each file; returns the path to stream them from.
 
     Tasks take equal shares of the log and begin a new file with each hour, so
     the number of files grows with the time that the log covers.  Small row
     groups let several tasks decode a busy hour's file.
     """
     spark = records.sparkSession
-    order = ("timestamp", "partition", "offset")
-    hour = F.date_format(F.col("timestamp"), "yyyyMMddHH").alias("hour")
+    order = (arrival, "partition", "offset")
+    hour = F.date_format(F.col(arrival), "yyyyMMddHH").alias("hour")
     segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = records.repartitionByRange(segments, *order).select("*", hour)
     written = dealt.sortWithinPartitions("hour", *order).write.partitionBy("hour")
