@@ -187,6 +187,27 @@ def test_language_model_tells_words_of_a_class_apart_by_the_word_before(spark):
     assert abs(right.base_score - wrong.base_score) < 1e-6 and right.score > wrong.score + 10
 
 
+def test_language_model_reads_the_texts_once_to_learn_and_once_to_score(spark):
+    # Made-up texts.  Words are counted in a pass before that.
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.udf(seen)(F.concat(F.lit("the cat saw dog "), F.col("id").cast("string"))).alias("text"))
+    assert maxent_lm.score_documents(docs).count() == 60
+    assert read.value <= 3 * 60
+
+
+def test_most_frequent_words_match_sorting_all(spark):
+    rows = [(f"w{i}".encode(), 1 + 5_000 // (i + 1)) for i in range(3_000)]
+    counts = spark.createDataFrame(rows, "word binary, n bigint").repartition(16)
+    for limit in (1, 40, 700, 5_000):
+        assert maxent_lm.most_frequent(counts, limit) == sorted(rows, key=lambda r: (-r[1], r[0]))[:limit]
+    assert maxent_lm.most_frequent(counts.limit(0), 5) == []
+
+
 def test_probabilities_within_each_class_sum_to_one(spark):
     counts = spark.createDataFrame([(f"{i}{end}".encode(), 1 + i % 7) for i in range(300) for end in ("ed", "ly")], "word binary, n bigint")
     words = maxent_lm.lexicon(counts, maxent_lm.word_classes(counts))

@@ -135,10 +135,29 @@ def word_classes(counts: DataFrame) -> Classes:
     return Classes(heads, endings, tuple(mass.tolist()))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> list[tuple[bytes, int]]:
+    """The ``limit`` most frequent words of (word, n) in this order, equally frequent ones in that of their bytes.
+
+    Executors pick them, and the driver gets no other rows: ordering and
+    collecting at once would send it as many from every partition.  The number
+    of binary digits of the counts first tells which words can be among them.
+    """
+    spark, digits = counts.sparkSession, F.length(F.bin("n"))
+    sizes = dict(counts.groupBy(digits).count().collect())
+    least, found = 0, 0
+    for least in sorted(sizes, reverse=True):
+        found += sizes[least]
+        if found >= limit:
+            break
+    path = run_dir(spark, "frequent-words")
+    counts.where(digits >= least).orderBy(F.desc("n"), "word").limit(limit).select("word", "n").write.parquet(path)
+    return sorted(((bytes(r.word), r.n) for r in spark.read.parquet(path).collect()), key=lambda r: (-r[1], r[0]))
+
+
 def lexicon(counts: DataFrame, classes: Classes) -> Lexicon:
     """Number the most frequent words of (word, n) and build a Huffman tree for each class."""
-    frequent = counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(HEAD_WORDS + VOCABULARY).collect()
-    frequent = [(bytes(r.word), r.n + 0.5) for r in frequent if bytes(r.word) not in classes.heads]
+    frequent = most_frequent(counts.where(F.octet_length("word") <= LONGEST), HEAD_WORDS + VOCABULARY)
+    frequent = [(w, n + 0.5) for w, n in frequent if w not in classes.heads]
     class_of = np.array([*range(CLASSES), *(classes.of(w) for w, _ in frequent)], np.int64)
     rest = np.array(classes.mass)
     np.subtract.at(rest, class_of[CLASSES:], [n for _, n in frequent])
@@ -191,44 +210,69 @@ def in_groups(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def train_turns(docs: DataFrame, shared: Broadcast, id_col: str, text_col: str) -> np.ndarray:
-    """Weights of the turns' features, by one step of iterative scaling over all documents learned from.
+def observe(docs: DataFrame, shared: Broadcast, id_col: str, text_col: str) -> DataFrame:
+    """(start, weights, n): all that is learned from the order of words, in one pass over the texts.
 
-    Each task sums up three numbers for every bucket: how often its features
-    were active, how often the second way was taken then, and how often it was
-    expected.  Spark adds up the tasks' sums by blocks of buckets.
+    Each task sums up three numbers for every bucket of the turns: how often
+    its features were active, how often the second way was taken then, and how
+    often it was expected.  It also counts how often each class follows each
+    pair of classes.  Spark adds up the tasks' sums by blocks.  A block of
+    buckets gives ``weights``, by one step of iterative scaling, and a block
+    of class events their numbers ``n``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, known = shared.value, {}
         expected = 1 / (1 + np.exp(-words.odds.astype(np.float64)))
-        sums = np.zeros((3, TURN_BUCKETS))
+        sums, events = np.zeros((3, TURN_BUCKETS)), np.zeros((1, CLASSES**3), np.int64)
         rows = (row for batch in batches for row in zip(batch.column(0), batch.column(1), strict=True))
         for numbers in in_groups(text_numbers(lower_words(text.as_py()), words, known) for doc, text in rows if in_training(doc.as_py())):
+            ks = words.class_of[numbers]
+            before, last = contexts(ks)
+            np.add.at(events[0], (before * CLASSES + last) * CLASSES + ks, 1)
             for _, node, way, buckets in turns(words, numbers):
-                active = np.concatenate(buckets)
-                sums[0] += np.bincount(active, minlength=TURN_BUCKETS)
-                sums[1] += np.bincount(active, np.tile(way, TURN_FEATURES), TURN_BUCKETS)
-                sums[2] += np.bincount(active, np.tile(expected[node], TURN_FEATURES), TURN_BUCKETS)
-        for at in range(0, TURN_BUCKETS, BLOCK):
-            if (block := sums[:, at : at + BLOCK]).any():
-                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([block.astype(np.float32).tobytes()])], names=["start", "sums"])
-
-    def weigh(table: pa.Table) -> pa.Table:
-        n, taken, expected = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table.column("sums")).reshape(3, BLOCK)
-        share = np.clip(expected / np.maximum(n, 1), 1e-6, 1 - 1e-6)
-        odds = np.log((taken + TURN_PRIOR * share) / (n - taken + TURN_PRIOR * (1 - share))) - np.log(share / (1 - share))
-        weights = (np.where(n > 0, odds, 0) / TURN_FEATURES).astype(np.float32)
-        return pa.table([table.column("start")[:1], pa.array([weights.tobytes()])], names=["start", "weights"])
+                second, share = way == 1, expected[node]
+                for active in buckets:
+                    np.add.at(sums[0], active, 1.0)
+                    np.add.at(sums[1], active[second], 1.0)
+                    np.add.at(sums[2], active, share)
+        for counted, found in ((False, sums), (True, events)):
+            for at in range(0, found.shape[1], BLOCK):
+                if (block := found[:, at : at + BLOCK]).any():
+                    data = (block if counted else block.astype(np.float32)).tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([counted]), pa.array([at], pa.int32()), pa.array([data])], names=["counted", "start", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        weights = n = None
+        if table.column("counted")[0].as_py():
+            n = sum(np.frombuffer(s.as_py(), np.int64) for s in table.column("sums"))
+        else:
+            active, taken, expected = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table.column("sums")).reshape(3, BLOCK)
+            share = np.clip(expected / np.maximum(active, 1), 1e-6, 1 - 1e-6)
+            odds = np.log((taken + TURN_PRIOR * share) / (active - taken + TURN_PRIOR * (1 - share))) - np.log(share / (1 - share))
+            weights = (np.where(active > 0, odds, 0) / TURN_FEATURES).astype(np.float32).tobytes()
+        arrays = [table.column("start")[:1], pa.array([weights], pa.binary()), pa.array([n], pa.list_(pa.int64()))]
+        return pa.table(arrays, names=["start", "weights", "n"])
 
     rows = docs.select(F.col(quoted(id_col)), F.col(quoted(text_col)).cast("string").cast("binary"))
-    sums = rows.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "start int, sums binary")
+    sums = rows.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "counted boolean, start int, sums binary")
+    return sums.groupBy("counted", "start").applyInArrow(add, "start int, weights binary, n array<bigint>")
+
+
+def turn_weights(observed: DataFrame) -> np.ndarray:
+    """Weights of the turns' features; their number is fixed."""
     weights = np.zeros(TURN_BUCKETS, np.float32)
-    for r in sums.groupBy("start").applyInArrow(weigh, "start int, weights binary").collect():
+    for r in observed.where("weights is not null").select("start", "weights").collect():
         weights[r.start : r.start + BLOCK] = np.frombuffer(r.weights, np.float32)
     return weights
 
 
+def class_events(observed: DataFrame) -> DataFrame:
+    """(event, n): how often each class follows each pair of classes."""
+    events = observed.select("start", F.posexplode("n").alias("place", "n"))
+    return events.where("n > 0").select((F.col("start") + F.col("place")).alias("event"), "n")
+
+
 def turn_scores(words: Lexicon, weights: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Natural log-probability of the turns to each word of texts."""
     total = np.zeros(len(numbers))
@@ -240,15 +284,15 @@ def turn_scores(words: Lexicon, weights: np.ndarray, numbers: np.ndarray) -> np.
     return total
 
 
-def text_numbers(words: list[bytes], classes: Classes | Lexicon, known: dict[bytes, int]) -> np.ndarray:
-    """Classes, or numbers in a lexicon, of a text's words and its end; ``known`` remembers those of words seen before."""
+def text_numbers(words: list[bytes], lexicon: Lexicon, known: dict[bytes, int]) -> np.ndarray:
+    """Numbers of a text's words and its end; ``known`` remembers those of words seen before."""
     if len(known) > 1_000_000:
         known.clear()
     found = []
     for w in words:
         k = known.get(w)
         if k is None:
-            k = known[w] = classes.of(w)
+            k = known[w] = lexicon.of(w)
         found.append(k)
     return np.array([*found, 0], np.int64)
 
@@ -259,26 +303,6 @@ def contexts(ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(last == 0, 0, np.concatenate([[0], last[:-1]])), last
 
 
-def count_events(docs: DataFrame, classes: Classes, id_col: str, text_col: str) -> DataFrame:
-    """(event, n): how often each class follows each pair of classes in the documents learned from."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, known = np.zeros(CLASSES**3, np.int64), {}
-        for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
-                if in_training(doc.as_py()):
-                    ks = text_numbers(lower_words(text.as_py()), classes, known)
-                    before, last = contexts(ks)
-                    np.add.at(total, (before * CLASSES + last) * CLASSES + ks, 1)
-        events = np.flatnonzero(total)
-        for i in range(0, len(events), 100_000):
-            part = events[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["event", "n"])
-
-    rows = docs.select(F.col(quoted(id_col)), F.col(quoted(text_col)).cast("string").cast("binary"))
-    return rows.mapInArrow(run, "event int, n bigint").groupBy("event").agg(F.sum("n").alias("n"))
-
-
 def train(events: DataFrame, steps: int = STEPS) -> np.ndarray:
     """Weights fitted to all events by gradient updates whose sums Spark computes.
 
@@ -346,12 +370,13 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total, types = tokens + ends, distinct + (ends > 0)
 
     classes = word_classes(counts.select("word", "n"))
-    events_path = run_dir(spark, "class-events")
-    count_events(docs, classes, id_col, text_col).coalesce(6).write.parquet(events_path)
-    weights = train(spark.read.parquet(events_path))
-
     shared = spark.sparkContext.broadcast(lexicon(counts.select("word", "n"), classes))
-    turn_weights = spark.sparkContext.broadcast(train_turns(docs, shared, id_col, text_col))
+    observed_path, events_path = run_dir(spark, "observed-words"), run_dir(spark, "class-events")
+    observe(docs, shared, id_col, text_col).write.parquet(observed_path)
+    observed = spark.read.parquet(observed_path)
+    class_events(observed).coalesce(6).write.parquet(events_path)
+    weights = train(spark.read.parquet(events_path))
+    turned = spark.sparkContext.broadcast(turn_weights(observed))
 
     pairs = np.arange(CLASSES**2)
     model = spark.sparkContext.broadcast((log_softmax(weights, features(pairs // CLASSES, pairs % CLASSES)) / np.log(10)).astype(np.float32))
@@ -381,7 +406,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for at in in_groups(texts):
             k = ks[at]
             before, last = contexts(k)
-            score = model.value[before * CLASSES + last, k] + share[at] + turn_scores(known, turn_weights.value, numbers[at]) / np.log(10)
+            score = model.value[before * CLASSES + last, k] + share[at] + turn_scores(known, turned.value, numbers[at]) / np.log(10)
             ends_at = np.flatnonzero(at == len(order))
             starts = np.concatenate([[0], ends_at[:-1] + 1])
             sums = (np.add.reduceat(x, starts).tolist() for x in ((n[at] > 0).astype(np.int64), plain[at], score))
