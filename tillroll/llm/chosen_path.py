@@ -14,7 +14,8 @@ byte of each of 256 tokens tells more closely how similar two sets are.
 3. Nodes with many sets outside their largest group branch by two further
    minwise tokens each, again and again.  In the others these few sets are
    compared with all, block by block.
-4. Sketches only propose pairs.  Links are confirmed on the full sets.
+4. Sketches only propose pairs.  Links are confirmed on the full sets, pair by
+   pair, or block by block where a group of copies would make too many pairs.
 """
 
 from __future__ import annotations
@@ -111,21 +112,69 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Ids (a, b) of the pairs (a, b) of digests whose full sets are similar enough.
+def full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(digest, id, grams) of the sets whose digests are ``wanted``.
 
-    The full sets are made again from the texts of the documents in question,
-    which takes less room than keeping those of all documents.
+    They are made again from the texts of the documents in question, which
+    takes less room than keeping the full sets of all documents.
     """
-    asked = saved(pairs.select("a", "b").distinct(), "proposed-pairs")
-    needed = asked.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    needed = saved(sets.join(needed, "digest", "left_semi").select("id"), "proposed-ids")
+    needed = saved(sets.join(wanted.distinct(), "digest", "left_semi").select("id"), "proposed-ids")
     full = map_sets(docs.join(needed, "id", "left_semi"), "digest binary, grams array<bigint>", lambda x: (digest(x), x.view(np.int64)))
-    full = saved(full.groupBy("digest").agg(F.min("id").alias("id"), F.first("grams").alias("grams")), "proposed-sets")
+    return saved(full.groupBy("digest").agg(F.min("id").alias("id"), F.first("grams").alias("grams")), "proposed-sets")
+
+
+def linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """Ids (a, b) of the pairs (a, b) of digests whose full sets are similar enough."""
     side = lambda x: full.select(F.col("digest").alias(x), F.col("id").alias(f"id_{x}"), F.col("grams").alias(f"grams_{x}"))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    linked = 100 * both >= PERCENT * (F.size("grams_a") + F.size("grams_b") - both)
-    return asked.join(side("a"), "a").join(side("b"), "b").where(linked).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    alike = 100 * both >= PERCENT * (F.size("grams_a") + F.size("grams_b") - both)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Ids (a, b) of the pairs (a, b) of digests whose full sets are similar enough."""
+    asked = saved(pairs.select("a", "b").distinct(), "proposed-pairs")
+    return linked(asked, full_sets(asked.select(F.explode(F.array("a", "b")).alias("digest")), sets, docs))
+
+
+def merge_groups(group: np.ndarray, grams: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect the ``group`` numbers of sets as all links between them would, fewer than there are sets.
+
+    ``grams`` holds the n-grams of one set after another, ``size`` their
+    numbers.  Sets of the largest group are only compared with others.
+    """
+    group, links = group.copy(), []
+    code = np.unique(grams, return_inverse=True)[1]
+    ends = np.cumsum(size)
+    held = np.zeros(len(code), bool)
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        own = code[ends[i] - size[i] : ends[i]]
+        held[own] = True
+        both = np.add.reduceat(held[code], ends - size, dtype=np.int64)
+        held[own] = False
+        for j in np.flatnonzero((100 * both >= PERCENT * (size + size[i] - both)) & (group != group[i])):
+            if group[j] != group[i]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def confirm_blocks(proposed: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Ids (a, b) of links that connect what all links among the rows of ``compare_leaves`` would."""
+    proposed = saved(proposed, "proposed-links")
+    pairs = proposed.where("b is not null").select("a", "b").distinct()
+    full = full_sets(proposed.select(F.explode(F.array("a", "b")).alias("digest")).where("digest is not null"), sets, docs)
+    members = proposed.where("b is null").select("leaf", "component", F.col("a").alias("digest")).join(full, "digest")
+    schema = T.StructType([T.StructField(x, full.schema["id"].dataType) for x in "ab"])
+
+    def run(table: pa.Table) -> pa.Table:
+        group = np.unique(table.column("component").to_numpy(zero_copy_only=False), return_inverse=True)[1]
+        grams = table.column("grams").combine_chunks()
+        links = merge_groups(group, grams.flatten().to_numpy(), pc.list_value_length(grams).to_numpy().astype(np.int64))
+        ids = table.column("id").combine_chunks()
+        return pa.table([ids.take(pa.array([link[i] for link in links], pa.int64())) for i in (0, 1)], names=["a", "b"])
+
+    return linked(pairs, full).unionAll(members.groupBy("leaf").applyInArrow(run, schema))
 
 
 def stars(nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -149,9 +198,14 @@ def stars(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def compare_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in the same leaf that have like signatures and are not yet connected."""
+    """Pairs (a, b) of sets in the same leaf that have like signatures and are not yet connected.
+
+    A leaf with more pairs than sets in them gives these sets instead, as
+    (leaf, component, a), so the rows grow with the sets and not with their square.
+    """
     buckets = -(-leaves.count() // LEAF_ROWS) or 1
-    schema = T.StructType.fromDDL("a binary, b binary")
+    schema = T.StructType([*T.StructType.fromDDL("leaf bigint, a binary, b binary").fields, leaves.schema["component"]])
+    arrow = to_arrow_schema(schema)
 
     def run(table: pa.Table) -> pa.Table:
         node = np.unique(table.column("leaf").to_numpy(), return_inverse=True)[1]
@@ -168,9 +222,16 @@ def compare_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
                 k = k[np.bitwise_count(same).sum(axis=1) >= ALIKE]
                 first.append(k)
                 second.append(k + gap)
-        digests = table.column("digest").combine_chunks()
-        sides = [digests.take(pa.array(order[np.concatenate([np.empty(0, np.int64), *x])])) for x in (first, second)]
-        return pa.table([pc.min_element_wise(*sides), pc.max_element_wise(*sides)], names=["a", "b"])
+        first, second = (np.concatenate([np.empty(0, np.int64), *x]) for x in (first, second))
+        members = np.unique(np.concatenate([first, second]))
+        crowded = np.bincount(node[first], minlength=node[-1] + 1) > np.bincount(node[members], minlength=node[-1] + 1)
+        apart, members = ~crowded[node[first]], order[members[crowded[node[members]]]]
+        column = lambda name, at: table.column(name).combine_chunks().take(pa.array(at))
+        sides = [column("digest", order[x[apart]]) for x in (first, second)]
+        none = lambda name, n: pa.nulls(n, arrow.field(name).type)
+        pairs = [none("leaf", len(sides[0])), pc.min_element_wise(*sides), pc.max_element_wise(*sides), none("component", len(sides[0]))]
+        blocks = [column("leaf", members), column("digest", members), none("b", len(members)), column("component", members)]
+        return pa.concat_tables([pa.table(pairs, arrow), pa.table(blocks, arrow)])
 
     signed = leaves.join(sets.select("digest", "signature"), "digest")
     return signed.withColumn("bucket", F.pmod(F.xxhash64("leaf"), F.lit(buckets))).groupBy("bucket").applyInArrow(run, schema)
@@ -235,7 +296,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = sets.join(connected, "id", "left").select("digest", "sketch", F.coalesce("component", "id").alias("component"))
     shared = roots.groupBy("node").agg(F.count("*").alias("sets")).where("sets > 1").select("node")
     leaves = branch(roots.join(shared, "node").join(known, "digest"))
-    links = links.unionAll(confirm(compare_leaves(leaves, sets), sets, bodies))
+    links = links.unionAll(confirm_blocks(compare_leaves(leaves, sets), sets, bodies))
 
     found = components(links.unionAll(copies)).withColumnRenamed("node", "id")
     joined = stored.select("id", F.col("n").alias("n_shingles")).join(found, "id", "left")
